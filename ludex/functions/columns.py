@@ -118,7 +118,7 @@ def decimal_text_to_int(c: str | Column) -> Column:
 
 def parse_release_date(c: str | Column) -> Column:
     """Parse 'MMM d, yyyy' (English month abbreviations); anything else NULL."""
-    return F.try_to_date(col_of(c), F.lit(RELEASE_DATE_FORMAT))
+    return F.try_to_date(col_of(c), RELEASE_DATE_FORMAT)
 
 
 def release_year(c: str | Column) -> Column:
@@ -154,4 +154,4 @@ def labels_from_text(c: str | Column, sep: str = ",") -> Column:
 
 def dump_day(c: str | Column) -> Column:
     """The YYYY-MM-DD date inside a landed dump file's path."""
-    return F.try_to_date(F.regexp_extract(col_of(c), r"(\d{4}-\d{2}-\d{2})", 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(col_of(c), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")

@@ -232,3 +232,122 @@ def approx_genre_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_catalog_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.approx_catalog_kpis(_staged(spark, data_dir))
+
+
+# Ingest and history -----------------------------------------------------------
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.sources.records import read_records
+
+    return read_records(spark, table_path(data_dir, "catalog_records"))
+
+
+def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "game_docs")
+
+
+def flatten_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import flatten
+    from ludex.sources.tables import replace_table
+
+    flat = flatten.flatten_games(_docs(spark, data_dir))
+    return replace_table(spark, flat, table_path(_out(spark, "flatten_games"), "game_flat"))
+
+
+def flatten_value_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import flatten
+    from ludex.sources.tables import materialize
+
+    failures = flatten.flatten_value_failures(_docs(spark, data_dir))
+    return materialize(spark, failures, table_path(_out(spark, "flatten_value_failures"), "flatten_quarantine"))
+
+
+def latest_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import ingest
+
+    return ingest.latest_keyed_records(_records(spark, data_dir))
+
+
+def raw_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import ingest
+
+    return ingest.raw_load_rejects(_records(spark, data_dir))
+
+
+def ingest_catalog_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import ingest
+
+    return ingest.ingest_catalog_dump(spark, _records(spark, data_dir), _out(spark, "ingest_catalog_dump"))
+
+
+def flatten_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import flatten, ingest
+    from ludex.sources.tables import replace_table
+
+    root = _out(spark, "flatten_raw_documents")
+    raw = ingest.ingest_catalog_dump(spark, _records(spark, data_dir), root)
+    return replace_table(spark, flatten.flatten_documents(raw), table_path(root, "game_flat"))
+
+
+def dump_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import ingest
+
+    return ingest.dump_file_validation(_records(spark, data_dir))
+
+
+def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import ingest
+
+    docs = ingest.documents_with_source(_records(spark, data_dir)).select("_id", "doc")
+    return ingest.document_field_profile(docs)
+
+
+def approx_daily_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import ingest
+
+    return ingest.approx_daily_key_counts(_records(spark, data_dir))
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import refresh
+
+    return refresh.load_audit(_records(spark, data_dir))
+
+
+def record_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import history
+
+    return history.record_change_log(_records(spark, data_dir))
+
+
+def catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import history
+
+    return history.write_catalog_as_of(spark, _records(spark, data_dir), _out(spark, "catalog_as_of"))
+
+
+def merge_new_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import history
+
+    return history.merge_new_dumps(spark, _records(spark, data_dir), _out(spark, "merge_new_dumps"))
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import refresh
+
+    return refresh.refresh_warehouse(spark, _docs(spark, data_dir), _out(spark, "refresh_warehouse"), fail_on_error=False)
+
+
+def daily_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import refresh
+
+    return refresh.daily_catalog_refresh(
+        spark, _records(spark, data_dir), _out(spark, "daily_catalog_refresh"), fail_on_error=False
+    )
+
+
+def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import refresh
+
+    return refresh.dashboard_datasets(spark, _flat(spark, data_dir), _out(spark, "dashboard_datasets"))
