@@ -87,14 +87,17 @@ def variant_kind(value: str | Column) -> Column:
 
 
 def last_wins(fields: str | Column) -> Column:
-    """Entries of a field map with repeated keys resolved to their last value."""
-    entries = F.map_entries(col_of(fields))
-    return F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
-            lambda later: later["key"] == e["key"],
-        ),
+    """Entries of a field map with repeated keys resolved to their last value.
+
+    A fold over the entries: each entry replaces an earlier one with the same
+    key. The lambdas only touch the accumulator and the current entry, so the
+    map is computed once per row.
+    """
+    empty = F.array().cast("array<struct<key:string,value:variant>>")
+    return F.aggregate(
+        F.map_entries(col_of(fields)),
+        empty,
+        lambda acc, e: F.concat(F.filter(acc, lambda a: a["key"] != e["key"]), F.array(e)),
     )
 
 
@@ -112,13 +115,15 @@ def document_json(body: str | Column, key: str | Column) -> Column:
 def canonical_json(body: str | Column) -> Column:
     """Text that is equal for equal JSON values: fields in key order, no
     spacing, one escaping, repeated fields resolved to their last value.
-    Numbers keep their kind, so 9.99 and "9.99" differ."""
+    Numbers keep their kind, so 9.99 and "9.99" differ.
+
+    VARIANT values keep object fields sorted by key, so printing the parsed
+    value is canonical. Only objects with repeated fields, which the VARIANT
+    parser refuses, take the slower route through the field map.
+    """
     body = col_of(body)
-    fields = object_fields(body)
     by_key = F.array_sort(
-        last_wins(fields),
+        last_wins(object_fields(body)),
         lambda a, b: F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0),
     )
-    return F.when(fields.isNotNull(), F.to_json(F.map_from_entries(by_key))).otherwise(
-        F.to_json(parse_value(body))
-    )
+    return F.coalesce(F.to_json(parse_value(body)), F.to_json(F.map_from_entries(by_key)))

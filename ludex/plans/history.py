@@ -23,36 +23,36 @@ from ludex.sources.tables import materialize, path_exists, replace_table, table_
 
 def record_change_log(records: DataFrame) -> DataFrame:
     """Versions that introduce a key ('insert') or change its content
-    ('update'); columns app_key, dump_file, file_pos, body, change."""
-    versions = (
-        ingest.countable_records(records)
-        .dropDuplicates(["dump_file", "file_pos"])
-        .select("app_key", "dump_file", "file_pos", "body", F.sha2(J.canonical_json("body"), 256).alias("digest"))
+    ('update'); columns app_key, dump_file, file_pos, body, change.
+
+    Copies of one position (a file landed twice) are identical, so they sit
+    next to each other in their group, compare equal and emit nothing extra.
+    The per-file summary is aggregated from the windowed rows, which are
+    already partitioned by (app_key, dump_file), so the bodies cross the
+    network once.
+    """
+    versions = ingest.countable_records(records).select(
+        "app_key", "dump_file", "file_pos", "body", F.sha2(J.canonical_json("body"), 256).alias("digest")
     )
     in_file = Window.partitionBy("app_key", "dump_file").orderBy("file_pos")
     within = versions.withColumn("prev_digest", F.lag("digest").over(in_file)).withColumn(
         "first_in_file", F.row_number().over(in_file) == 1
     )
-    files = versions.groupBy("app_key", "dump_file").agg(
-        F.max_by("digest", "file_pos").alias("last_digest")
-    )
+    files = within.groupBy("app_key", "dump_file").agg(F.max_by("digest", "file_pos").alias("last_digest"))
     by_key = Window.partitionBy("app_key").orderBy("dump_file")
     boundaries = files.select(
         "app_key", "dump_file", F.lag("last_digest").over(by_key).alias("prev_file_digest")
     )
-    firsts = within.filter("first_in_file").join(boundaries, ["app_key", "dump_file"]).select(
-        "app_key",
-        "dump_file",
-        "file_pos",
-        "body",
-        F.when(F.col("prev_file_digest").isNull(), F.lit("insert"))
+    change = (
+        F.when(~F.col("first_in_file"), F.when(F.col("digest") != F.col("prev_digest"), F.lit("update")))
+        .when(F.col("prev_file_digest").isNull(), F.lit("insert"))
         .when(F.col("prev_file_digest") != F.col("digest"), F.lit("update"))
-        .alias("change"),
     )
-    laters = within.filter(~F.col("first_in_file") & (F.col("digest") != F.col("prev_digest"))).select(
-        "app_key", "dump_file", "file_pos", "body", F.lit("update").alias("change")
+    return (
+        within.join(boundaries, ["app_key", "dump_file"])
+        .select("app_key", "dump_file", "file_pos", "body", change.alias("change"))
+        .filter(F.col("change").isNotNull())
     )
-    return firsts.filter(F.col("change").isNotNull()).unionByName(laters)
 
 
 def latest_dump_day(records: DataFrame):
