@@ -186,14 +186,14 @@ def genre_by_tier(stg: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_label_pairs(stg: DataFrame, *extra: str) -> DataFrame:
+def distinct_label_pairs(stg: DataFrame, *extra: str) -> DataFrame:
     """One row per game and distinct usable label (a repeat counts once)."""
     return stg.select("game_id", *extra, F.explode(F.array_distinct(C.usable_labels("genres"))).alias("genre_name"))
 
 
 def genre_price_bands(stg: DataFrame) -> DataFrame:
     """Distinct games and mean positive share per genre and price band."""
-    rows = _distinct_label_pairs(
+    rows = distinct_label_pairs(
         stg.withColumn("price_bucket", C.price_bucket("price")).withColumn(
             "share", C.positive_share("positive", "negative")
         ),
@@ -257,7 +257,7 @@ def year_price_trend(stg: DataFrame) -> DataFrame:
 
 def genre_review_quality(stg: DataFrame, min_reviews: int = 10) -> DataFrame:
     """Mean positive share of well-reviewed games per genre."""
-    rows = _distinct_label_pairs(
+    rows = distinct_label_pairs(
         _reviewed_at_least(stg, min_reviews).withColumn("share", C.positive_share("positive", "negative")), "share"
     )
     return rows.groupBy("genre_name").agg(
