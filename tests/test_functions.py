@@ -91,6 +91,7 @@ def test_plans_stay_on_the_jvm(spark, sf001):
 def test_scan_pushes_filters_and_prunes_columns(spark, sf001):
     from ludex import jobs
 
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = jobs.price_points(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
     for f in ["Not(EqualTo(estimated_owners,0 - 0))", "GreaterThan(price,0.0)", "LessThanOrEqual(price,60.0)"]:
