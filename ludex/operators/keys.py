@@ -27,11 +27,12 @@ def _partition_count(spark: SparkSession, requested: int | None) -> int:
 
 def dense_key(
     df: DataFrame,
-    order_by: str | list[str],
+    order_by: str | Column | list[str | Column],
     key_col: str,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``key_col`` numbering rows 1..N in ascending order of ``order_by``.
+    """Add ``key_col`` numbering rows 1..N in the order of ``order_by``
+    (column names sort ascending; Columns may carry their own direction).
 
     Strings order by their UTF-8 bytes, so '10' < '100' < '9'. The numbering is
     dense and unique; rows that tie on ``order_by`` get distinct keys in an
@@ -41,11 +42,12 @@ def dense_key(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    keys = [order_by] if isinstance(order_by, str) else list(order_by)
+    keys = list(order_by) if isinstance(order_by, (list, tuple)) else [order_by]
+    order = [F.col(k).asc_nulls_first() if isinstance(k, str) else k for k in keys]
     n = _partition_count(spark, num_partitions)
     ranged = (
-        df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
-        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_LOCAL, F.monotonically_increasing_id())
     )
@@ -63,12 +65,3 @@ def dense_key(
     return keyed.withColumn(
         key_col, (F.col("__offset") + F.col(_LOCAL) + F.lit(1)).cast("long")
     ).drop(_PART, _LOCAL, "__offset")
-
-
-def dense_key_column_first(df: DataFrame, key_col: str) -> DataFrame:
-    """Reorder columns so that ``key_col`` comes first."""
-    return df.select(key_col, *[c for c in df.columns if c != key_col])
-
-
-def key_expr(col: str | Column) -> Column:
-    return F.col(col) if isinstance(col, str) else col

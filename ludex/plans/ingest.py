@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions import json_values as J
 from ludex.functions.columns import dump_day
-from ludex.sources.tables import materialize, replace_table, table_path
+from ludex.sources.tables import materialize, new_scratch_dir, remove_own_scratch, replace_table, table_path
 
 
 def broken_files(records: DataFrame) -> DataFrame:
@@ -41,16 +41,36 @@ def countable_records(records: DataFrame) -> DataFrame:
     return records.join(broken_files(records), "dump_file", "left_anti")
 
 
+# Largest broken-file list that is broadcast; beyond it the anti join shuffles.
+BROADCAST_FILE_ROWS = 200_000
+
+
+def without_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Records outside a stored list of files.
+
+    The list is counted first; it is broadcast only when it is at most
+    ``BROADCAST_FILE_ROWS`` rows, otherwise both sides shuffle on dump_file
+    (a file is bounded in size, so that shuffle has no hot key).
+    """
+    small = files.count() <= BROADCAST_FILE_ROWS
+    return records.join(F.broadcast(files) if small else files, "dump_file", "left_anti")
+
+
 def newest_per_key(records: DataFrame, with_versions: bool = False) -> DataFrame:
     """One row per app key with its newest countable record.
 
     Columns: app_key, dump_file, file_pos, body and, with ``with_versions``,
     the number of distinct (dump_file, file_pos) rows of the key.
     """
+    return newest_of(countable_records(records), with_versions)
+
+
+def newest_of(usable: DataFrame, with_versions: bool = False) -> DataFrame:
+    """``newest_per_key`` over records already free of broken files."""
     aggs = [F.max(F.struct("dump_file", "file_pos", "body")).alias("newest")]
     if with_versions:
         aggs.append(F.count_distinct("dump_file", "file_pos").cast("long").alias("versions"))
-    newest = countable_records(records).groupBy("app_key").agg(*aggs)
+    newest = usable.groupBy("app_key").agg(*aggs)
     cols = ["app_key", "newest.dump_file", "newest.file_pos", "newest.body"]
     if with_versions:
         cols.append("versions")
@@ -181,16 +201,42 @@ def ingest_catalog_dump(
     fully computed), ``raw_rejects`` with reasons and ``ingest_audit`` with
     counts of source rows, loaded documents and rejects. Returns the stored
     documents (_id, doc).
+
+    The broken-file list and the newest record per key are each computed
+    once and stored in a run-private folder; documents and rejects both read
+    the stored newest records, so the source is scanned twice in all (once
+    to find broken files, once to pick the newest records).
     """
-    raw = replace_table(spark, ingest_documents(records), table_path(root, "raw_documents"))
-    rejects = materialize(spark, raw_load_rejects(records), table_path(root, "raw_rejects"))
-    audit = (
-        records.agg(F.count(F.lit(1)).alias("n")).select(F.lit("source_records").alias("stage"), "n")
-        .unionByName(raw.agg(F.count(F.lit(1)).alias("n")).select(F.lit("raw_documents").alias("stage"), "n"))
-        .unionByName(
-            rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).select(F.col("reason").alias("stage"), "n")
+    scratch = new_scratch_dir(spark, "ingest")
+    try:
+        broken = materialize(spark, broken_files(records), f"{scratch}/broken_files")
+        newest = materialize(
+            spark, _with_kind(newest_of(without_files(records, broken))), f"{scratch}/newest"
         )
-        .select("stage", F.col("n").cast("long").alias("row_count"))
-    )
-    materialize(spark, audit, table_path(root, "ingest_audit"))
+        docs = newest.filter(F.col("kind") == "object").select(
+            F.col("app_key").alias("_id"), J.document_json("body", "app_key").alias("doc")
+        )
+        raw = replace_table(spark, docs, table_path(root, "raw_documents"))
+        rejects = broken.select(
+            F.lit("broken_file").alias("reason"),
+            "dump_file",
+            F.lit(None).cast("string").alias("app_key"),
+            F.lit(None).cast("string").alias("body"),
+        ).unionByName(
+            newest.filter(F.col("kind") != "object").select(
+                F.lit("not_object").alias("reason"), "dump_file", "app_key", "body"
+            )
+        )
+        rejects = materialize(spark, rejects, table_path(root, "raw_rejects"))
+        audit = (
+            records.agg(F.count(F.lit(1)).alias("n")).select(F.lit("source_records").alias("stage"), "n")
+            .unionByName(raw.agg(F.count(F.lit(1)).alias("n")).select(F.lit("raw_documents").alias("stage"), "n"))
+            .unionByName(
+                rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).select(F.col("reason").alias("stage"), "n")
+            )
+            .select("stage", F.col("n").cast("long").alias("row_count"))
+        )
+        materialize(spark, audit, table_path(root, "ingest_audit"))
+    finally:
+        remove_own_scratch(spark, scratch)
     return raw

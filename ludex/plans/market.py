@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions import columns as C
+from ludex.operators.keys import dense_key
 from ludex.plans.staging import genre_pairs
 from ludex.plans.star import dim_owners_tier
 
@@ -25,22 +26,38 @@ def _ranked(df: DataFrame, order: list, k: int | None, rank_col: str) -> DataFra
     """Top-k rows by ``order`` with a 1-based rank.
 
     With a k the limit runs first (a top-k sort), so the numbering window sees
-    at most k rows. Without one, the rank is computed for every row.
+    at most k rows. Without one, every row is numbered by the range-partitioned
+    dense key, so no single task holds all rows.
     """
-    if k is not None:
-        df = df.orderBy(*order).limit(k)
+    if k is None:
+        return dense_key(df, order, rank_col).withColumn(rank_col, F.col(rank_col).cast("int"))
+    df = df.orderBy(*order).limit(k)
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def _labels_once(stg: DataFrame) -> DataFrame:
+    """One row per (game, usable label), and one row with a NULL label for a
+    game without any; ``first`` marks exactly one row per game."""
+    return stg.select(
+        "*", F.posexplode_outer(C.usable_labels("genres")).alias("label_pos", "genre_name")
+    ).withColumn("first", F.coalesce(F.col("label_pos") == 0, F.lit(True)))
+
+
 def catalog_kpis(stg: DataFrame) -> DataFrame:
-    """One row: staged games, distinct genres, summed reviews, mean paid price."""
-    games = stg.agg(
-        F.count_distinct("game_id").cast("long").alias("total_games"),
-        F.sum(C.review_total("positive", "negative")).cast("long").alias("total_reviews"),
-        C.round_half_away(F.avg(F.when(F.col("price") > 0, F.col("price").cast("double"))), 2).alias("avg_price"),
+    """One row: staged games, distinct genres, summed reviews, mean paid price.
+
+    A single aggregate over each game's labels: game-level measures count only
+    the game's first row, so no second pass or join is needed.
+    """
+    first = F.col("first")
+    return _labels_once(stg).agg(
+        F.count_if(first).cast("long").alias("total_games"),
+        F.count_distinct("genre_name").cast("long").alias("total_genres"),
+        F.sum(F.when(first, C.review_total("positive", "negative"))).cast("long").alias("total_reviews"),
+        C.round_half_away(
+            F.avg(F.when(first & (F.col("price") > 0), F.col("price").cast("double"))), 2
+        ).alias("avg_price"),
     )
-    genres = genre_pairs(stg).agg(F.count_distinct("genre_name").cast("long").alias("total_genres"))
-    return games.crossJoin(genres).select("total_games", "total_genres", "total_reviews", "avg_price")
 
 
 def genre_trend(stg: DataFrame, lo: int = TREND_LO, hi: int = TREND_HI) -> DataFrame:
@@ -85,8 +102,6 @@ def genre_leaderboard(trend: DataFrame, k: int = 10) -> DataFrame:
 
 def trend_genre_options(trend: DataFrame) -> DataFrame:
     """Distinct genres of the trend, numbered in byte order."""
-    from ludex.operators.keys import dense_key
-
     names = trend.select("genre_name").distinct()
     return dense_key(names, "genre_name", "position").select(F.col("position").cast("int"), "genre_name")
 
@@ -384,10 +399,13 @@ def approx_genre_demand(stg: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 
 def approx_catalog_kpis(stg: DataFrame, rsd: float = 0.008) -> DataFrame:
-    games = stg.agg(
-        F.approx_count_distinct("game_id", rsd).cast("long").alias("total_games"),
-        F.sum(C.review_total("positive", "negative")).cast("long").alias("total_reviews"),
-        C.round_half_away(F.avg(F.when(F.col("price") > 0, F.col("price").cast("double"))), 2).alias("avg_price"),
+    """Headline figures with sketch-based distinct counts of games and genres."""
+    first = F.col("first")
+    return _labels_once(stg).agg(
+        F.approx_count_distinct(F.when(first, F.col("game_id")), rsd).cast("long").alias("total_games"),
+        F.approx_count_distinct("genre_name", rsd).cast("long").alias("total_genres"),
+        F.sum(F.when(first, C.review_total("positive", "negative"))).cast("long").alias("total_reviews"),
+        C.round_half_away(
+            F.avg(F.when(first & (F.col("price") > 0), F.col("price").cast("double"))), 2
+        ).alias("avg_price"),
     )
-    genres = genre_pairs(stg).agg(F.approx_count_distinct("genre_name", rsd).cast("long").alias("total_genres"))
-    return games.crossJoin(genres).select("total_games", "total_genres", "total_reviews", "avg_price")
