@@ -351,3 +351,24 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     from ludex.plans import refresh
 
     return refresh.dashboard_datasets(spark, _flat(spark, data_dir), _out(spark, "dashboard_datasets"))
+
+
+# Document-collection reports ---------------------------------------------------
+
+
+def developer_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import catalogue
+
+    return catalogue.developer_catalogue(_docs(spark, data_dir))
+
+
+def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import catalogue
+
+    return catalogue.tag_popularity(_docs(spark, data_dir))
+
+
+def platform_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import catalogue
+
+    return catalogue.platform_support(_docs(spark, data_dir))

@@ -298,3 +298,56 @@ SELECT game_id, array_to_string(genres, ',') AS genres_text,
        string_split(array_to_string(genres, ','), ',') AS genres_back
 FROM staged
 """
+
+_LISTED_DOCS = r"""
+WITH typed AS (
+    SELECT _id AS game_id, name, estimated_owners, developers, tags, platforms,
+           CASE WHEN regexp_full_match(positive, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+                THEN TRY_CAST(trunc(CAST(trim(positive) AS DECIMAL(38, 18))) AS INTEGER) END AS positive,
+           CASE WHEN regexp_full_match(negative, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+                THEN TRY_CAST(trunc(CAST(trim(negative) AS DECIMAL(38, 18))) AS INTEGER) END AS negative,
+           CASE WHEN regexp_full_match(release_date, '[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}')
+                THEN CAST(year(try_strptime(release_date, '%b %d, %Y')) AS BIGINT) END AS release_year
+    FROM game_docs
+),
+listed AS (
+    SELECT typed.*, CASE WHEN CAST(positive AS BIGINT) + negative > 0
+                   THEN positive / (CAST(positive AS BIGINT) + negative) END AS share,
+           CAST(COALESCE(m.midpoint, 0) AS BIGINT) AS midpoint
+    FROM typed LEFT JOIN (VALUES ('0 - 20000', 10000), ('20000 - 50000', 35000), ('50000 - 100000', 75000),
+           ('100000 - 200000', 150000), ('200000 - 500000', 350000), ('500000 - 1000000', 750000),
+           ('1000000 - 2000000', 1500000), ('2000000 - 5000000', 3500000),
+           ('5000000 - 10000000', 7500000), ('10000000 - 20000000', 15000000),
+           ('20000000 - 50000000', 35000000), ('50000000 - 100000000', 75000000),
+           ('100000000 - 200000000', 150000000)) m(estimated_owners, midpoint) USING (estimated_owners)
+    WHERE name IS NOT NULL AND NOT contains(lower(name), '(removed from steam store)')
+      AND estimated_owners IS NOT NULL AND estimated_owners <> '0 - 0'
+)
+"""
+
+DEVELOPER_CATALOGUE_SQL = _LISTED_DOCS + """
+SELECT developer, CAST(count(*) AS BIGINT) AS game_count, round(avg(share) * 100, 1) AS positive_rate_pct,
+       CAST(sum(midpoint) AS BIGINT) AS total_owners,
+       min(release_year) AS first_release_year, max(release_year) AS last_release_year
+FROM (SELECT DISTINCT l.game_id, d.developer, l.share, l.midpoint, l.release_year
+      FROM listed l, unnest(l.developers) AS d(developer)
+      WHERE d.developer IS NOT NULL AND d.developer <> '')
+GROUP BY developer
+"""
+
+TAG_POPULARITY_SQL = _LISTED_DOCS + """
+SELECT t.tag.tag AS tag, CAST(count(DISTINCT game_id) AS BIGINT) AS game_count,
+       CAST(sum(t.tag.votes) AS BIGINT) AS total_votes,
+       sum(t.tag.votes) / count(DISTINCT game_id) AS avg_votes_per_game
+FROM listed l, unnest(l.tags) AS t(tag)
+WHERE t.tag.tag IS NOT NULL AND t.tag.tag <> ''
+GROUP BY t.tag.tag
+"""
+
+PLATFORM_SUPPORT_SQL = _LISTED_DOCS + """
+SELECT release_year, CAST(count(*) AS BIGINT) AS game_count,
+       CAST(count(*) FILTER (WHERE platforms.windows) AS BIGINT) AS windows_games,
+       CAST(count(*) FILTER (WHERE platforms.mac) AS BIGINT) AS mac_games,
+       CAST(count(*) FILTER (WHERE platforms.linux) AS BIGINT) AS linux_games
+FROM listed WHERE release_year IS NOT NULL GROUP BY release_year
+"""
