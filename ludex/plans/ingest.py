@@ -184,11 +184,14 @@ def document_field_profile(docs: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_key_counts(records: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Rows landed and approximate distinct app keys per dump day."""
+def approx_daily_key_counts(records: DataFrame) -> DataFrame:
+    """Rows landed and approximate distinct app keys per dump day, from a
+    mergeable sketch per day (days can be combined without a rescan)."""
+    from ludex.plans.market import approx_distinct
+
     return records.groupBy(dump_day("dump_file").alias("dump_day")).agg(
         F.count(F.lit(1)).cast("long").alias("rows_landed"),
-        F.approx_count_distinct("app_key", rsd).cast("long").alias("distinct_keys"),
+        approx_distinct("app_key").alias("distinct_keys"),
     )
 
 

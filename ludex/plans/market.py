@@ -380,30 +380,40 @@ def genre_cooccurrence(stg: DataFrame) -> DataFrame:
     )
 
 
-def approx_genre_trend(stg: DataFrame, lo: int = TREND_LO, hi: int = TREND_HI, rsd: float = 0.02) -> DataFrame:
-    """Genre trend with HyperLogLog++ distinct counts (mergeable, no shuffle
-    of game ids per group)."""
+# Sketch size for approximate distinct counts: 2^14 buckets give a relative
+# standard error near 0.8% (under 2% at 95%), and small counts stay exact.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(c, lg_k: int = SKETCH_LG_K):
+    """Distinct count from a mergeable HLL sketch (DataSketches). Below a few
+    thousand values the sketch keeps exact coupons, so small groups come out
+    exact; above, the error follows the sketch size."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("long")
+
+
+def approx_genre_trend(stg: DataFrame, lo: int = TREND_LO, hi: int = TREND_HI) -> DataFrame:
+    """Genre trend with sketch-based distinct counts; the partial sketches
+    merge on the map side, so no game ids are shuffled per group."""
     pairs = genre_pairs(stg.filter(F.col("release_year").between(lo, hi)), "release_year")
-    return pairs.groupBy("genre_name", "release_year").agg(
-        F.approx_count_distinct("game_id", rsd).cast("long").alias("game_count")
-    )
+    return pairs.groupBy("genre_name", "release_year").agg(approx_distinct("game_id").alias("game_count"))
 
 
-def approx_genre_demand(stg: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_genre_demand(stg: DataFrame) -> DataFrame:
     pairs = genre_pairs(stg.withColumn("midpoint", C.owners_midpoint("estimated_owners")), "midpoint")
     return pairs.groupBy("genre_name").agg(
         F.sum("midpoint").cast("long").alias("total_estimated_owners"),
-        F.approx_count_distinct("game_id", rsd).cast("long").alias("game_count"),
+        approx_distinct("game_id").alias("game_count"),
         C.round_half_away(F.avg("midpoint"), 0).alias("avg_owners_per_game"),
     )
 
 
-def approx_catalog_kpis(stg: DataFrame, rsd: float = 0.008) -> DataFrame:
+def approx_catalog_kpis(stg: DataFrame) -> DataFrame:
     """Headline figures with sketch-based distinct counts of games and genres."""
     first = F.col("first")
     return _labels_once(stg).agg(
-        F.approx_count_distinct(F.when(first, F.col("game_id")), rsd).cast("long").alias("total_games"),
-        F.approx_count_distinct("genre_name", rsd).cast("long").alias("total_genres"),
+        approx_distinct(F.when(first, F.col("game_id"))).alias("total_games"),
+        approx_distinct("genre_name").alias("total_genres"),
         F.sum(F.when(first, C.review_total("positive", "negative"))).cast("long").alias("total_reviews"),
         C.round_half_away(
             F.avg(F.when(first & (F.col("price") > 0), F.col("price").cast("double"))), 2
