@@ -93,7 +93,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows.
 
     The result is computed completely into a run-private staging folder first;
@@ -101,9 +101,9 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     written over the target and removed.
     """
     staging = new_scratch_dir(spark, "replace")
-    write_table(df, staging)
+    write_table(df, staging, partition_by)
     try:
-        write_table(spark.read.parquet(staging), path)
+        write_table(spark.read.parquet(staging), path, partition_by)
     finally:
         remove_own_scratch(spark, staging)
     return spark.read.parquet(path)

@@ -80,9 +80,9 @@ def test_merge_equals_full_ingest_for_any_cutoff(spark, out_dir):
     expected = R.expected_documents()
     for i, cutoff in enumerate(["2026-01-01 12:00:00", "2026-01-03 12:00:00", "2026-01-05 12:00:00", None]):
         root = f"{out_dir}/merge{i}"
-        got = {r._id: json.loads(r.doc) for r in history.merge_new_dumps(spark, records, root, cutoff).collect()}
+        got = {r._id: json.loads(r.doc) for r in history.merge_new_dumps(spark, records, root, cutoff, 4).collect()}
         assert got == expected, cutoff
-        again = {r._id: json.loads(r.doc) for r in history.merge_new_records(spark, records, root).collect()}
+        again = {r._id: json.loads(r.doc) for r in history.merge_new_records(spark, records, root, 4).collect()}
         assert again == expected
 
 
