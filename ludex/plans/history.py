@@ -32,20 +32,23 @@ def record_change_log(records: DataFrame) -> DataFrame:
     """Versions that introduce a key ('insert') or change its content
     ('update'); columns app_key, dump_file, file_pos, body, change.
 
-    Copies of one position (a file landed twice) are identical, so they sit
-    next to each other in their group, compare equal and emit nothing extra.
-    The per-file summary is aggregated from the windowed rows, which are
-    already partitioned by (app_key, dump_file), so the bodies cross the
-    network once.
+    All decisions run on a narrow index (key, file, position, digest), so
+    each body is digested once and the windows shuffle no bodies; the bodies
+    of the emitted versions are fetched by one join at the end. Copies of one
+    position (a file landed twice) are identical, so they sit next to each
+    other in their group, compare equal and emit nothing extra.
     """
-    versions = ingest.countable_records(records).select(
-        "app_key", "dump_file", "file_pos", "body", F.sha2(J.canonical_json("body"), 256).alias("digest")
+    countable = ingest.countable_records(records)
+    index = countable.select(
+        "app_key", "dump_file", "file_pos", F.sha2(J.canonical_json("body"), 256).alias("digest")
     )
     in_file = Window.partitionBy("app_key", "dump_file").orderBy("file_pos")
-    within = versions.withColumn("prev_digest", F.lag("digest").over(in_file)).withColumn(
-        "first_in_file", F.row_number().over(in_file) == 1
+    within = (
+        index.withColumn("prev_digest", F.lag("digest").over(in_file))
+        .withColumn("first_in_file", F.row_number().over(in_file) == 1)
+        .withColumn("last_in_file", F.lead("file_pos").over(in_file).isNull())
     )
-    files = within.groupBy("app_key", "dump_file").agg(F.max_by("digest", "file_pos").alias("last_digest"))
+    files = within.filter("last_in_file").select("app_key", "dump_file", F.col("digest").alias("last_digest"))
     by_key = Window.partitionBy("app_key").orderBy("dump_file")
     boundaries = files.select(
         "app_key", "dump_file", F.lag("last_digest").over(by_key).alias("prev_file_digest")
@@ -55,11 +58,18 @@ def record_change_log(records: DataFrame) -> DataFrame:
         .when(F.col("prev_file_digest").isNull(), F.lit("insert"))
         .when(F.col("prev_file_digest") != F.col("digest"), F.lit("update"))
     )
-    return (
+    emitted = (
         within.join(boundaries, ["app_key", "dump_file"])
-        .select("app_key", "dump_file", "file_pos", "body", change.alias("change"))
+        .select("app_key", "dump_file", "file_pos", change.alias("change"))
         .filter(F.col("change").isNotNull())
     )
+    keys = ["app_key", "dump_file", "file_pos"]
+    return (
+        countable.select(*keys, "body")
+        .join(emitted, keys)
+        .dropDuplicates(keys)
+        .select("app_key", "dump_file", "file_pos", "body", "change")
+    )
 
 
 def latest_dump_day(records: DataFrame):
