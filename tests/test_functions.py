@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import functions as F
 
 from ludex.functions import columns as C
 from ludex.functions import json_values as J
