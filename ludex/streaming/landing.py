@@ -5,27 +5,33 @@ folder. A Structured Streaming query reads them in micro-batches and a
 ``foreachBatch`` step keeps these stores current under a root folder:
 
 * ``record_log``     every landed row with its JSON validity, partitioned by
-                     key bucket and batch id (the source of truth);
+                     key bucket and batch id (history, for rare recomputes);
 * ``file_status``    per batch, the files seen and whether a body was broken;
-* ``raw_documents``  the raw layer (_id, doc), partitioned by key bucket;
+* ``key_state``      per app key the newest countable record's position and
+                     its document (or rejected body), by key bucket;
+* ``raw_documents``  the raw layer (_id, doc), by key bucket;
 * ``raw_rejects``    keys whose newest record is not an object, by bucket;
-* ``game_flat``      the flat layer, partitioned by key bucket;
+* ``game_flat``      the flat layer, by key bucket;
 * ``genre_counts``   listed games per genre, partial per key bucket;
 * ``position_log``   positions per file (no bodies), by file bucket;
 * ``dump_audit``     running per-file landing audit, by file bucket;
 * ``batch_audit``    row counts per micro-batch.
 
-Whether a file is broken is only known once all of its rows have arrived, and
-batch boundaries may cut a file, so documents are never patched in place.
-Instead every key bucket touched by a batch (or holding a key of a file that
-just turned out broken) is recomputed from the record log and rewritten with
-dynamic partition overwrite. All writes of a batch are idempotent: the log is
-overwritten by (bucket, batch id) and every other store is a deterministic
-function of the log, so a batch re-run after a failure gives the same result
-and the checkpoint makes sure no batch is skipped or applied twice.
-
-Buckets whose every key disappears still get rewritten, because each
-rewritten bucket carries one marker row with a NULL key; readers drop it.
+Each batch merges its own newest record per key into the key state by
+(dump_file, file_pos), so a late file of an older dump never wins, and
+rewrites only the key buckets it touches (dynamic partition overwrite). The
+cost of a batch is its own rows plus the state of those buckets, however long
+a key's history grows. Whether a file is broken is only known once all of its
+rows have arrived and batch boundaries may cut a file, so a key whose current
+record came from a file that a later batch shows to be broken is recomputed
+from the record log without that file.
+
+All writes of a batch are idempotent (the log is overwritten by bucket and
+batch id, the other stores are rewritten per touched bucket from stored
+inputs), so a batch re-run after a failure gives the same result, and the
+checkpoint makes sure no batch is skipped or applied twice. Buckets whose
+every key disappears still get rewritten, because each rewritten bucket
+carries one marker row with a NULL key; readers drop it.
 """
 
 from __future__ import annotations
@@ -127,11 +133,9 @@ class LandingStream:
         status = logged.groupBy("dump_file").agg((~F.min("valid")).alias("broken"))
         self._write(status.withColumn("batch_id", F.lit(batch_id).cast("long")), "file_status", ["batch_id"])
 
-        touched: set[int] = set()
+        touched: list[int] = []
         if "raw" in self.outputs:
-            touched = self._touched_buckets(spark, batch_id)
-            if touched:
-                self._rebuild_buckets(spark, sorted(touched))
+            touched = self._rebuild_buckets(spark, batch_id)
         if "audit" in self.outputs:
             positions = rows.select(
                 "dump_file", "file_pos", "app_key", "landed_at", F.col("valid"), "file_bucket", "batch_id"
@@ -154,47 +158,110 @@ class LandingStream:
     def _broken_files(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path("file_status")).filter("broken").select("dump_file").distinct()
 
-    def _touched_buckets(self, spark: SparkSession, batch_id: int) -> set[int]:
-        """Buckets of keys in this batch, plus buckets holding keys of files
-        that this batch showed to be broken. At most ``buckets`` values."""
+    def _markers(self, spark: SparkSession, buckets: list[int], columns: list[tuple[str, str]]) -> DataFrame:
+        rows = [tuple([None] * len(columns) + [b]) for b in buckets]
+        schema = ", ".join(f"{name} {dtype}" for name, dtype in columns) + ", bucket int"
+        return spark.createDataFrame(rows, schema)
+
+    def _rebuild_buckets(self, spark: SparkSession, batch_id: int) -> list[int]:
+        """Merge this batch's newest records into the per-key state and
+        rewrite the touched buckets of the state, raw layer and rejects.
+
+        The state holds one row per key (its newest countable record's
+        position, document or rejected body), so a batch costs its own rows
+        plus the state of the buckets it touches, however long a key's
+        history is. Only keys whose current record came from a file that this
+        batch showed to be broken are recomputed from the record log.
+        Returns the touched buckets.
+        """
+        from ludex.sources.tables import materialize, new_scratch_dir, remove_own_scratch
+
         log = spark.read.parquet(self.path("record_log"))
+        broken = self._broken_files(spark)
         new_broken = (
             spark.read.parquet(self.path("file_status"))
             .filter((F.col("batch_id") == batch_id) & F.col("broken"))
             .select("dump_file")
         )
-        in_batch = log.filter(F.col("batch_id") == batch_id).select("bucket")
-        of_broken = log.join(new_broken, "dump_file", "left_semi").select("bucket")
-        return {r.bucket for r in in_batch.unionByName(of_broken).distinct().collect()}
-
-    def _markers(self, spark: SparkSession, buckets: list[int], columns: list[tuple[str, str]]) -> DataFrame:
-        rows = [tuple([None] * len(columns) + [b]) for b in buckets]
-        schema = ", ".join(f"{name} {dtype}" for name, dtype in columns) + ", bucket int"
-        return spark.createDataFrame(rows, schema)
-
-    def _rebuild_buckets(self, spark: SparkSession, buckets: list[int]) -> None:
-        log = spark.read.parquet(self.path("record_log")).filter(F.col("bucket").isin(buckets))
-        usable = log.join(self._broken_files(spark), "dump_file", "left_anti").select(*RECORD_COLUMNS, "bucket")
+        batch_rows = log.filter(F.col("batch_id") == batch_id).join(broken, "dump_file", "left_anti")
+        state_path = self.path("key_state")
+        has_state = self._exists("key_state")
+        scratch = new_scratch_dir(spark, "stream-batch")
+        try:
+            incoming = self._newest_states(batch_rows)
+            if has_state:
+                state = spark.read.parquet(state_path).filter(F.col("app_key").isNotNull())
+                fallback_keys = materialize(
+                    spark, state.join(new_broken, "dump_file", "left_semi").select("app_key", "bucket"),
+                    f"{scratch}/fallback_keys",
+                )
+                history = log.join(fallback_keys.select("app_key"), "app_key", "left_semi").join(
+                    broken, "dump_file", "left_anti"
+                )
+                incoming = incoming.unionByName(self._newest_states(history))
+            incoming = materialize(spark, incoming, f"{scratch}/incoming")
+            touched_df = incoming.select("bucket")
+            if has_state:
+                touched_df = touched_df.unionByName(fallback_keys.select("bucket"))
+            touched = sorted(r.bucket for r in touched_df.distinct().collect())
+            if not touched:
+                return []
+            candidates = incoming
+            if has_state:
+                kept = (
+                    state.filter(F.col("bucket").isin(touched))
+                    .join(fallback_keys.select("app_key"), "app_key", "left_anti")
+                )
+                candidates = kept.unionByName(incoming)
+            merged = (
+                candidates.groupBy("bucket", "app_key")
+                .agg(F.max(F.struct("dump_file", "file_pos", "doc", "body")).alias("s"))
+                .select("app_key", "s.dump_file", "s.file_pos", "s.doc", "s.body", "bucket")
+            )
+            merged = materialize(spark, merged, f"{scratch}/merged")
+            state_markers = self._markers(
+                spark, touched,
+                [("app_key", "string"), ("dump_file", "string"), ("file_pos", "bigint"), ("doc", "string"), ("body", "string")],
+            )
+            self._write(merged.unionByName(state_markers), "key_state", ["bucket"])
+            docs = merged.filter(F.col("doc").isNotNull()).select(F.col("app_key").alias("_id"), "doc", "bucket")
+            docs = docs.unionByName(self._markers(spark, touched, [("_id", "string"), ("doc", "string")]))
+            self._write(docs, "raw_documents", ["bucket"])
+            rejects = merged.filter(F.col("doc").isNull()).select(
+                F.lit("not_object").alias("reason"), "dump_file", "app_key", "body", "bucket"
+            )
+            rejects = rejects.unionByName(
+                self._markers(
+                    spark, touched,
+                    [("reason", "string"), ("dump_file", "string"), ("app_key", "string"), ("body", "string")],
+                )
+            )
+            self._write(rejects, "raw_rejects", ["bucket"])
+        finally:
+            remove_own_scratch(spark, scratch)
+        self._rebuild_derived(spark, touched)
+        return touched
+
+    def _newest_states(self, rows: DataFrame) -> DataFrame:
+        """Newest record per key of ``rows`` as a state row: position plus the
+        document (objects) or the rejected body (other kinds)."""
         newest = (
-            usable.groupBy("bucket", "app_key")
+            rows.groupBy("bucket", "app_key")
             .agg(F.max(F.struct("dump_file", "file_pos", "body")).alias("n"))
             .select("bucket", "app_key", "n.dump_file", "n.file_pos", "n.body")
-            .withColumn("kind", J.kind_of_valid("body"))
         )
-        docs = newest.filter(F.col("kind") == "object").select(
-            F.col("app_key").alias("_id"), J.document_json("body", "app_key").alias("doc"), "bucket"
-        )
-        docs = docs.unionByName(self._markers(spark, buckets, [("_id", "string"), ("doc", "string")]))
-        self._write(docs, "raw_documents", ["bucket"])
-        rejects = newest.filter(F.col("kind") != "object").select(
-            F.lit("not_object").alias("reason"), "dump_file", "app_key", "body", "bucket"
-        )
-        rejects = rejects.unionByName(
-            self._markers(
-                spark, buckets, [("reason", "string"), ("dump_file", "string"), ("app_key", "string"), ("body", "string")]
-            )
+        is_object = J.kind_of_valid("body") == "object"
+        return newest.select(
+            "app_key",
+            "dump_file",
+            "file_pos",
+            F.when(is_object, J.document_json("body", "app_key")).alias("doc"),
+            F.when(~is_object, F.col("body")).alias("body"),
+            "bucket",
         )
-        self._write(rejects, "raw_rejects", ["bucket"])
+
+    def _rebuild_derived(self, spark: SparkSession, buckets: list[int]) -> None:
+        """Rewrite the flat layer and genre counts of the touched buckets."""
         if "flat" not in self.outputs:
             return
         stored = spark.read.parquet(self.path("raw_documents")).filter(

@@ -28,13 +28,16 @@ def test_stream_matches_batch_and_survives_restart(spark, out_dir):
     landing = f"{out_dir}/landing".removeprefix("file:")
     os.makedirs(landing, exist_ok=True)
     ordered = sorted(R.RECORDS, key=lambda r: (r[2], r[0], r[1]))
-    # The broken file's valid row lands first, its broken row in a later batch.
-    first, second = ordered[:10], ordered[10:20]
+    # The broken file's valid row lands in the first batch, where it becomes
+    # key 100's newest record; its broken row arrives in the next batch.
+    cut = next(i for i, r in enumerate(ordered) if r[0] == R.BROKEN) + 1
+    first, second = ordered[:cut], ordered[cut:cut + 5]
+    assert first[-1][3] == "100" and second[0][0] == R.BROKEN
     _land(spark, first, landing, "a0")
     _land(spark, second, landing, "a1")
     store, ckpt = f"{out_dir}/stores", f"{out_dir}/ckpt"
     LandingStream(spark, landing, store, ckpt, buckets=4, max_files_per_trigger=1).run_until_caught_up()
-    _land(spark, ordered[20:], landing, "a2")
+    _land(spark, ordered[cut + 5:], landing, "a2")
     job = LandingStream(spark, landing, store, ckpt, buckets=4, max_files_per_trigger=1)
     job.run_until_caught_up()
 
