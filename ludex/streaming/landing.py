@@ -290,13 +290,24 @@ class LandingStream:
         self._write(counts, "genre_counts", ["bucket"])
 
     def _rebuild_audit(self, spark: SparkSession, batch_id: int) -> None:
+        """Recompute the audit rows of the files seen in this batch and merge
+        them into the stored audit rows of their file buckets.
+
+        Only the positions of those files are read (bucket pruning plus a
+        semi join on the batch's file list), so the cost follows the files
+        that changed, not the whole landing history.
+        """
+        from ludex.sources.tables import materialize, new_scratch_dir, remove_own_scratch
+
         log = spark.read.parquet(self.path("position_log"))
-        touched = [
-            r.file_bucket
-            for r in log.filter(F.col("batch_id") == batch_id).select("file_bucket").distinct().collect()
-        ]
-        part = log.filter(F.col("file_bucket").isin(touched))
-        audit = part.groupBy("file_bucket", "dump_file").agg(
+        batch_files = log.filter(F.col("batch_id") == batch_id).select("file_bucket", "dump_file").distinct()
+        touched = sorted({r.file_bucket for r in batch_files.select("file_bucket").distinct().collect()})
+        if not touched:
+            return
+        positions = log.filter(F.col("file_bucket").isin(touched)).join(
+            batch_files, ["file_bucket", "dump_file"], "left_semi"
+        )
+        fresh = positions.groupBy("file_bucket", "dump_file").agg(
             F.count(F.lit(1)).cast("long").alias("row_total"),
             F.count_distinct("file_pos").cast("long").alias("records"),
             F.count_distinct("app_key").cast("long").alias("key_count"),
@@ -304,7 +315,19 @@ class LandingStream:
             F.min("landed_at").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),
         )
-        self._write(audit, "dump_audit", ["file_bucket"])
+        merged = fresh
+        if self._exists("dump_audit"):
+            kept = (
+                spark.read.parquet(self.path("dump_audit"))
+                .filter(F.col("file_bucket").isin(touched))
+                .join(batch_files, ["file_bucket", "dump_file"], "left_anti")
+            )
+            merged = kept.unionByName(fresh)
+        scratch = new_scratch_dir(spark, "stream-audit")
+        try:
+            self._write(materialize(spark, merged, f"{scratch}/audit"), "dump_audit", ["file_bucket"])
+        finally:
+            remove_own_scratch(spark, scratch)
 
     # Current results ---------------------------------------------------------
 
