@@ -247,12 +247,20 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_docs")
 
 
+def _write_flat(spark: SparkSession, flat: DataFrame, root: str) -> DataFrame:
+    """Replace the flat layer under ``root`` and record the rows written."""
+    from ludex.sources.tables import materialize, replace_table_counted
+
+    stored, written = replace_table_counted(spark, flat, table_path(root, "game_flat"))
+    audit = spark.createDataFrame([("flat_rows_written", written)], "stage string, row_count bigint")
+    materialize(spark, audit, table_path(root, "flatten_audit"))
+    return stored
+
+
 def flatten_games(spark: SparkSession, data_dir: str) -> DataFrame:
     from ludex.plans import flatten
-    from ludex.sources.tables import replace_table
 
-    flat = flatten.flatten_games(_docs(spark, data_dir))
-    return replace_table(spark, flat, table_path(_out(spark, "flatten_games"), "game_flat"))
+    return _write_flat(spark, flatten.flatten_games(_docs(spark, data_dir)), _out(spark, "flatten_games"))
 
 
 def flatten_value_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,11 +291,10 @@ def ingest_catalog_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     from ludex.plans import flatten, ingest
-    from ludex.sources.tables import replace_table
 
     root = _out(spark, "flatten_raw_documents")
     raw = ingest.ingest_catalog_dump(spark, _records(spark, data_dir), root)
-    return replace_table(spark, flatten.flatten_documents(raw), table_path(root, "game_flat"))
+    return _write_flat(spark, flatten.flatten_documents(raw), root)
 
 
 def dump_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,20 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: l
     return spark.read.parquet(path)
 
 
+def replace_table_counted(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """``replace_table`` that also returns the number of rows written.
+
+    The count is an ``Observation`` gathered while the rows are written, so
+    the data is not scanned a second time to count it.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    observed = Observation("rows_written")
+    stored = replace_table(spark, df.observe(observed, F.count(F.lit(1)).alias("rows")), path)
+    return stored, int(observed.get["rows"])
+
+
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return a scan of it.
 
