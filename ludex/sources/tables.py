@@ -59,9 +59,15 @@ def work_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/ludex"
 
 
+# Scratch folders created by this process; only these may be removed.
+_OWN_SCRATCH: set[str] = set()
+
+
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, run-private folder under the checkpoint root."""
-    return f"{checkpoint_root(spark).rstrip('/')}/scratch/{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/scratch/{purpose}-{uuid.uuid4().hex}"
+    _OWN_SCRATCH.add(path)
+    return path
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -73,8 +79,9 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def remove_own_scratch(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that this run created with ``new_scratch_dir``."""
-    if "/scratch/" not in path:
+    if path not in _OWN_SCRATCH:
         raise ValueError("only scratch folders made by this run may be removed")
+    _OWN_SCRATCH.discard(path)
     fs, hpath = _hadoop_fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
