@@ -101,6 +101,17 @@ def last_wins(fields: str | Column) -> Column:
     )
 
 
+def resolved_fields(body: str | Column) -> Column:
+    """Top-level fields of a JSON object as map<string,variant>, repeated
+    fields resolved to their last value; NULL for non-objects. Objects
+    without repeated fields take the VARIANT parser's fast path."""
+    body = col_of(body)
+    return F.coalesce(
+        F.try_variant_get(parse_value(body), "$", FIELDS_TYPE),
+        F.map_from_entries(last_wins(object_fields(body))),
+    )
+
+
 def document_json(body: str | Column, key: str | Column) -> Column:
     """The object ``body`` as JSON text with field ``_id`` set to ``key``.
 

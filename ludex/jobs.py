@@ -379,3 +379,15 @@ def platform_support(spark: SparkSession, data_dir: str) -> DataFrame:
     from ludex.plans import catalogue
 
     return catalogue.platform_support(_docs(spark, data_dir))
+
+
+def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import history
+
+    return history.price_change_history(_records(spark, data_dir))
+
+
+def delisting_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import history
+
+    return history.delisting_log(_records(spark, data_dir))

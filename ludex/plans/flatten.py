@@ -73,13 +73,14 @@ def flatten_value_failures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _json_text(value: Column) -> Column:
+def json_scalar_text(value: Column) -> Column:
     """Text of a JSON string or number value; NULL for other kinds."""
     kind = J.variant_kind(value)
     return F.when(kind.isin("string", "number"), F.try_variant_get(value, "$", "string"))
 
 
-def _json_string(value: Column) -> Column:
+def json_string(value: Column) -> Column:
+    """Text of a JSON string value; NULL for other kinds."""
     return F.when(J.variant_kind(value) == "string", F.try_variant_get(value, "$", "string"))
 
 
@@ -98,14 +99,14 @@ def flatten_documents(raw: DataFrame) -> DataFrame:
     )
     flat = fields.select(
         F.col("_id").alias("game_id"),
-        _json_string(F.col("f")["name"]).alias("name"),
+        json_string(F.col("f")["name"]).alias("name"),
         genres.alias("genres"),
         *_typed(
-            _json_text(F.col("f")["price"]),
-            _json_text(F.col("f")["positive"]),
-            _json_text(F.col("f")["negative"]),
-            _json_string(F.col("f")["release_date"]),
+            json_scalar_text(F.col("f")["price"]),
+            json_scalar_text(F.col("f")["positive"]),
+            json_scalar_text(F.col("f")["negative"]),
+            json_string(F.col("f")["release_date"]),
         ),
-        _json_string(F.col("f")["estimated_owners"]).alias("estimated_owners"),
+        json_string(F.col("f")["estimated_owners"]).alias("estimated_owners"),
     )
     return _keep_listed(flat).select(*FLAT_COLUMNS)

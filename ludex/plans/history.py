@@ -15,7 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ludex.functions import columns as C
 from ludex.functions import json_values as J
+from ludex.functions.lookups import REMOVED_MARKER
+from ludex.operators.sequence import with_previous
+from ludex.plans.flatten import json_scalar_text, json_string
 from ludex.functions.columns import dump_day
 from ludex.plans import ingest
 from ludex.sources.tables import (
@@ -36,32 +40,18 @@ def record_change_log(records: DataFrame) -> DataFrame:
     each body is digested once and the windows shuffle no bodies; the bodies
     of the emitted versions are fetched by one join at the end. Copies of one
     position (a file landed twice) are identical, so they sit next to each
-    other in their group, compare equal and emit nothing extra.
+    other, compare equal and emit nothing extra.
     """
     countable = ingest.countable_records(records)
     index = countable.select(
         "app_key", "dump_file", "file_pos", F.sha2(J.canonical_json("body"), 256).alias("digest")
     )
-    in_file = Window.partitionBy("app_key", "dump_file").orderBy("file_pos")
-    within = (
-        index.withColumn("prev_digest", F.lag("digest").over(in_file))
-        .withColumn("first_in_file", F.row_number().over(in_file) == 1)
-        .withColumn("last_in_file", F.lead("file_pos").over(in_file).isNull())
+    versions = with_previous(index, "app_key", "dump_file", "file_pos", "digest")
+    change = F.when(~F.col("has_prev"), F.lit("insert")).when(
+        F.col("digest") != F.col("prev_value"), F.lit("update")
     )
-    files = within.filter("last_in_file").select("app_key", "dump_file", F.col("digest").alias("last_digest"))
-    by_key = Window.partitionBy("app_key").orderBy("dump_file")
-    boundaries = files.select(
-        "app_key", "dump_file", F.lag("last_digest").over(by_key).alias("prev_file_digest")
-    )
-    change = (
-        F.when(~F.col("first_in_file"), F.when(F.col("digest") != F.col("prev_digest"), F.lit("update")))
-        .when(F.col("prev_file_digest").isNull(), F.lit("insert"))
-        .when(F.col("prev_file_digest") != F.col("digest"), F.lit("update"))
-    )
-    emitted = (
-        within.join(boundaries, ["app_key", "dump_file"])
-        .select("app_key", "dump_file", "file_pos", change.alias("change"))
-        .filter(F.col("change").isNotNull())
+    emitted = versions.select("app_key", "dump_file", "file_pos", change.alias("change")).filter(
+        F.col("change").isNotNull()
     )
     keys = ["app_key", "dump_file", "file_pos"]
     return (
@@ -72,6 +62,58 @@ def record_change_log(records: DataFrame) -> DataFrame:
     )
 
 
+def _typed_versions(records: DataFrame) -> DataFrame:
+    """Countable versions with the fields the history reports compare:
+    price (flatten's typing) and name (JSON string), plus the dump day."""
+    fields = J.resolved_fields("body")
+    return ingest.countable_records(records).select(
+        "app_key",
+        "dump_file",
+        "file_pos",
+        dump_day("dump_file").alias("dump_day"),
+        C.decimal_text_to_float(json_scalar_text(fields["price"])).alias("price"),
+        json_string(fields["name"]).alias("name"),
+    )
+
+
+def price_change_history(records: DataFrame) -> DataFrame:
+    """Versions whose price differs from the key's previous version, both
+    known: app_key, dump_file, file_pos, dump_day, old_price, new_price,
+    change (new minus old, as double)."""
+    versions = with_previous(_typed_versions(records), "app_key", "dump_file", "file_pos", "price")
+    return (
+        versions.filter(
+            F.col("has_prev") & F.col("price").isNotNull() & F.col("prev_value").isNotNull()
+            & (F.col("price") != F.col("prev_value"))
+        )
+        .dropDuplicates(["app_key", "dump_file", "file_pos"])
+        .select(
+            "app_key",
+            "dump_file",
+            "file_pos",
+            "dump_day",
+            F.col("prev_value").alias("old_price"),
+            F.col("price").alias("new_price"),
+            (F.col("price").cast("double") - F.col("prev_value").cast("double")).alias("change"),
+        )
+    )
+
+
+def delisting_log(records: DataFrame) -> DataFrame:
+    """Versions in which a key's name gains the delisted marker (any letter
+    case) while the previous version's name lacked it: app_key, dump_file,
+    file_pos, dump_day, name."""
+    marked = _typed_versions(records).withColumn(
+        "delisted", F.coalesce(F.lower("name").contains(REMOVED_MARKER.lower()), F.lit(False))
+    )
+    versions = with_previous(marked, "app_key", "dump_file", "file_pos", "delisted")
+    return (
+        versions.filter(F.col("delisted") & F.col("has_prev") & ~F.col("prev_value"))
+        .dropDuplicates(["app_key", "dump_file", "file_pos"])
+        .select("app_key", "dump_file", "file_pos", "dump_day", "name")
+    )
+
+
 def latest_dump_day(records: DataFrame):
     """Scalar column: the latest dump day present."""
     return records.agg(F.max(dump_day("dump_file"))).scalar()

@@ -110,3 +110,34 @@ def test_document_field_profile(spark):
     assert got[("tags", "object")] == 1
     assert got[("screenshots", "array")] == 1
     assert got[("price", "number")] >= 1 and got[("price", "string")] == 1
+
+
+def test_price_change_history(spark):
+    got = [(r.app_key, r.dump_file, r.file_pos, round(r.old_price, 2), round(r.new_price, 2), round(r.change, 2))
+           for r in history.price_change_history(R.records_df(spark)).collect()]
+    # 9.99 as a number, then "4.99" as text: a change; the reordered copy on
+    # the third day keeps the price, so it is not one.
+    assert got == [("100", R.F2, 0, 9.99, 4.99, -5.0)]
+
+
+def test_delisting_log(spark):
+    rows = [
+        (R.F1, 0, R._t(1), "1", R.game("Kept")),
+        (R.F1, 1, R._t(1), "2", R.game("Gone (Removed from steam store)")),
+        (R.F2, 0, R._t(2), "1", R.game("Kept (REMOVED FROM STEAM STORE)")),
+        (R.F2, 1, R._t(2), "2", R.game("Gone (removed from steam store)")),
+        (R.F3, 0, R._t(3), "1", R.game("Kept (Removed from steam store)")),
+    ]
+    got = [(r.app_key, r.dump_file, str(r.dump_day)) for r in history.delisting_log(R.records_df(spark, rows)).collect()]
+    assert got == [("1", R.F2, "2026-01-02")]
+
+
+def test_previous_value_across_files(spark):
+    from ludex.operators.sequence import with_previous
+
+    rows = [("k", "f1", 0, 1), ("k", "f1", 1, 2), ("k", "f2", 0, 3), ("k", "f3", 5, 4), ("j", "f2", 0, 9)]
+    df = spark.createDataFrame(rows, "key string, file string, pos long, v int")
+    got = sorted((r.key, r.file, r.pos, r.prev_value, r.has_prev) for r in
+                 with_previous(df, "key", "file", "pos", "v").collect())
+    assert got == [("j", "f2", 0, None, False), ("k", "f1", 0, None, False), ("k", "f1", 1, 1, True),
+                   ("k", "f2", 0, 2, True), ("k", "f3", 5, 3, True)]
