@@ -96,3 +96,20 @@ def test_scan_pushes_filters_and_prunes_columns(spark, sf001):
     for f in ["Not(EqualTo(estimated_owners,0 - 0))", "GreaterThan(price,0.0)", "LessThanOrEqual(price,60.0)"]:
         assert f in pushed
     assert "genres" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, sf001):
+    from ludex.plans import market, staging, star
+    from ludex.sources.tables import read_table
+
+    flat = read_table(spark, sf001, "game_flat")
+    results = []
+    for parts in (1, 13):
+        stg = staging.stage_games(flat.repartition(parts))
+        fact = sorted(tuple(r) for r in star.fact_game_stats(stg).collect())
+        genres = sorted(tuple(r) for r in star.dim_genre(stg).collect())
+        trend = sorted(tuple(r) for r in market.genre_trend(stg).collect())
+        results.append((fact, genres, trend))
+    assert results[0] == results[1]
+    fact_ids = [r[0] for r in results[0][0]]
+    assert sorted(fact_ids) == list(range(1, len(fact_ids) + 1))
