@@ -195,11 +195,10 @@ def merge_new_dumps(
         usable = ingest.without_files(records, broken)
         start_layer(spark, usable.filter(F.col("landed_at") < cutoff), root, buckets)
         merge_new_records(spark, usable.filter(F.col("landed_at") >= cutoff), root, buckets)
-        materialize(
-            spark,
-            broken.select(F.lit("broken_file").alias("reason"), "dump_file"),
-            table_path(root, "merge_broken_files"),
-        )
+        rejects = broken.select(
+            F.lit("broken_file").alias("reason"), "dump_file", F.lit(None).cast("string").alias("app_key")
+        ).unionByName(merge_rejects(spark, root))
+        materialize(spark, rejects, table_path(root, "merge_rejects"))
     finally:
         remove_own_scratch(spark, scratch)
     return raw_layer(spark, root)
