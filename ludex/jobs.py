@@ -391,3 +391,15 @@ def delisting_log(spark: SparkSession, data_dir: str) -> DataFrame:
     from ludex.plans import history
 
     return history.delisting_log(_records(spark, data_dir))
+
+
+def tag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import catalogue
+
+    return catalogue.tag_trend(_docs(spark, data_dir))
+
+
+def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import catalogue
+
+    return catalogue.category_mix(_docs(spark, data_dir))

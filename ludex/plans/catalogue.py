@@ -80,3 +80,40 @@ def platform_support(docs: DataFrame) -> DataFrame:
 
 def _supporting(system: str):
     return F.count_if(F.coalesce(F.col(f"platforms.{system}"), F.lit(False))).cast("long")
+
+
+def tag_trend(docs: DataFrame) -> DataFrame:
+    """Per user tag and release year: distinct staged games carrying the tag
+    and their summed votes (a tag listed twice on a game counts its votes
+    twice, as the document lists them)."""
+    tags = (
+        listed_documents(docs, "tags")
+        .filter(F.col("release_year").isNotNull())
+        .select("game_id", "release_year", F.explode("tags").alias("t"))
+        .select("game_id", "release_year", F.col("t.tag").alias("tag"), F.col("t.votes").alias("votes"))
+        .filter(F.col("tag").isNotNull() & (F.col("tag") != ""))
+    )
+    return tags.groupBy("tag", "release_year").agg(
+        F.count_distinct("game_id").cast("long").alias("game_count"),
+        F.sum("votes").cast("long").alias("total_votes"),
+    )
+
+
+def category_mix(docs: DataFrame) -> DataFrame:
+    """Per release year and store category: distinct staged games in the
+    category, all staged games of the year, and the category's share of them
+    in percent."""
+    games = listed_documents(docs, "categories").filter(F.col("release_year").isNotNull())
+    per_year = games.groupBy("release_year").agg(F.count_distinct("game_id").cast("long").alias("year_games"))
+    per_category = (
+        games.select("game_id", "release_year", F.explode(F.array_distinct(C.usable_labels("categories"))).alias("category"))
+        .groupBy("release_year", "category")
+        .agg(F.count_distinct("game_id").cast("long").alias("game_count"))
+    )
+    return per_category.join(per_year, "release_year").select(
+        "release_year",
+        "category",
+        "game_count",
+        "year_games",
+        (F.col("game_count").cast("double") * 100 / F.col("year_games").cast("double")).alias("share_pct"),
+    )

@@ -301,7 +301,7 @@ FROM staged
 
 _LISTED_DOCS = r"""
 WITH typed AS (
-    SELECT _id AS game_id, name, estimated_owners, developers, tags, platforms,
+    SELECT _id AS game_id, name, estimated_owners, developers, tags, platforms, categories,
            CASE WHEN regexp_full_match(positive, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
                 THEN TRY_CAST(trunc(CAST(trim(positive) AS DECIMAL(38, 18))) AS INTEGER) END AS positive,
            CASE WHEN regexp_full_match(negative, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
@@ -351,3 +351,26 @@ SELECT release_year, CAST(count(*) AS BIGINT) AS game_count,
        CAST(count(*) FILTER (WHERE platforms.linux) AS BIGINT) AS linux_games
 FROM listed WHERE release_year IS NOT NULL GROUP BY release_year
 """
+
+TAG_TREND_SQL = _LISTED_DOCS + """
+SELECT t.tag.tag AS tag, release_year, CAST(count(DISTINCT game_id) AS BIGINT) AS game_count,
+       CAST(sum(t.tag.votes) AS BIGINT) AS total_votes
+FROM listed l, unnest(l.tags) AS t(tag)
+WHERE release_year IS NOT NULL AND t.tag.tag IS NOT NULL AND t.tag.tag <> ''
+GROUP BY t.tag.tag, release_year
+"""
+
+CATEGORY_MIX_SQL = _LISTED_DOCS + """
+, years AS (
+    SELECT release_year, CAST(count(DISTINCT game_id) AS BIGINT) AS year_games
+    FROM listed WHERE release_year IS NOT NULL GROUP BY release_year
+),
+cats AS (
+    SELECT release_year, c.category, CAST(count(DISTINCT game_id) AS BIGINT) AS game_count
+    FROM listed l, unnest(l.categories) AS c(category)
+    WHERE release_year IS NOT NULL AND c.category IS NOT NULL AND c.category <> ''
+    GROUP BY release_year, c.category
+)
+SELECT c.release_year, c.category, c.game_count, y.year_games, c.game_count * 100.0 / y.year_games AS share_pct
+FROM cats c JOIN years y USING (release_year)
+"""

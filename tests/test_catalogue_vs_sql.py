@@ -15,6 +15,8 @@ CASES = {
     "developer_catalogue": S.DEVELOPER_CATALOGUE_SQL,
     "tag_popularity": S.TAG_POPULARITY_SQL,
     "platform_support": S.PLATFORM_SUPPORT_SQL,
+    "tag_trend": S.TAG_TREND_SQL,
+    "category_mix": S.CATEGORY_MIX_SQL,
 }
 
 
