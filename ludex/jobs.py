@@ -403,3 +403,15 @@ def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     from ludex.plans import catalogue
 
     return catalogue.category_mix(_docs(spark, data_dir))
+
+
+def publisher_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import catalogue
+
+    return catalogue.publisher_catalogue(_docs(spark, data_dir))
+
+
+def genre_tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ludex.plans import catalogue
+
+    return catalogue.genre_tag_affinity(_docs(spark, data_dir))

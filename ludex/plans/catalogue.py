@@ -34,18 +34,20 @@ def listed_documents(docs: DataFrame, *extra: str) -> DataFrame:
     return kept.withColumn("release_year", C.release_year("release_date"))
 
 
-def developer_catalogue(docs: DataFrame) -> DataFrame:
-    """Per developer (exact text, blank and NULL names skipped): distinct
-    games, mean positive share of its reviewed games in percent (1 digit),
-    summed owner midpoints, first and last release year."""
-    games = listed_documents(docs, "developers").select(
+def credit_catalogue(docs: DataFrame, field: str, name: str) -> DataFrame:
+    """Per credited studio in the list ``field`` (exact text; blank and NULL
+    names skipped; a name listed twice on a game counts once): distinct games,
+    mean positive share of its reviewed games in percent (1 digit), summed
+    owner midpoints, first and last release year. The result's first column
+    is called ``name``."""
+    games = listed_documents(docs, field).select(
         "game_id",
         "release_year",
         C.positive_share("positive", "negative").alias("share"),
         C.owners_midpoint("estimated_owners").alias("midpoint"),
-        F.explode(F.array_distinct(C.usable_labels("developers"))).alias("developer"),
+        F.explode(F.array_distinct(C.usable_labels(field))).alias(name),
     )
-    return games.groupBy("developer").agg(
+    return games.groupBy(name).agg(
         F.count_distinct("game_id").cast("long").alias("game_count"),
         C.round_half_away(F.avg("share") * 100, 1).alias("positive_rate_pct"),
         F.sum("midpoint").cast("long").alias("total_owners"),
@@ -54,6 +56,63 @@ def developer_catalogue(docs: DataFrame) -> DataFrame:
     )
 
 
+def developer_catalogue(docs: DataFrame) -> DataFrame:
+    return credit_catalogue(docs, "developers", "developer")
+
+
+def publisher_catalogue(docs: DataFrame) -> DataFrame:
+    return credit_catalogue(docs, "publishers", "publisher")
+
+
+def genre_tag_affinity(docs: DataFrame, min_games: int = 5) -> DataFrame:
+    """How strongly each user tag goes with each genre.
+
+    For staged games: games(genre, tag) carrying both, games(genre),
+    games(tag) and all games; ``lift`` = (games(genre, tag) / games(genre)) /
+    (games(tag) / all games), above 1 when the tag is more common in the
+    genre than overall. Pairs come from each game's own genre and tag lists
+    (a row-local product), never from joining games of a genre with each
+    other. Pairs with fewer than ``min_games`` games are left out.
+    """
+    games = listed_documents(docs, "genres", "tags").select(
+        "game_id",
+        F.array_distinct(C.usable_labels("genres")).alias("genre_list"),
+        F.array_distinct(F.filter(F.transform("tags", lambda t: t["tag"]), lambda t: t.isNotNull() & (t != ""))).alias(
+            "tag_list"
+        ),
+    )
+    all_games = games.agg(F.count_distinct("game_id")).scalar()
+    per_genre = (
+        games.select("game_id", F.explode("genre_list").alias("genre_name"))
+        .groupBy("genre_name").agg(F.count_distinct("game_id").alias("genre_games"))
+    )
+    per_tag = (
+        games.select("game_id", F.explode("tag_list").alias("tag"))
+        .groupBy("tag").agg(F.count_distinct("game_id").alias("tag_games"))
+    )
+    pairs = (
+        games.select("game_id", F.explode("genre_list").alias("genre_name"), "tag_list")
+        .select("game_id", "genre_name", F.explode("tag_list").alias("tag"))
+        .groupBy("genre_name", "tag")
+        .agg(F.count_distinct("game_id").alias("pair_games"))
+        .filter(F.col("pair_games") >= min_games)
+    )
+    return (
+        pairs.join(per_genre, "genre_name")
+        .join(per_tag, "tag")
+        .select(
+            "genre_name",
+            "tag",
+            F.col("pair_games").cast("long").alias("game_count"),
+            F.col("genre_games").cast("long"),
+            F.col("tag_games").cast("long"),
+            (
+                (F.col("pair_games") / F.col("genre_games")) / (F.col("tag_games") / all_games)
+            ).alias("lift"),
+        )
+    )
+
+
 def tag_popularity(docs: DataFrame) -> DataFrame:
     """Per user tag (exact text): distinct games carrying it, summed votes
     and mean votes per game."""

@@ -301,7 +301,7 @@ FROM staged
 
 _LISTED_DOCS = r"""
 WITH typed AS (
-    SELECT _id AS game_id, name, estimated_owners, developers, tags, platforms, categories,
+    SELECT _id AS game_id, name, estimated_owners, genres, developers, publishers, tags, platforms, categories,
            CASE WHEN regexp_full_match(positive, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
                 THEN TRY_CAST(trunc(CAST(trim(positive) AS DECIMAL(38, 18))) AS INTEGER) END AS positive,
            CASE WHEN regexp_full_match(negative, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
@@ -374,3 +374,29 @@ cats AS (
 SELECT c.release_year, c.category, c.game_count, y.year_games, c.game_count * 100.0 / y.year_games AS share_pct
 FROM cats c JOIN years y USING (release_year)
 """
+
+PUBLISHER_CATALOGUE_SQL = _LISTED_DOCS + """
+SELECT publisher, CAST(count(*) AS BIGINT) AS game_count, round(avg(share) * 100, 1) AS positive_rate_pct,
+       CAST(sum(midpoint) AS BIGINT) AS total_owners,
+       min(release_year) AS first_release_year, max(release_year) AS last_release_year
+FROM (SELECT DISTINCT l.game_id, p.publisher, l.share, l.midpoint, l.release_year
+      FROM listed l, unnest(l.publishers) AS p(publisher)
+      WHERE p.publisher IS NOT NULL AND p.publisher <> '')
+GROUP BY publisher
+"""
+
+GENRE_TAG_AFFINITY_SQL = _LISTED_DOCS + """
+, g AS (SELECT DISTINCT game_id, x.genre_name FROM listed l, unnest(l.genres) AS x(genre_name)
+        WHERE x.genre_name IS NOT NULL AND x.genre_name <> ''),
+t AS (SELECT DISTINCT game_id, y.tag.tag AS tag FROM listed l, unnest(l.tags) AS y(tag)
+      WHERE y.tag.tag IS NOT NULL AND y.tag.tag <> ''),
+pairs AS (SELECT g.genre_name, t.tag, count(*) AS pair_games FROM g JOIN t USING (game_id) GROUP BY 1, 2),
+pg AS (SELECT genre_name, count(*) AS genre_games FROM g GROUP BY 1),
+pt AS (SELECT tag, count(*) AS tag_games FROM t GROUP BY 1),
+n AS (SELECT count(DISTINCT game_id) AS all_games FROM listed)
+SELECT p.genre_name, p.tag, CAST(p.pair_games AS BIGINT) AS game_count, CAST(pg.genre_games AS BIGINT) AS genre_games,
+       CAST(pt.tag_games AS BIGINT) AS tag_games,
+       (p.pair_games / pg.genre_games) / (pt.tag_games / n.all_games) AS lift
+FROM pairs p JOIN pg USING (genre_name) JOIN pt USING (tag), n
+WHERE p.pair_games >= 5
+"""

@@ -17,6 +17,8 @@ CASES = {
     "platform_support": S.PLATFORM_SUPPORT_SQL,
     "tag_trend": S.TAG_TREND_SQL,
     "category_mix": S.CATEGORY_MIX_SQL,
+    "publisher_catalogue": S.PUBLISHER_CATALOGUE_SQL,
+    "genre_tag_affinity": S.GENRE_TAG_AFFINITY_SQL,
 }
 
 
