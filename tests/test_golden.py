@@ -124,3 +124,15 @@ def test_build_warehouse_rerun_is_stable(spark, built):
     assert first == again
     assert dict((t, f) for t, _, f in first) == {"stg_game": 4, "dim_game": 2, "dim_genre": 0, "dim_owners_tier": 0,
                                                  "bridge_game_genre": 0, "fact_game_stats": 0}
+
+
+def test_empty_catalogue(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    stg = staging.stage_games(flatten.flatten_games(docs))
+    assert [tuple(r) for r in market.catalog_kpis(stg).collect()] == [(0, 0, None, None)]
+    for report in (market.genre_trend, market.price_points, market.price_bands, market.genre_demand,
+                   market.genre_cooccurrence, market.genre_growth_rates, market.genre_trend_slope):
+        assert report(stg).count() == 0
+    assert market.top_genre_demand(market.genre_demand(stg), None).count() == 0
+    assert star.fact_game_stats(stg).count() == 0
+    assert [r.game_count for r in market.tier_distribution(stg).collect()] == [0] * 6
