@@ -483,3 +483,10 @@ def genre_tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     from ludex.plans import catalogue
 
     return catalogue.genre_tag_affinity(_docs(spark, data_dir))
+
+
+def studio_release_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in days between each developer's consecutive release dates."""
+    from ludex.plans import catalogue
+
+    return catalogue.studio_release_cadence(_docs(spark, data_dir))

@@ -9,7 +9,7 @@ map side, so a prolific developer or a common tag does not gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions import columns as C
@@ -64,6 +64,43 @@ def publisher_catalogue(docs: DataFrame) -> DataFrame:
     return credit_catalogue(docs, "publishers", "publisher")
 
 
+def studio_release_cadence(docs: DataFrame) -> DataFrame:
+    """How often each developer ships, from the dates of its staged games.
+
+    Per developer with at least two distinct release dates: release_days
+    (distinct dates), first and last date, and the gaps in days between
+    consecutive dates: mean (1 digit), median, shortest and longest. Games
+    without a parsed release date are left out; a name listed twice on a game
+    counts once.
+
+    Games are first reduced to distinct (developer, date) pairs, partially on
+    the map side. A developer then brings at most one row per calendar day to
+    its ordering window, so even a developer credited on a third of all games
+    holds no more rows there than its span has days.
+    """
+    days = (
+        listed_documents(docs, "developers")
+        .filter(F.col("release_date").isNotNull())
+        .select("release_date", F.explode(F.array_distinct(C.usable_labels("developers"))).alias("developer"))
+        .distinct()
+    )
+    ordered = Window.partitionBy("developer").orderBy("release_date")
+    gaps = days.withColumn("gap", F.datediff("release_date", F.lag("release_date").over(ordered)).cast("long"))
+    return (
+        gaps.groupBy("developer")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("release_days"),
+            F.min("release_date").alias("first_release_date"),
+            F.max("release_date").alias("last_release_date"),
+            C.round_half_away(F.avg("gap"), 1).alias("mean_gap_days"),
+            F.median("gap").alias("median_gap_days"),
+            F.min("gap").alias("shortest_gap_days"),
+            F.max("gap").alias("longest_gap_days"),
+        )
+        .filter(F.col("release_days") >= 2)
+    )
+
+
 def genre_tag_affinity(docs: DataFrame, min_games: int = 5) -> DataFrame:
     """How strongly each user tag goes with each genre.
 

@@ -307,7 +307,9 @@ WITH typed AS (
            CASE WHEN regexp_full_match(negative, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
                 THEN TRY_CAST(trunc(CAST(trim(negative) AS DECIMAL(38, 18))) AS INTEGER) END AS negative,
            CASE WHEN regexp_full_match(release_date, '[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}')
-                THEN CAST(year(try_strptime(release_date, '%b %d, %Y')) AS BIGINT) END AS release_year
+                THEN CAST(year(try_strptime(release_date, '%b %d, %Y')) AS BIGINT) END AS release_year,
+           CASE WHEN regexp_full_match(release_date, '[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}')
+                THEN CAST(try_strptime(release_date, '%b %d, %Y') AS DATE) END AS release_date
     FROM game_docs
 ),
 listed AS (
@@ -400,3 +402,21 @@ SELECT p.genre_name, p.tag, CAST(p.pair_games AS BIGINT) AS game_count, CAST(pg.
 FROM pairs p JOIN pg USING (genre_name) JOIN pt USING (tag), n
 WHERE p.pair_games >= 5
 """
+
+STUDIO_RELEASE_CADENCE_SQL = _LISTED_DOCS + """
+, days AS (
+    SELECT DISTINCT d.developer, l.release_date
+    FROM listed l, unnest(l.developers) AS d(developer)
+    WHERE d.developer IS NOT NULL AND d.developer <> '' AND l.release_date IS NOT NULL
+),
+gaps AS (
+    SELECT developer, release_date,
+           CAST(release_date - lag(release_date) OVER (PARTITION BY developer ORDER BY release_date) AS BIGINT) AS gap
+    FROM days
+)
+SELECT developer, CAST(count(*) AS BIGINT) AS release_days,
+       min(release_date) AS first_release_date, max(release_date) AS last_release_date,
+       round(avg(gap), 1) AS mean_gap_days, CAST(median(gap) AS DOUBLE) AS median_gap_days,
+       min(gap) AS shortest_gap_days, max(gap) AS longest_gap_days
+FROM gaps GROUP BY developer HAVING count(*) >= 2
+"""

@@ -19,6 +19,7 @@ CASES = {
     "category_mix": S.CATEGORY_MIX_SQL,
     "publisher_catalogue": S.PUBLISHER_CATALOGUE_SQL,
     "genre_tag_affinity": S.GENRE_TAG_AFFINITY_SQL,
+    "studio_release_cadence": S.STUDIO_RELEASE_CADENCE_SQL,
 }
 
 

@@ -136,3 +136,32 @@ def test_empty_catalogue(spark):
     assert market.top_genre_demand(market.genre_demand(stg), None).count() == 0
     assert star.fact_game_stats(stg).count() == 0
     assert [r.game_count for r in market.tier_distribution(stg).collect()] == [0] * 6
+
+
+def test_studio_release_cadence_by_hand(spark):
+    import datetime as dt
+
+    from ludex.plans import catalogue
+
+    # Studio and game names are made up for the test.
+    rows_in = [
+        ("1", "A", ["North", "North", ""], "0 - 20000", "Jan 1, 2020"),
+        ("2", "B", ["North", None], "0 - 20000", "Jan 1, 2020"),
+        ("3", "C", ["North", "South"], "0 - 20000", "Jan 11, 2020"),
+        ("4", "D", ["North"], "0 - 20000", "Feb 10, 2020"),
+        ("5", "E", ["North"], "0 - 20000", "sometime"),
+        ("6", "F (Removed from Steam store)", ["North"], "0 - 20000", "Dec 1, 2019"),
+        ("7", "G", ["South"], "0 - 0", "Jan 1, 2021"),
+        ("8", "H", ["South"], "0 - 20000", "Jan 11, 2020"),
+        ("9", "I", ["East"], "0 - 20000", "Jan 1, 2020"),
+        ("10", "J", ["East"], "0 - 20000", "Jan 3, 2020"),
+    ]
+    docs = spark.createDataFrame(
+        rows_in, "_id string, name string, developers array<string>, estimated_owners string, release_date string"
+    ).withColumn("positive", F.lit("1")).withColumn("negative", F.lit("1"))
+    got = {r.developer: tuple(r)[1:] for r in catalogue.studio_release_cadence(docs).collect()}
+    day = dt.date
+    assert got == {
+        "North": (3, day(2020, 1, 1), day(2020, 2, 10), 20.0, 20.0, 10, 30),
+        "East": (2, day(2020, 1, 1), day(2020, 1, 3), 2.0, 2.0, 2, 2),
+    }
