@@ -457,6 +457,13 @@ def delisting_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.delisting_log(_records(spark, data_dir))
 
 
+def owner_range_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed versions whose owner range moved, with old and new tier."""
+    from ludex.plans import history
+
+    return history.owner_range_changes(_records(spark, data_dir))
+
+
 def tag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games and votes per user tag and release year."""
     from ludex.plans import catalogue

@@ -64,7 +64,8 @@ def record_change_log(records: DataFrame) -> DataFrame:
 
 def _typed_versions(records: DataFrame) -> DataFrame:
     """Countable versions with the fields the history reports compare:
-    price (flatten's typing) and name (JSON string), plus the dump day."""
+    price (flatten's typing), name and owner range (JSON strings), plus the
+    dump day."""
     fields = J.resolved_fields("body")
     return ingest.countable_records(records).select(
         "app_key",
@@ -73,6 +74,7 @@ def _typed_versions(records: DataFrame) -> DataFrame:
         dump_day("dump_file").alias("dump_day"),
         C.decimal_text_to_float(json_scalar_text(fields["price"])).alias("price"),
         json_string(fields["name"]).alias("name"),
+        json_string(fields["estimated_owners"]).alias("estimated_owners"),
     )
 
 
@@ -114,6 +116,37 @@ def delisting_log(records: DataFrame) -> DataFrame:
     )
 
 
+def owner_range_changes(records: DataFrame) -> DataFrame:
+    """Versions whose owner-range text differs from the key's previous
+    version, both present: app_key, dump_file, file_pos, dump_day, old_owners,
+    new_owners, old_tier, new_tier and owners_change (new midpoint minus old,
+    NULL unless both texts are known ranges). Shows which games moved up or
+    down the audience scale between dumps."""
+    versions = with_previous(_typed_versions(records), "app_key", "dump_file", "file_pos", "estimated_owners")
+    known = C.owners_midpoint("estimated_owners") > 0
+    prev_known = C.owners_midpoint("prev_value") > 0
+    return (
+        versions.filter(
+            F.col("has_prev") & F.col("estimated_owners").isNotNull() & F.col("prev_value").isNotNull()
+            & (F.col("estimated_owners") != F.col("prev_value"))
+        )
+        .dropDuplicates(["app_key", "dump_file", "file_pos"])
+        .select(
+            "app_key",
+            "dump_file",
+            "file_pos",
+            "dump_day",
+            F.col("prev_value").alias("old_owners"),
+            F.col("estimated_owners").alias("new_owners"),
+            C.owners_tier("prev_value").alias("old_tier"),
+            C.owners_tier("estimated_owners").alias("new_tier"),
+            F.when(known & prev_known, C.owners_midpoint("estimated_owners") - C.owners_midpoint("prev_value")).alias(
+                "owners_change"
+            ),
+        )
+    )
+
+
 def latest_dump_day(records: DataFrame):
     """Scalar column: the latest dump day present."""
     return records.agg(F.max(dump_day("dump_file"))).scalar()

@@ -4,6 +4,7 @@ file validation, change history, point-in-time rebuild and merges."""
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -141,3 +142,55 @@ def test_previous_value_across_files(spark):
                  with_previous(df, "key", "file", "pos", "v").collect())
     assert got == [("j", "f2", 0, None, False), ("k", "f1", 0, None, False), ("k", "f1", 1, 1, True),
                    ("k", "f2", 0, 2, True), ("k", "f3", 5, 3, True)]
+
+
+def test_owner_range_changes(spark):
+    rows = [
+        (R.F1, 0, R._t(1), "1", R.game("A", estimated_owners="0 - 20000")),
+        (R.F1, 1, R._t(1), "2", R.game("B", estimated_owners="0 - 0")),
+        (R.F2, 0, R._t(2), "1", R.game("A", estimated_owners="50000 - 100000")),
+        (R.F2, 1, R._t(2), "2", R.game("B", estimated_owners="0 - 20000")),
+        (R.F2, 2, R._t(2), "3", R.game("C", estimated_owners=None)),
+        (R.F3, 0, R._t(3), "1", R.game("A", estimated_owners="20000 - 50000")),
+        (R.F3, 1, R._t(3), "2", R.game("B", estimated_owners="0 - 20000")),
+        (R.F3, 2, R._t(3), "3", R.game("C", estimated_owners="0 - 20000")),
+    ]
+    got = sorted(
+        (r.app_key, r.dump_file, r.old_owners, r.new_owners, r.old_tier, r.new_tier, r.owners_change)
+        for r in history.owner_range_changes(R.records_df(spark, rows)).collect()
+    )
+    # A key's first version and a move from a missing range are no changes;
+    # the no-data range has no midpoint, so its change is NULL.
+    assert got == [
+        ("1", R.F2, "0 - 20000", "50000 - 100000", 2, 4, 65000),
+        ("1", R.F3, "50000 - 100000", "20000 - 50000", 4, 3, -40000),
+        ("2", R.F2, "0 - 0", "0 - 20000", 1, 2, None),
+    ]
+
+
+def test_owner_range_changes_match_brute_force(spark):
+    from itertools import groupby
+
+    from tests.conftest import data_root
+
+    records = spark.read.parquet(os.path.join(data_root(), "sf0.01", "catalog_records.parquet"))
+    got = sorted(
+        (r.app_key, r.dump_file, r.file_pos, r.old_owners, r.new_owners)
+        for r in history.owner_range_changes(records).collect()
+    )
+    def owners_of(body):
+        value = json.loads(body)
+        owners = value.get("estimated_owners") if isinstance(value, dict) else None
+        return owners if isinstance(owners, str) else None
+
+    countable = {(r.app_key, r.dump_file, r.file_pos, owners_of(r.body)) for r in (
+        ingest.countable_records(records).select("app_key", "dump_file", "file_pos", "body").collect()
+    )}
+    expected = []
+    for key, versions in groupby(sorted(countable, key=lambda v: (v[0], v[1], v[2])), key=lambda v: v[0]):
+        prev = None
+        for i, (_, dump_file, pos, owners) in enumerate(versions):
+            if i and owners is not None and prev is not None and owners != prev:
+                expected.append((key, dump_file, pos, prev, owners))
+            prev = owners
+    assert json.dumps(got) == json.dumps(sorted(expected))
