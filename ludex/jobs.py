@@ -492,6 +492,14 @@ def genre_tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.genre_tag_affinity(_docs(spark, data_dir))
 
 
+def self_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release year, how many credited games are self-published and how
+    their reception compares with the other games."""
+    from ludex.plans import catalogue
+
+    return catalogue.self_publishing(_docs(spark, data_dir))
+
+
 def studio_release_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps in days between each developer's consecutive release dates."""
     from ludex.plans import catalogue

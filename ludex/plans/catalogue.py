@@ -213,3 +213,30 @@ def category_mix(docs: DataFrame) -> DataFrame:
         "year_games",
         (F.col("game_count").cast("double") * 100 / F.col("year_games").cast("double")).alias("share_pct"),
     )
+
+
+def self_publishing(docs: DataFrame) -> DataFrame:
+    """Per release year: staged games that credit both a developer and a
+    publisher, how many of them are self-published (a developer name, exact
+    text, also appears among the publishers), that share in percent, and the
+    mean positive share in percent (1 digit) of self-published and of other
+    games. One aggregation over a handful of year keys, combined map-side."""
+    developers = C.usable_labels("developers")
+    publishers = C.usable_labels("publishers")
+    games = (
+        listed_documents(docs, "developers", "publishers")
+        .filter(F.col("release_year").isNotNull())
+        .filter((F.size(developers) > 0) & (F.size(publishers) > 0))
+        .select(
+            "release_year",
+            C.positive_share("positive", "negative").alias("share"),
+            F.arrays_overlap(developers, publishers).alias("own"),
+        )
+    )
+    return games.groupBy("release_year").agg(
+        F.count(F.lit(1)).cast("long").alias("game_count"),
+        F.count_if("own").cast("long").alias("self_published_games"),
+        C.round_half_away(F.count_if("own") * 100.0 / F.count(F.lit(1)), 1).alias("self_published_pct"),
+        C.round_half_away(F.avg(F.when(F.col("own"), F.col("share"))) * 100, 1).alias("self_published_positive_pct"),
+        C.round_half_away(F.avg(F.when(~F.col("own"), F.col("share"))) * 100, 1).alias("other_positive_pct"),
+    )

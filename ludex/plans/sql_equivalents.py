@@ -420,3 +420,21 @@ SELECT developer, CAST(count(*) AS BIGINT) AS release_days,
        min(gap) AS shortest_gap_days, max(gap) AS longest_gap_days
 FROM gaps GROUP BY developer HAVING count(*) >= 2
 """
+
+SELF_PUBLISHING_SQL = _LISTED_DOCS + """
+, credited AS (
+    SELECT release_year, share,
+           list_has_any(list_filter(developers, lambda x: x IS NOT NULL AND x <> ''),
+                        list_filter(publishers, lambda x: x IS NOT NULL AND x <> '')) AS own
+    FROM listed
+    WHERE release_year IS NOT NULL
+      AND len(list_filter(developers, lambda x: x IS NOT NULL AND x <> '')) > 0
+      AND len(list_filter(publishers, lambda x: x IS NOT NULL AND x <> '')) > 0
+)
+SELECT release_year, CAST(count(*) AS BIGINT) AS game_count,
+       CAST(count(*) FILTER (WHERE own) AS BIGINT) AS self_published_games,
+       round(count(*) FILTER (WHERE own) * 100.0 / count(*), 1) AS self_published_pct,
+       round(avg(share) FILTER (WHERE own) * 100, 1) AS self_published_positive_pct,
+       round(avg(share) FILTER (WHERE NOT own) * 100, 1) AS other_positive_pct
+FROM credited GROUP BY release_year
+"""

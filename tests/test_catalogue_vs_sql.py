@@ -20,6 +20,7 @@ CASES = {
     "publisher_catalogue": S.PUBLISHER_CATALOGUE_SQL,
     "genre_tag_affinity": S.GENRE_TAG_AFFINITY_SQL,
     "studio_release_cadence": S.STUDIO_RELEASE_CADENCE_SQL,
+    "self_publishing": S.SELF_PUBLISHING_SQL,
 }
 
 

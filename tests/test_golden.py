@@ -165,3 +165,27 @@ def test_studio_release_cadence_by_hand(spark):
         "North": (3, day(2020, 1, 1), day(2020, 2, 10), 20.0, 20.0, 10, 30),
         "East": (2, day(2020, 1, 1), day(2020, 1, 3), 2.0, 2.0, 2, 2),
     }
+
+
+def test_self_publishing_by_hand(spark):
+    from ludex.plans import catalogue
+
+    # Studio and game names are made up for the test.
+    rows_in = [
+        ("1", "A", ["Solo"], ["Solo"], "9", "1", "0 - 20000", "Jan 1, 2020"),
+        ("2", "B", ["North"], ["Big", ""], "1", "1", "0 - 20000", "Jan 2, 2020"),
+        ("3", "C", ["North", None], [None, "North"], "0", "0", "0 - 20000", "Mar 3, 2020"),
+        ("4", "D", [""], ["Big"], "1", "1", "0 - 20000", "Mar 3, 2020"),
+        ("5", "E", ["solo"], ["Solo"], "3", "1", "0 - 20000", "Jan 5, 2021"),
+        ("6", "F (Removed from Steam store)", ["Solo"], ["Solo"], "1", "1", "0 - 20000", "Jan 5, 2021"),
+        ("7", "G", ["Solo"], ["Solo"], "1", "1", "0 - 20000", "sometime"),
+        ("8", "H", ["Solo"], None, "1", "1", "0 - 20000", "Jan 5, 2021"),
+        ("9", "I", ["Solo"], ["Solo"], "1", "1", "0 - 0", "Jan 5, 2021"),
+    ]
+    docs = spark.createDataFrame(
+        rows_in,
+        "_id string, name string, developers array<string>, publishers array<string>, positive string, "
+        "negative string, estimated_owners string, release_date string",
+    )
+    got = {r.release_year: tuple(r)[1:] for r in catalogue.self_publishing(docs).collect()}
+    assert got == {2020: (3, 2, 66.7, 90.0, 50.0), 2021: (1, 0, 0.0, None, 75.0)}
