@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from ludex.llm.line_dedup import drop_common_lines
 from ludex.llm.mixing import mix_sources
+from ludex.llm.neighbours import nearest_neighbours
 from ludex.llm.packing import pack
 from ludex.llm.quality_rules import apply_rules
 from ludex.llm.simhash import near_duplicates
 from ludex.llm.token_counts import count_tokens
-from ludex.sources.tables import read_table
+from ludex.llm.token_files import read_token_files, write_token_files
+from ludex.sources.tables import new_scratch_dir, read_table
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -41,6 +43,19 @@ def packing(spark: SparkSession, tables: str) -> DataFrame:
     return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document's token ids lie in the corpus's token files, read back from them."""
+    path = new_scratch_dir(spark, "token-files")
+    write_token_files(read_table(spark, tables, "documents"), path, tokenizer_json("byte_bpe_50k.json"), end_id=0)
+    n_tokens = F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return read_token_files(spark, path).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all."""
+    return nearest_neighbours(read_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
 def simhash(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-duplicate component of each document."""
     return near_duplicates(read_table(spark, tables, "documents"), shingle_words=3, max_distance=2)
