@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.llm.line_dedup import drop_common_lines
@@ -15,6 +15,7 @@ from ludex.llm.quality_rules import apply_rules
 from ludex.llm.simhash import near_duplicates
 from ludex.llm.token_counts import count_tokens
 from ludex.llm.token_files import read_token_files, write_token_files
+from ludex.llm.toxicity import Toxicity, score_toxicity, train_toxicity
 from ludex.sources.tables import new_scratch_dir, read_table
 
 
@@ -43,6 +44,23 @@ def packing(spark: SparkSession, tables: str) -> DataFrame:
     return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def held_out(doc_id: Column) -> Column:
+    """Marks a fifth of the documents, by their id, whose labels are never learnt from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables: str) -> Toxicity:
+    """A scorer trained on the labels that are not held out."""
+    return train_toxicity(docs, read_table(spark, tables, "labels").where(~held_out(F.col("doc_id"))))
+
+
+def toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of each document, learnt from four fifths of the labels; ``held_out`` marks the last fifth."""
+    docs = read_table(spark, tables, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, docs, tables))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def token_files(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document's token ids lie in the corpus's token files, read back from them."""
     path = new_scratch_dir(spark, "token-files")
