@@ -1,53 +1,100 @@
-"""JSON handling on the JVM: value kinds, objects with repeated fields, and
-canonical text.
-
-Two built-in parsers cover every case without Python:
-
-* ``try_parse_json`` gives a VARIANT for any JSON value, but refuses objects
-  whose fields repeat;
-* ``from_json(..., 'map<string,variant>')`` keeps such objects, repeated
-  fields included, in document order.
-
-A body is valid JSON when either one accepts it. For a valid body the first
-non-blank character tells its kind, so kinds need no second parse.
+"""JSON texts as values: validity, kinds, objects with repeated fields, canonical text.
+
+Spark's parser gives a VARIANT for a text, but it ignores what follows the first
+value and refuses objects in which a field repeats, at any depth. Texts are
+therefore parsed inside an array that ends with a mark: the mark is only found
+where it belongs if the text is one whole value. What is refused goes through
+Python's parser in Arrow batches, which tells broken texts from repeated fields
+and writes the latter with their last values. Other texts never leave the JVM.
 """
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ludex.functions.columns import col_of
 
-# Strict JSON: no single quotes, no NaN/Infinity literals.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 FIELDS_TYPE = "map<string,variant>"
+END = "end of value 5f0c2e"
+"""Mark that follows a text when it is parsed."""
 
+UNEVEN_NUMBER = r"[0-9][eE][-+0-9]|\.[0-9]*0([^0-9]|$)|-0"
+"""Finds numbers that can be written in more than one way."""
 
-def parse_value(body: str | Column) -> Column:
-    """VARIANT of a JSON text, NULL when invalid or when an object field repeats."""
-    return F.try_parse_json(col_of(body))
 
+class Number(str):
+    """A number's plain decimal text."""
 
-def object_fields(body: str | Column) -> Column:
-    """Top-level fields of a JSON object as map<string,variant>, in document
-    order with repeats kept; NULL for invalid text and non-objects."""
-    return F.from_json(col_of(body), FIELDS_TYPE, STRICT_JSON)
 
+def plain_number(text: str) -> Number:
+    """The number without exponent and without zeros that do not count."""
+    value = Decimal(text)
+    if not value:
+        return Number("0")
+    return Number(format(value.normalize(), "f") if abs(value.adjusted()) < 400 else text)
+
+
+def no_constant(text: str) -> None:
+    raise ValueError(f"{text} is not JSON")
+
+
+def last_values(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
+    return dict(pairs)
 
-def _first_char(body: Column) -> Column:
-    return F.regexp_extract(body, r"^[ \t\n\r]*(.)", 1)
+
+def json_text(value: Any) -> str:
+    """A parsed value as JSON text."""
+    if isinstance(value, Number):
+        return value
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k)}:{json_text(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(json_text, value)) + "]"
+    return json.dumps(value)
+
+
+def parse(text: str, fields: Any = last_values) -> Any:
+    return json.loads(text, object_pairs_hook=fields, parse_int=plain_number, parse_float=plain_number, parse_constant=no_constant)
+
+
+def plain_text(text: str | None) -> str | None:
+    """The JSON value with repeated fields resolved to their last value and plain numbers; None if it is not valid."""
+    try:
+        return None if text is None else json_text(parse(text))
+    except (ValueError, RecursionError):
+        return None
+
+
+def _plain(body: Column) -> Column:
+    return F.arrow_udf(lambda texts: pa.array([plain_text(t) for t in texts.to_pylist()], "string"), "string")(body)
+
+
+def parse_value(body: str | Column, even_numbers: bool = False) -> Column:
+    """VARIANT of a JSON text, a repeated field keeping its last value; NULL when
+    the text is not one valid value. With ``even_numbers`` equal numbers come
+    out alike (10 and 1e1)."""
+    body = col_of(body)
+    marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]')))
+    whole = lambda v: (F.try_variant_get(v, "$[1]", "string") == END) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    value = F.get(F.transform(F.array(marked), lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant"))), F.lit(0))
+    if even_numbers:
+        value = F.when(~body.rlike(UNEVEN_NUMBER), value)
+    return F.coalesce(value, F.try_parse_json(_plain(F.when(value.isNull(), body))))
 
 
 def is_valid_json(body: str | Column) -> Column:
     """True when the text is one valid JSON value (repeated fields allowed)."""
-    body = col_of(body)
-    return F.coalesce(
-        parse_value(body).isNotNull()
-        | ((_first_char(body) == "{") & object_fields(body).isNotNull()),
-        F.lit(False),
-    )
+    return parse_value(body).isNotNull()
+
+
+def _first_char(body: Column) -> Column:
+    return F.regexp_extract(body, r"^[ \t\n\r]*(.)", 1)
 
 
 def kind_of_valid(body: str | Column) -> Column:
@@ -86,30 +133,10 @@ def variant_kind(value: str | Column) -> Column:
     )
 
 
-def last_wins(fields: str | Column) -> Column:
-    """Entries of a field map with repeated keys resolved to their last value.
-
-    A fold over the entries: each entry replaces an earlier one with the same
-    key. The lambdas only touch the accumulator and the current entry, so the
-    map is computed once per row.
-    """
-    empty = F.array().cast("array<struct<key:string,value:variant>>")
-    return F.aggregate(
-        F.map_entries(col_of(fields)),
-        empty,
-        lambda acc, e: F.concat(F.filter(acc, lambda a: a["key"] != e["key"]), F.array(e)),
-    )
-
-
 def resolved_fields(body: str | Column) -> Column:
     """Top-level fields of a JSON object as map<string,variant>, repeated
-    fields resolved to their last value; NULL for non-objects. Objects
-    without repeated fields take the VARIANT parser's fast path."""
-    body = col_of(body)
-    return F.coalesce(
-        F.try_variant_get(parse_value(body), "$", FIELDS_TYPE),
-        F.map_from_entries(last_wins(object_fields(body))),
-    )
+    fields resolved to their last value; NULL for non-objects."""
+    return F.try_variant_get(parse_value(body), "$", FIELDS_TYPE)
 
 
 def document_json(body: str | Column, key: str | Column) -> Column:
@@ -118,23 +145,44 @@ def document_json(body: str | Column, key: str | Column) -> Column:
     ``_id`` replaces any value the record carries; a repeated field keeps its
     last value. NULL unless the body is a JSON object.
     """
-    entries = F.filter(last_wins(object_fields(body)), lambda e: e["key"] != "_id")
-    id_entry = F.array(F.struct(F.lit("_id").alias("key"), col_of(key).cast("variant").alias("value")))
-    return F.to_json(F.map_from_entries(F.concat(id_entry, entries)))
+    others = F.map_filter(resolved_fields(body), lambda name, _: name != "_id")
+    return F.to_json(F.map_concat(F.create_map(F.lit("_id"), col_of(key).cast("variant")), others))
 
 
 def canonical_json(body: str | Column) -> Column:
     """Text that is equal for equal JSON values: fields in key order, no
-    spacing, one escaping, repeated fields resolved to their last value.
-    Numbers keep their kind, so 9.99 and "9.99" differ.
-
-    VARIANT values keep object fields sorted by key, so printing the parsed
-    value is canonical. Only objects with repeated fields, which the VARIANT
-    parser refuses, take the slower route through the field map.
+    spacing, one escaping, equal numbers alike, repeated fields resolved to
+    their last value. 9.99 and "9.99" differ. VARIANT values keep object fields
+    sorted by key, so printing the parsed value is canonical.
     """
-    body = col_of(body)
-    by_key = F.array_sort(
-        last_wins(object_fields(body)),
-        lambda a, b: F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0),
-    )
-    return F.coalesce(F.to_json(parse_value(body)), F.to_json(F.map_from_entries(by_key)))
+    return F.to_json(parse_value(body, even_numbers=True))
+
+
+def file_entries(text: str | None) -> list[dict[str, str]] | None:
+    """Keys and JSON texts of a whole keyed-JSON file in order, repeated keys kept; None unless it is an object."""
+
+    class Pairs(list):
+        """An object's fields as they stand in the file."""
+
+    def settle(value: Any) -> Any:
+        if isinstance(value, Pairs):
+            return {k: settle(v) for k, v in value}
+        return [settle(v) for v in value] if isinstance(value, list) else value
+
+    try:
+        pairs = None if text is None else parse(text, Pairs)
+        return [{"key": k, "body": json_text(settle(v))} for k, v in pairs] if isinstance(pairs, Pairs) else None
+    except (ValueError, RecursionError):
+        return None
+
+
+def keyed_entries(text: str | Column) -> Column:
+    """Entries (key, body) of a text that is one JSON object, in order, repeated keys kept; NULL for any other text."""
+    text = col_of(text)
+    kind = "array<struct<key:string,body:string>>"
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":0}}]')), f"array<{FIELDS_TYPE}>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = lambda v: F.when((F.size(v) == 2) & F.map_contains_key(F.get(v, F.lit(1)), END), F.map_entries(F.get(v, F.lit(0))))
+    entries = F.get(F.transform(F.array(marked), whole), F.lit(0))
+    native = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), F.to_json(e["value"]).alias("body")))
+    slow = F.arrow_udf(lambda texts: pa.array([file_entries(t) for t in texts.to_pylist()], pa.list_(pa.struct([("key", "string"), ("body", "string")]))), kind)
+    return F.coalesce(native, slow(F.when(native.isNull(), text)))

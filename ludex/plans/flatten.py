@@ -14,6 +14,8 @@ the store writes it, are dropped; the case-insensitive test is staging's job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,10 +75,11 @@ def flatten_value_failures(docs: DataFrame) -> DataFrame:
     )
 
 
-def json_scalar_text(value: Column) -> Column:
-    """Text of a JSON string or number value; NULL for other kinds."""
-    kind = J.variant_kind(value)
-    return F.when(kind.isin("string", "number"), F.try_variant_get(value, "$", "string"))
+def json_number(value: Column, to: str, from_text: Callable[[Column], Column]) -> Column:
+    """A JSON number as ``to`` (a fraction is cut off for whole numbers), or a
+    string by the rule for text; NULL for other kinds and out of range."""
+    number = F.try_variant_get(value, "$", "double").try_cast(to)
+    return F.when(J.variant_kind(value) == "number", number).otherwise(from_text(json_string(value)))
 
 
 def json_string(value: Column) -> Column:
@@ -101,12 +104,10 @@ def flatten_documents(raw: DataFrame) -> DataFrame:
         F.col("_id").alias("game_id"),
         json_string(F.col("f")["name"]).alias("name"),
         genres.alias("genres"),
-        *_typed(
-            json_scalar_text(F.col("f")["price"]),
-            json_scalar_text(F.col("f")["positive"]),
-            json_scalar_text(F.col("f")["negative"]),
-            json_string(F.col("f")["release_date"]),
-        ),
+        json_number(F.col("f")["price"], "float", C.decimal_text_to_float).alias("price"),
+        json_number(F.col("f")["positive"], "int", C.decimal_text_to_int).alias("positive"),
+        json_number(F.col("f")["negative"], "int", C.decimal_text_to_int).alias("negative"),
+        C.parse_release_date(json_string(F.col("f")["release_date"])).alias("release_date"),
         json_string(F.col("f")["estimated_owners"]).alias("estimated_owners"),
     )
     return _keep_listed(flat).select(*FLAT_COLUMNS)

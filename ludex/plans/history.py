@@ -19,7 +19,7 @@ from ludex.functions import columns as C
 from ludex.functions import json_values as J
 from ludex.functions.lookups import REMOVED_MARKER
 from ludex.operators.sequence import with_previous
-from ludex.plans.flatten import json_scalar_text, json_string
+from ludex.plans.flatten import json_number, json_string
 from ludex.functions.columns import dump_day
 from ludex.plans import ingest
 from ludex.sources.tables import (
@@ -72,7 +72,7 @@ def _typed_versions(records: DataFrame) -> DataFrame:
         "dump_file",
         "file_pos",
         dump_day("dump_file").alias("dump_day"),
-        C.decimal_text_to_float(json_scalar_text(fields["price"])).alias("price"),
+        json_number(fields["price"], "float", C.decimal_text_to_float).alias("price"),
         json_string(fields["name"]).alias("name"),
         json_string(fields["estimated_owners"]).alias("estimated_owners"),
     )

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ludex.functions.json_values import keyed_entries
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("dump_file", T.StringType()),
@@ -47,10 +49,7 @@ def read_keyed_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.current_timestamp().alias("landed_at"),
         F.col("value"),
     )
-    fields = F.from_json("value", "map<string,variant>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    entries = files.select(
-        "dump_file", "landed_at", "value", F.map_entries(fields).alias("entries")
-    )
+    entries = files.withColumn("entries", keyed_entries("value"))
     good = entries.filter(F.col("entries").isNotNull()).select(
         "dump_file",
         "landed_at",
@@ -61,7 +60,7 @@ def read_keyed_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("file_pos").cast("long"),
         "landed_at",
         F.col("entry.key").alias("app_key"),
-        F.to_json(F.col("entry.value")).alias("body"),
+        F.col("entry.body").alias("body"),
     )
     bad = entries.filter(F.col("entries").isNull()).select(
         "dump_file",
