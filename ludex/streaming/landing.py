@@ -191,8 +191,9 @@ class LandingStream:
             incoming = self._newest_states(batch_rows)
             if has_state:
                 state = spark.read.parquet(state_path).filter(F.col("app_key").isNotNull())
+                # from the log, which a batch that is run again finds as the first attempt did
                 fallback_keys = materialize(
-                    spark, state.join(new_broken, "dump_file", "left_semi").select("app_key", "bucket"),
+                    spark, log.join(new_broken, "dump_file", "left_semi").select("app_key", "bucket").distinct(),
                     f"{scratch}/fallback_keys",
                 )
                 history = log.join(fallback_keys.select("app_key"), "app_key", "left_semi").join(

@@ -7,9 +7,12 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ludex.plans import flatten, ingest
+from ludex.sources.records import RECORD_SCHEMA
+from ludex.sources.tables import new_scratch_dir
 from ludex.streaming.landing import LandingStream
 from tests import records_fixture as R
 
@@ -52,3 +55,30 @@ def test_stream_matches_batch_and_survives_restart(spark, out_dir):
     rejects = {(r.reason, r.app_key) for r in job.raw_rejects().collect()}
     assert rejects == {("broken_file", None), ("not_object", "400"), ("not_object", "800"), ("not_object", "900")}
     assert job.batch_audit().agg(F.sum("rows")).first()[0] == len(R.RECORDS)
+
+
+@pytest.mark.parametrize("writes", [3, 5, 7])
+def test_a_stopped_batch_is_repaired_when_it_runs_again(spark, writes):
+    """The second batch shows the file of the first to be broken; it stops after some of its writes."""
+    file = "landing/catalog/2026-01-0{}/shard-001.json"
+    first = [(file.format(1), 0, None, "1", '{"name":"old"}'), (file.format(2), 0, None, "1", '{"name":"broken"}'), (file.format(2), 1, None, "2", '{"name":"broken"}')]
+    second = [(file.format(2), 2, None, "3", '{"name":'), (file.format(3), 0, None, "4", '{"name":"new"}')]
+    stream = LandingStream(spark, "unused", new_scratch_dir(spark, "stream"), "unused", buckets=2)
+    stream.process_batch(spark.createDataFrame(first, RECORD_SCHEMA), 0)
+    batch, write, done = spark.createDataFrame(second, RECORD_SCHEMA), stream._write, []
+
+    def stopping(*args):
+        if len(done) == writes:
+            raise OSError("stopped")
+        done.append(args)
+        write(*args)
+
+    stream._write = stopping
+    with pytest.raises(OSError, match="stopped"):
+        stream.process_batch(batch, 1)
+    stream._write = write
+    stream.process_batch(batch, 1)
+    docs = spark.read.parquet(stream.path("raw_documents")).where("_id is not null").collect()
+    assert {r._id: json.loads(r.doc)["name"] for r in docs} == {"1": "old", "4": "new"}
+    flat = spark.read.parquet(stream.path("game_flat")).where("game_id is not null").collect()
+    assert {r.game_id: r.name for r in flat} == {"1": "old", "4": "new"}
