@@ -41,19 +41,9 @@ def countable_records(records: DataFrame) -> DataFrame:
     return records.join(broken_files(records), "dump_file", "left_anti")
 
 
-# Largest broken-file list that is broadcast; beyond it the anti join shuffles.
-BROADCAST_FILE_ROWS = 200_000
-
-
 def without_files(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Records outside a stored list of files.
-
-    The list is counted first; it is broadcast only when it is at most
-    ``BROADCAST_FILE_ROWS`` rows, otherwise both sides shuffle on dump_file
-    (a file is bounded in size, so that shuffle has no hot key).
-    """
-    small = files.count() <= BROADCAST_FILE_ROWS
-    return records.join(F.broadcast(files) if small else files, "dump_file", "left_anti")
+    """Records outside a stored list of files, whose size the planner knows."""
+    return records.join(files, "dump_file", "left_anti")
 
 
 def newest_per_key(records: DataFrame, with_versions: bool = False) -> DataFrame:
@@ -67,14 +57,13 @@ def newest_per_key(records: DataFrame, with_versions: bool = False) -> DataFrame
 
 def newest_of(usable: DataFrame, with_versions: bool = False) -> DataFrame:
     """``newest_per_key`` over records already free of broken files."""
-    aggs = [F.max(F.struct("dump_file", "file_pos", "body")).alias("newest")]
-    if with_versions:
-        aggs.append(F.count_distinct("dump_file", "file_pos").cast("long").alias("versions"))
-    newest = usable.groupBy("app_key").agg(*aggs)
-    cols = ["app_key", "newest.dump_file", "newest.file_pos", "newest.body"]
-    if with_versions:
-        cols.append("versions")
-    return newest.select(*cols)
+    newest = usable.groupBy("app_key").agg(F.max(F.struct("dump_file", "file_pos", "body")).alias("newest"))
+    newest = newest.select("app_key", "newest.dump_file", "newest.file_pos", "newest.body")
+    if not with_versions:
+        return newest
+    # counted apart, so that only the newest body of each key is shuffled
+    positions = usable.select("app_key", "dump_file", "file_pos").distinct()
+    return newest.join(positions.groupBy("app_key").agg(F.count("*").alias("versions")), "app_key")
 
 
 def latest_keyed_records(records: DataFrame) -> DataFrame:
@@ -108,14 +97,16 @@ def raw_load_rejects(records: DataFrame) -> DataFrame:
 
     Columns: reason ('broken_file' or 'not_object'), dump_file, app_key, body.
     """
-    files = broken_files(records).select(
+    spark = records.sparkSession
+    broken = materialize(spark, broken_files(records), new_scratch_dir(spark, "broken-files"))
+    files = broken.select(
         F.lit("broken_file").alias("reason"),
         "dump_file",
         F.lit(None).cast("string").alias("app_key"),
         F.lit(None).cast("string").alias("body"),
     )
     keys = (
-        _with_kind(newest_per_key(records))
+        _with_kind(newest_of(without_files(records, broken)))
         .filter(F.col("kind") != "object")
         .select(F.lit("not_object").alias("reason"), "dump_file", "app_key", "body")
     )
