@@ -76,7 +76,14 @@ def build_fact_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all six warehouse tables, run the 37 checks, count rows per table."""
-    return warehouse.build_warehouse(spark, _flat(spark, data_dir), _out(spark, "build_warehouse"))
+    return warehouse.build_warehouse(spark, _flat(spark, data_dir), _out(spark, "build_warehouse"), fail_on_error=False)
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and answer the default SQL text over its tables: a sheet of all games."""
+    root = _out(spark, "warehouse_sql")
+    warehouse.write_warehouse(spark, _flat(spark, data_dir), root)
+    return warehouse.warehouse_sql(spark, root)
 
 
 def _stored_warehouse(spark: SparkSession, data_dir: str, job: str) -> dict[str, DataFrame]:
@@ -87,7 +94,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse and report each of its 37 declared checks."""
     root = _out(spark, "quality_report")
     tables = warehouse.write_warehouse(spark, _flat(spark, data_dir), root)
-    return warehouse.run_quality_report(spark, tables, root)
+    return warehouse.run_quality_report(spark, tables, root, fail_on_error=False)
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

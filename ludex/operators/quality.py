@@ -79,7 +79,8 @@ def _failure_count(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
         failed = accepted_values_violations(df, check.column, check.values)
     elif check.kind == "relationships":
         ptable, pcol = check.parent
-        failed = relationship_violations(df, check.column, tables[ptable], pcol)
+        orphans = relationship_violations(df, check.column, tables[ptable], pcol)
+        return orphans.agg(F.coalesce(F.sum("failures"), F.lit(0)).alias("failures"))
     else:
         raise ValueError(f"unknown check kind {check.kind}")
     return failed.agg(F.count(F.lit(1)).alias("failures"))

@@ -101,7 +101,7 @@ def studio_release_cadence(docs: DataFrame) -> DataFrame:
     )
 
 
-def genre_tag_affinity(docs: DataFrame, min_games: int = 5) -> DataFrame:
+def genre_tag_affinity(docs: DataFrame) -> DataFrame:
     """How strongly each user tag goes with each genre.
 
     For staged games: games(genre, tag) carrying both, games(genre),
@@ -109,7 +109,7 @@ def genre_tag_affinity(docs: DataFrame, min_games: int = 5) -> DataFrame:
     (games(tag) / all games), above 1 when the tag is more common in the
     genre than overall. Pairs come from each game's own genre and tag lists
     (a row-local product), never from joining games of a genre with each
-    other. Pairs with fewer than ``min_games`` games are left out.
+    other. All pairs that occur are returned.
     """
     games = listed_documents(docs, "genres", "tags").select(
         "game_id",
@@ -132,7 +132,6 @@ def genre_tag_affinity(docs: DataFrame, min_games: int = 5) -> DataFrame:
         .select("game_id", "genre_name", F.explode("tag_list").alias("tag"))
         .groupBy("genre_name", "tag")
         .agg(F.count_distinct("game_id").alias("pair_games"))
-        .filter(F.col("pair_games") >= min_games)
     )
     return (
         pairs.join(per_genre, "genre_name")

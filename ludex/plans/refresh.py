@@ -89,6 +89,7 @@ DASHBOARD_DATASETS = (
     "catalog_kpis",
     "genre_trend",
     "top_genres",
+    "selected_genre_trend",
     "genre_leaderboard",
     "trend_genre_options",
     "price_points",
@@ -113,6 +114,7 @@ def dashboard_datasets(spark: SparkSession, flat: DataFrame, root: str) -> DataF
     outputs = {
         "catalog_kpis": market.catalog_kpis(stg),
         "top_genres": market.top_genres(trend),
+        "selected_genre_trend": market.selected_genre_trend(trend),
         "genre_leaderboard": market.genre_leaderboard(trend),
         "trend_genre_options": market.trend_genre_options(trend),
         "price_points": market.price_points(stg),

@@ -400,7 +400,6 @@ SELECT p.genre_name, p.tag, CAST(p.pair_games AS BIGINT) AS game_count, CAST(pg.
        CAST(pt.tag_games AS BIGINT) AS tag_games,
        (p.pair_games / pg.genre_games) / (pt.tag_games / n.all_games) AS lift
 FROM pairs p JOIN pg USING (genre_name) JOIN pt USING (tag), n
-WHERE p.pair_games >= 5
 """
 
 STUDIO_RELEASE_CADENCE_SQL = _LISTED_DOCS + """

@@ -42,20 +42,6 @@ def warehouse_checks() -> list[Q.Check]:
     return checks
 
 
-def build_tables(spark: SparkSession, flat: DataFrame) -> dict[str, DataFrame]:
-    """The six warehouse tables as lazy plans over ``flat`` (nothing written)."""
-    stg = stage_games(flat)
-    genres = star.dim_genre(stg)
-    return {
-        "stg_game": stg,
-        "dim_game": star.dim_game(stg),
-        "dim_genre": genres,
-        "dim_owners_tier": star.dim_owners_tier(spark),
-        "bridge_game_genre": star.bridge_game_genre(stg, genres),
-        "fact_game_stats": star.fact_game_stats(stg),
-    }
-
-
 def write_stg_game(spark: SparkSession, flat: DataFrame, root: str) -> DataFrame:
     return materialize(spark, stage_games(flat), table_path(root, "stg_game"))
 
@@ -80,7 +66,7 @@ def write_warehouse(spark: SparkSession, flat: DataFrame, root: str) -> dict[str
     return stored
 
 
-def run_quality_report(spark: SparkSession, tables: dict[str, DataFrame], root: str, fail_on_error: bool = False) -> DataFrame:
+def run_quality_report(spark: SparkSession, tables: dict[str, DataFrame], root: str, fail_on_error: bool = True) -> DataFrame:
     """Run the 37 checks, write the report under ``root`` and return it.
 
     With ``fail_on_error`` a failing check raises after the report is written;
@@ -94,7 +80,30 @@ def run_quality_report(spark: SparkSession, tables: dict[str, DataFrame], root:
     return report
 
 
-def build_warehouse(spark: SparkSession, flat: DataFrame, root: str, fail_on_error: bool = False) -> DataFrame:
+GAME_SHEET_SQL = """
+SELECT f.game_id, g.name, g.price, g.release_year, t.tier_label, f.positive, f.negative,
+       coalesce(n.genre_names, array()) AS genre_names
+FROM fact_game_stats f
+JOIN dim_game g ON g.game_id = f.game_id
+LEFT JOIN dim_owners_tier t ON t.tier_id = f.tier_id
+LEFT JOIN (SELECT b.game_id, sort_array(collect_list(d.genre_name)) AS genre_names
+           FROM bridge_game_genre b JOIN dim_genre d ON d.genre_id = b.genre_id
+           GROUP BY b.game_id) n ON n.game_id = f.game_id
+"""
+
+
+def warehouse_sql(spark: SparkSession, root: str, text: str = GAME_SHEET_SQL) -> DataFrame:
+    """The result of a SQL query over the six tables of the warehouse built under ``root``, read by name.
+
+    The text stands inside a larger query, so it can only read: statements that
+    write or define anything do not parse there. The default lists all games
+    with their tier and genres.
+    """
+    tables = ", ".join(f"{name} AS (SELECT * FROM parquet.`{table_path(root, name)}`)" for name in star.WAREHOUSE_TABLES)
+    return spark.sql(f"WITH {tables} SELECT * FROM (\n{text.strip().rstrip(';')}\n)")
+
+
+def build_warehouse(spark: SparkSession, flat: DataFrame, root: str, fail_on_error: bool = True) -> DataFrame:
     """Rebuild and check the warehouse; one row per table with its row count
     and the number of its checks that failed."""
     stored = write_warehouse(spark, flat, root)
