@@ -8,7 +8,7 @@ text; a logistic layer turns the windows' scores into the document's.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,9 @@ from ludex.llm.word_features import BUCKETS, KINDS, windows, word_hashes
 
 WINDOW, STRIDE = 32, 24
 HIDDEN = 6
+PART = 512
+"""Training texts that are hashed and counted at once."""
+
 SLICE_BYTES = 1_000_000
 """Text that is scored at once; a longer text is scored alone and whole."""
 
@@ -40,25 +43,28 @@ class Toxicity:
 
 
 def inputs(evidence: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Evidence of each word (words by KINDS)."""
-    return np.stack([evidence[k][hashes[k]] for k in range(KINDS)], axis=1)
+    """Evidence of each word (words by KINDS), and a last row without any."""
+    x = np.zeros((hashes.shape[1] + 1, KINDS), np.float32)
+    for k in range(KINDS):
+        x[:-1, k] = evidence[k][hashes[k]]
+    return x
 
 
-def cut(x: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows as (WINDOW, windows, KINDS), which of their places hold words, and the text of each window."""
+def places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word numbers of all windows (WINDOW by windows), -1 past the end of the text, and the text of each."""
     first, owner = windows(counts, WINDOW, STRIDE)
-    at = np.arange(WINDOW)[:, None] + first
-    there = at < np.cumsum(counts)[owner]
+    at = (np.arange(WINDOW)[:, None] + first).astype(np.int32)
+    at[at >= np.cumsum(counts)[owner]] = -1
+    there = at >= 0
     there[0] = True  # a text without words reads like one word without evidence
-    padded = np.concatenate([x, np.zeros((1, KINDS), np.float32)])
-    return padded[np.where(at < np.cumsum(counts)[owner], at, len(x))], there, owner
+    return at, there, owner
 
 
 def window_scores(network: Parameters, x: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Logit and text number of every window."""
-    taken, there, owner = cut(x, counts)
-    parts = range(0, len(owner), 4096)
-    return np.concatenate([forward(network, taken[:, i : i + 4096], there[:, i : i + 4096])[0] for i in parts]), owner
+    at, there, owner = places(counts)
+    parts = [slice(i, i + 4096) for i in range(0, len(owner), 4096)]
+    return np.concatenate([forward(network, x[at[:, part]], there[:, part])[0] for part in parts]), owner
 
 
 def summaries(scored: tuple[np.ndarray, np.ndarray], counts: np.ndarray) -> np.ndarray:
@@ -72,14 +78,17 @@ def summaries(scored: tuple[np.ndarray, np.ndarray], counts: np.ndarray) -> np.n
 
 def evidence_of(hashes: np.ndarray, counts: np.ndarray, labels: np.ndarray, smoothing: float = 0.5) -> np.ndarray:
     """Log ratio of the shares of toxic and clean texts that hold each hash, drawn towards 0 where few do."""
-    owner, table = np.repeat(np.arange(len(counts)), counts), np.zeros((KINDS, BUCKETS), np.float32)
-    toxic = max(labels.sum(), 1) / max((1 - labels).sum(), 1)
-    for k in range(KINDS):
-        pairs = np.unique(hashes[k].astype(np.int64) * len(counts) + owner)
-        of_toxic = labels[pairs % len(counts)]
-        ones, zeros = (np.bincount(pairs // len(counts), weights=w, minlength=BUCKETS) for w in (of_toxic, 1 - of_toxic))
-        table[k] = np.log((ones + smoothing * toxic) / (zeros * toxic + smoothing * toxic))
-    return np.clip(table, -4, 6)
+    holders, ends = np.zeros((2, KINDS, BUCKETS)), np.cumsum(counts)
+    for at in range(0, len(counts), PART):  # by part, to keep memory small
+        part = counts[at : at + PART]
+        words, owner = slice(ends[at] - counts[at], ends[at] + part[1:].sum()), np.repeat(np.arange(len(part)), part)
+        for k in range(KINDS):
+            pairs = np.unique(hashes[k, words].astype(np.int64) * PART + owner)
+            toxic = labels[at + pairs % PART] == 1
+            for label, of_label in ((0, ~toxic), (1, toxic)):
+                holders[label, k] += np.bincount(pairs[of_label] // PART, minlength=BUCKETS)
+    odds = max(labels.sum(), 1) / max((1 - labels).sum(), 1)
+    return np.clip(np.log((holders[1] + smoothing * odds) / (holders[0] * odds + smoothing * odds)), -4, 6).astype(np.float32)
 
 
 def logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -93,26 +102,32 @@ def logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) ->
     return weights
 
 
-def fit(texts: list[bytes], labels: np.ndarray, steps: int = 250) -> Toxicity:
-    """Train on labelled texts. Each half of them is read with evidence from the other half, so that the network
-    learns how far evidence holds on texts it was not counted on."""
-    hashes, counts = word_hashes(texts)
+def all_word_hashes(texts: Sequence[bytes] | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of many texts, part by part."""
+    parts = [texts[i : i + PART] for i in range(0, len(texts), PART)]
+    found = [word_hashes(part.to_pylist() if isinstance(part, pa.ChunkedArray) else part) for part in parts]
+    return np.concatenate([h for h, _ in found], axis=1), np.concatenate([c for _, c in found])
+
+
+def fit(texts: Sequence[bytes] | pa.ChunkedArray, labels: np.ndarray, steps: int = 250) -> Toxicity:
+    """Train on labelled texts in random order. Each half of them is read with evidence from the other half, so
+    that the network learns how far evidence holds on texts it was not counted on."""
+    hashes, counts = all_word_hashes(texts)
     labels = np.asarray(labels, np.float64)
-    half = np.arange(len(texts)) % 2
-    words_half = np.repeat(half, counts)
-    x = np.empty((hashes.shape[1], KINDS), np.float32)
-    for side in (0, 1):
-        other = half != side
-        x[words_half == side] = inputs(evidence_of(hashes[:, words_half != side], counts[other], labels[other]), hashes[:, words_half == side])
-    taken, there, owner = cut(x, counts)
+    half, middle = len(counts) // 2, counts[: len(counts) // 2].sum()
+    x = np.zeros((hashes.shape[1] + 1, KINDS), np.float32)
+    x[:middle] = inputs(evidence_of(hashes[:, middle:], counts[half:], labels[half:]), hashes[:, :middle])[:-1]
+    x[middle:] = inputs(evidence_of(hashes[:, :middle], counts[:half], labels[:half]), hashes[:, middle:])
+    at, there, owner = places(counts)
     # a toxic text is toxic somewhere: its window with the strongest evidence is the example
-    strength = taken.max(axis=2).max(axis=0)
+    strength = x.max(axis=1)[at].max(axis=0)
     order = np.lexsort((-strength, owner))
-    best = order[np.searchsorted(owner, np.arange(len(texts)))]
+    best = order[np.searchsorted(owner, np.arange(len(counts)))]
     clean = np.flatnonzero(labels[owner] == 0)
-    more = np.random.default_rng(0).choice(clean, min(len(clean), 2 * len(texts)), replace=False) if len(clean) else clean
+    more = np.random.default_rng(0).choice(clean, min(len(clean), 2 * len(counts)), replace=False) if len(clean) else clean
     rows = np.r_[best, more]
-    network = train(taken[:, rows], there[:, rows], labels[owner[rows]], HIDDEN, steps)
+    network = train(x[at[:, rows]], there[:, rows], labels[owner[rows]], HIDDEN, steps)
+    del at, there, strength, order
     weights = logistic(summaries(window_scores(network, x, counts), counts), labels)
     return Toxicity(evidence_of(hashes, counts, labels), network, weights)
 
@@ -135,7 +150,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, ma
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     share = F.pmod(F.xxhash64("text", "id"), F.lit(1 << 20)) < int(min(1.0, max_bytes / max(size, 1)) * (1 << 20))
     held = rows.where(share).orderBy(F.xxhash64("id"), F.xxhash64("text")).select("text", "label").toArrow()
-    return fit(held["text"].to_pylist(), held["label"].to_numpy()) if held.num_rows > 1 else fit([b"", b""], np.array([0, 1]))
+    return fit(held["text"], held["label"].to_numpy()) if held.num_rows > 1 else fit([b"", b""], np.array([0, 1]))
 
 
 def toxicity_of(model: Toxicity) -> Callable[[Column], Column]:
