@@ -24,8 +24,7 @@ FIELDS_TYPE = "map<string,variant>"
 END = "end of value 5f0c2e"
 """Mark that follows a text when it is parsed."""
 
-UNEVEN_NUMBER = r"[0-9][eE][-+0-9]|\.[0-9]*0([^0-9]|$)|-0"
-"""Finds numbers that can be written in more than one way."""
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 class Number(str):
@@ -75,22 +74,25 @@ def _plain(body: Column) -> Column:
     return F.arrow_udf(lambda texts: pa.array([plain_text(t) for t in texts.to_pylist()], "string"), "string")(body)
 
 
-def parse_value(body: str | Column, even_numbers: bool = False) -> Column:
-    """VARIANT of a JSON text, a repeated field keeping its last value; NULL when
-    the text is not one valid value. With ``even_numbers`` equal numbers come
-    out alike (10 and 1e1)."""
-    body = col_of(body)
+def _whole_value(body: Column) -> Column:
+    """VARIANT of a text that is one valid value without repeated fields, else NULL."""
     marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]')))
     whole = lambda v: (F.try_variant_get(v, "$[1]", "string") == END) & F.try_variant_get(v, "$[2]", "variant").isNull()
-    value = F.get(F.transform(F.array(marked), lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant"))), F.lit(0))
-    if even_numbers:
-        value = F.when(~body.rlike(UNEVEN_NUMBER), value)
+    return F.get(F.transform(F.array(marked), lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant"))), F.lit(0))
+
+
+def parse_value(body: str | Column) -> Column:
+    """VARIANT of a JSON text, a repeated field keeping its last value; NULL when
+    the text is not one valid value."""
+    body = col_of(body)
+    value = _whole_value(body)
     return F.coalesce(value, F.try_parse_json(_plain(F.when(value.isNull(), body))))
 
 
 def is_valid_json(body: str | Column) -> Column:
     """True when the text is one valid JSON value (repeated fields allowed)."""
-    return parse_value(body).isNotNull()
+    parts = F.from_json(F.concat(F.lit("["), col_of(body), F.lit(f',"{END}"]')), "array<string>", STRICT)
+    return F.coalesce(F.get(F.transform(F.array(parts), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1)) == END)), F.lit(0)), F.lit(False))
 
 
 def _first_char(body: Column) -> Column:
@@ -149,13 +151,31 @@ def document_json(body: str | Column, key: str | Column) -> Column:
     return F.to_json(F.map_concat(F.create_map(F.lit("_id"), col_of(key).cast("variant")), others))
 
 
+def _even(value: Column) -> Column:
+    """The value, a number as a double, so that 10 and 1e1 come out alike."""
+    return F.when(variant_kind(value) == "number", F.try_variant_get(value, "$", "double").cast("variant")).otherwise(value)
+
+
+def _last_wins(fields: Column) -> Column:
+    """Entries of a field map in key order, each key with its last value."""
+    empty = F.array().cast("array<struct<key:string,value:variant>>")
+    last = F.aggregate(F.map_entries(fields), empty, lambda kept, e: F.concat(F.filter(kept, lambda k: k["key"] != e["key"]), F.array(e)))
+    return F.array_sort(last, lambda a, b: F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0))
+
+
 def canonical_json(body: str | Column) -> Column:
     """Text that is equal for equal JSON values: fields in key order, no
-    spacing, one escaping, equal numbers alike, repeated fields resolved to
-    their last value. 9.99 and "9.99" differ. VARIANT values keep object fields
-    sorted by key, so printing the parsed value is canonical.
+    spacing, one escaping, repeated fields resolved to their last value, equal
+    numbers alike. 9.99 and "9.99" differ.
+
+    It stays on the JVM, at two prices: numbers inside lists and inner objects
+    keep the way they are written, and an object in which an inner field
+    repeats is compared as text.
     """
-    return F.to_json(parse_value(body, even_numbers=True))
+    body = col_of(body)
+    value = _whole_value(body)
+    fields = F.coalesce(F.try_variant_get(value, "$", FIELDS_TYPE), F.map_from_entries(_last_wins(F.from_json(body, FIELDS_TYPE, STRICT))))
+    return F.coalesce(F.to_json(F.transform_values(fields, lambda _, v: _even(v))), F.to_json(_even(value)), body)
 
 
 def file_entries(text: str | None) -> list[dict[str, str]] | None:
@@ -180,7 +200,7 @@ def keyed_entries(text: str | Column) -> Column:
     """Entries (key, body) of a text that is one JSON object, in order, repeated keys kept; NULL for any other text."""
     text = col_of(text)
     kind = "array<struct<key:string,body:string>>"
-    marked = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":0}}]')), f"array<{FIELDS_TYPE}>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":0}}]')), f"array<{FIELDS_TYPE}>", STRICT)
     whole = lambda v: F.when((F.size(v) == 2) & F.map_contains_key(F.get(v, F.lit(1)), END), F.map_entries(F.get(v, F.lit(0))))
     entries = F.get(F.transform(F.array(marked), whole), F.lit(0))
     native = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), F.to_json(e["value"]).alias("body")))
