@@ -39,7 +39,7 @@ def built(spark, tmp_path_factory):
     flat = flatten.flatten_games(docs)
     root = new_scratch_dir(spark, "golden")
     tables = warehouse.write_warehouse(spark, flat, root)
-    report = warehouse.run_quality_report(spark, tables, root)
+    report = warehouse.run_quality_report(spark, tables, root, fail_on_error=False)
     return {"docs": docs, "flat": flat, "tables": tables, "report": report, "stg": tables["stg_game"], "root": root}
 
 
@@ -119,8 +119,8 @@ def test_fact_with_tier_and_reviewed(built):
 
 
 def test_build_warehouse_rerun_is_stable(spark, built):
-    first = rows(warehouse.build_warehouse(spark, built["flat"], built["root"]), "table_name", "row_count", "failed_checks")
-    again = rows(warehouse.build_warehouse(spark, built["flat"], built["root"]), "table_name", "row_count", "failed_checks")
+    first = rows(warehouse.build_warehouse(spark, built["flat"], built["root"], fail_on_error=False), "table_name", "row_count", "failed_checks")
+    again = rows(warehouse.build_warehouse(spark, built["flat"], built["root"], fail_on_error=False), "table_name", "row_count", "failed_checks")
     assert first == again
     assert dict((t, f) for t, _, f in first) == {"stg_game": 4, "dim_game": 2, "dim_genre": 0, "dim_owners_tier": 0,
                                                  "bridge_game_genre": 0, "fact_game_stats": 0}
