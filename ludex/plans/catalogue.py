@@ -5,6 +5,8 @@ They apply the same rules as staging (listed name, known owner range) and the
 flatten's typing to the document collection, keeping the extra fields.
 Developer and tag lists are exploded per game; aggregates are partial on the
 map side, so a prolific developer or a common tag does not gather in one task.
+The collection has one document per game, so games are counted as rows and
+their ids are not shuffled.
 """
 
 from __future__ import annotations
@@ -41,14 +43,13 @@ def credit_catalogue(docs: DataFrame, field: str, name: str) -> DataFrame:
     owner midpoints, first and last release year. The result's first column
     is called ``name``."""
     games = listed_documents(docs, field).select(
-        "game_id",
         "release_year",
         C.positive_share("positive", "negative").alias("share"),
         C.owners_midpoint("estimated_owners").alias("midpoint"),
         F.explode(F.array_distinct(C.usable_labels(field))).alias(name),
     )
     return games.groupBy(name).agg(
-        F.count_distinct("game_id").cast("long").alias("game_count"),
+        F.count("*").alias("game_count"),
         C.round_half_away(F.avg("share") * 100, 1).alias("positive_rate_pct"),
         F.sum("midpoint").cast("long").alias("total_owners"),
         F.min("release_year").alias("first_release_year"),
@@ -112,26 +113,25 @@ def genre_tag_affinity(docs: DataFrame) -> DataFrame:
     other. All pairs that occur are returned.
     """
     games = listed_documents(docs, "genres", "tags").select(
-        "game_id",
         F.array_distinct(C.usable_labels("genres")).alias("genre_list"),
         F.array_distinct(F.filter(F.transform("tags", lambda t: t["tag"]), lambda t: t.isNotNull() & (t != ""))).alias(
             "tag_list"
         ),
     )
-    all_games = games.agg(F.count_distinct("game_id")).scalar()
+    all_games = games.agg(F.count("*")).scalar()
     per_genre = (
-        games.select("game_id", F.explode("genre_list").alias("genre_name"))
-        .groupBy("genre_name").agg(F.count_distinct("game_id").alias("genre_games"))
+        games.select(F.explode("genre_list").alias("genre_name"))
+        .groupBy("genre_name").agg(F.count("*").alias("genre_games"))
     )
     per_tag = (
-        games.select("game_id", F.explode("tag_list").alias("tag"))
-        .groupBy("tag").agg(F.count_distinct("game_id").alias("tag_games"))
+        games.select(F.explode("tag_list").alias("tag"))
+        .groupBy("tag").agg(F.count("*").alias("tag_games"))
     )
     pairs = (
-        games.select("game_id", F.explode("genre_list").alias("genre_name"), "tag_list")
-        .select("game_id", "genre_name", F.explode("tag_list").alias("tag"))
+        games.select(F.explode("genre_list").alias("genre_name"), "tag_list")
+        .select("genre_name", F.explode("tag_list").alias("tag"))
         .groupBy("genre_name", "tag")
-        .agg(F.count_distinct("game_id").alias("pair_games"))
+        .agg(F.count("*").alias("pair_games"))
     )
     return (
         pairs.join(per_genre, "genre_name")
@@ -149,17 +149,24 @@ def genre_tag_affinity(docs: DataFrame) -> DataFrame:
     )
 
 
-def tag_popularity(docs: DataFrame) -> DataFrame:
-    """Per user tag (exact text): distinct games carrying it, summed votes
-    and mean votes per game."""
-    tags = listed_documents(docs, "tags").select("game_id", F.explode("tags").alias("t")).select(
-        "game_id", F.col("t.tag").alias("tag"), F.col("t.votes").alias("votes")
+def tag_listings(games: DataFrame, *extra: str) -> DataFrame:
+    """One row per tag of a game's list, blank ones skipped: ``extra`` columns, tag, votes and
+    ``first_listing``, false where a game repeats a tag (so that counting it counts games)."""
+    names = F.transform("tags", lambda t: t["tag"])
+    listings = F.transform(
+        "tags",
+        lambda t, i: F.struct(t["tag"].alias("tag"), t["votes"].alias("votes"), (F.array_position(names, t["tag"]) == i + 1).alias("first_listing")),
     )
-    tags = tags.filter(F.col("tag").isNotNull() & (F.col("tag") != ""))
-    return tags.groupBy("tag").agg(
-        F.count_distinct("game_id").cast("long").alias("game_count"),
-        F.sum("votes").cast("long").alias("total_votes"),
-        (F.sum("votes") / F.count_distinct("game_id")).alias("avg_votes_per_game"),
+    return games.select(*extra, F.inline(listings)).filter(F.col("tag") != "")
+
+
+def tag_popularity(docs: DataFrame) -> DataFrame:
+    """Per user tag (exact text): games carrying it, summed votes and mean
+    votes per game."""
+    return tag_listings(listed_documents(docs, "tags")).groupBy("tag").agg(
+        F.count_if("first_listing").alias("game_count"),
+        F.sum("votes").alias("total_votes"),
+        (F.sum("votes") / F.count_if("first_listing")).alias("avg_votes_per_game"),
     )
 
 
@@ -181,16 +188,9 @@ def tag_trend(docs: DataFrame) -> DataFrame:
     """Per user tag and release year: distinct staged games carrying the tag
     and their summed votes (a tag listed twice on a game counts its votes
     twice, as the document lists them)."""
-    tags = (
-        listed_documents(docs, "tags")
-        .filter(F.col("release_year").isNotNull())
-        .select("game_id", "release_year", F.explode("tags").alias("t"))
-        .select("game_id", "release_year", F.col("t.tag").alias("tag"), F.col("t.votes").alias("votes"))
-        .filter(F.col("tag").isNotNull() & (F.col("tag") != ""))
-    )
-    return tags.groupBy("tag", "release_year").agg(
-        F.count_distinct("game_id").cast("long").alias("game_count"),
-        F.sum("votes").cast("long").alias("total_votes"),
+    games = listed_documents(docs, "tags").filter(F.col("release_year").isNotNull())
+    return tag_listings(games, "release_year").groupBy("tag", "release_year").agg(
+        F.count_if("first_listing").alias("game_count"), F.sum("votes").alias("total_votes")
     )
 
 
@@ -199,11 +199,11 @@ def category_mix(docs: DataFrame) -> DataFrame:
     category, all staged games of the year, and the category's share of them
     in percent."""
     games = listed_documents(docs, "categories").filter(F.col("release_year").isNotNull())
-    per_year = games.groupBy("release_year").agg(F.count_distinct("game_id").cast("long").alias("year_games"))
+    per_year = games.groupBy("release_year").agg(F.count("*").alias("year_games"))
     per_category = (
-        games.select("game_id", "release_year", F.explode(F.array_distinct(C.usable_labels("categories"))).alias("category"))
+        games.select("release_year", F.explode(F.array_distinct(C.usable_labels("categories"))).alias("category"))
         .groupBy("release_year", "category")
-        .agg(F.count_distinct("game_id").cast("long").alias("game_count"))
+        .agg(F.count("*").alias("game_count"))
     )
     return per_category.join(per_year, "release_year").select(
         "release_year",

@@ -27,8 +27,9 @@ from ludex.plans.staging import FLAT_COLUMNS
 TYPED_FIELDS = ("price", "positive", "negative", "release_date")
 
 
-def _keep_listed(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("name").isNotNull() & ~F.col("name").contains(REMOVED_MARKER))
+def listed_games(df: DataFrame) -> DataFrame:
+    """The flat layer's rows: games that have a name without the exact delisted marker."""
+    return df.select(*FLAT_COLUMNS).filter(F.col("name").isNotNull() & ~F.col("name").contains(REMOVED_MARKER))
 
 
 def _typed(price: Column, positive: Column, negative: Column, release: Column) -> list[Column]:
@@ -55,7 +56,7 @@ def type_documents(docs: DataFrame) -> DataFrame:
 
 def flatten_games(docs: DataFrame) -> DataFrame:
     """The flat layer from a typed document collection."""
-    return _keep_listed(type_documents(docs))
+    return listed_games(type_documents(docs))
 
 
 def flatten_value_failures(docs: DataFrame) -> DataFrame:
@@ -87,20 +88,21 @@ def json_string(value: Column) -> Column:
     return F.when(J.variant_kind(value) == "string", F.try_variant_get(value, "$", "string"))
 
 
-def flatten_documents(raw: DataFrame) -> DataFrame:
-    """The flat layer from raw JSON documents (_id, doc).
+def type_json_documents(raw: DataFrame, *extra: str) -> DataFrame:
+    """The flat columns of raw JSON documents (_id, doc) and ``extra`` ones as they are; nothing is dropped.
 
     name and estimated_owners must be JSON strings; genres a JSON array
     (non-string elements become NULL); price and counts a JSON number or a
     numeric string; release_date a string. A missing field is NULL.
     """
-    fields = raw.select("_id", F.from_json("doc", J.FIELDS_TYPE).alias("f"))
+    fields = raw.select("_id", *extra, F.from_json("doc", J.FIELDS_TYPE).alias("f"))
     g = F.col("f")["genres"]
     genres = F.transform(
         F.try_variant_get(g, "$", "array<variant>"),
         lambda e: F.when(J.variant_kind(e) == "string", F.try_variant_get(e, "$", "string")),
     )
-    flat = fields.select(
+    return fields.select(
+        *extra,
         F.col("_id").alias("game_id"),
         json_string(F.col("f")["name"]).alias("name"),
         genres.alias("genres"),
@@ -110,4 +112,8 @@ def flatten_documents(raw: DataFrame) -> DataFrame:
         C.parse_release_date(json_string(F.col("f")["release_date"])).alias("release_date"),
         json_string(F.col("f")["estimated_owners"]).alias("estimated_owners"),
     )
-    return _keep_listed(flat).select(*FLAT_COLUMNS)
+
+
+def flatten_documents(raw: DataFrame) -> DataFrame:
+    """The flat layer from raw JSON documents (_id, doc)."""
+    return listed_games(type_json_documents(raw))

@@ -21,15 +21,8 @@ from ludex.functions.lookups import REMOVED_MARKER
 from ludex.operators.sequence import with_previous
 from ludex.plans.flatten import json_number, json_string
 from ludex.functions.columns import dump_day
-from ludex.plans import ingest
-from ludex.sources.tables import (
-    materialize,
-    new_scratch_dir,
-    path_exists,
-    remove_own_scratch,
-    replace_table,
-    table_path,
-)
+from ludex.plans import ingest, record_store
+from ludex.sources.tables import materialize, table_path
 
 
 def record_change_log(records: DataFrame) -> DataFrame:
@@ -167,136 +160,18 @@ def write_catalog_as_of(spark: SparkSession, records: DataFrame, root: str, day=
     return materialize(spark, catalog_as_of(records, day), table_path(root, "raw_as_of"))
 
 
-# Incremental merge -------------------------------------------------------
+def merge_new_dumps(spark: SparkSession, records: DataFrame, root: str, cutoff=None) -> DataFrame:
+    """Load the rows landed before ``cutoff`` (default: the median landing
+    time) into a record store under ``root``, then merge in the later ones.
 
-KEY_STATE_COLUMNS = ["_id", "doc", "dump_file", "file_pos"]
-MERGE_BUCKETS = 64
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
-
-
-def key_states(records: DataFrame) -> DataFrame:
-    """Per app key the newest countable record's position and its document;
-    ``doc`` is NULL when that record is not an object (the key is absent
-    from the raw layer but its position is remembered)."""
-    newest = ingest.newest_per_key(records)
-    return newest.select(
-        F.col("app_key").alias("_id"),
-        F.when(J.kind_of_valid("body") == "object", J.document_json("body", "app_key")).alias("doc"),
-        "dump_file",
-        "file_pos",
-    )
-
-
-def merge_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keep, per key, the state from the greater (dump_file, file_pos).
-
-    A late file of an older dump never overwrites newer data, and merging the
-    same records again changes nothing. The union is reduced by a partial
-    aggregate, so no key's rows gather before the shuffle.
-    """
-    both = current.select(*KEY_STATE_COLUMNS).unionByName(incoming.select(*KEY_STATE_COLUMNS))
-    best = both.groupBy("_id").agg(F.max(F.struct("dump_file", "file_pos", "doc")).alias("s"))
-    return best.select("_id", "s.doc", "s.dump_file", "s.file_pos")
-
-
-def _bucket(c: str, buckets: int):
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
-
-
-def merge_new_dumps(
-    spark: SparkSession,
-    records: DataFrame,
-    root: str,
-    cutoff=None,
-    buckets: int = MERGE_BUCKETS,
-) -> DataFrame:
-    """Build the raw layer from rows landed before ``cutoff`` (default: the
-    median landing time), then merge the rows landed at or after it.
-
-    Returns the raw documents (_id, doc). A file is broken if any of its rows
-    is broken; the check runs over every landed row of the file, so a file
-    split across the cut-off is judged whole.
+    Returns the raw documents (_id, doc). Merging reads only the new rows;
+    rejects and counts are read from the store (``ludex.plans.record_store``).
     """
     if cutoff is None:
-        cutoff = records.agg(F.percentile_approx(F.col("landed_at").cast("double"), 0.5)).scalar()
-        cutoff = F.timestamp_seconds(cutoff)
+        cutoff = records.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5)).first()[0]
+        early = F.unix_micros("landed_at") < F.lit(cutoff)
     else:
-        cutoff = F.lit(cutoff).cast("timestamp")
-    scratch = new_scratch_dir(spark, "merge")
-    try:
-        broken = materialize(spark, ingest.broken_files(records), f"{scratch}/broken_files")
-        usable = ingest.without_files(records, broken)
-        start_layer(spark, usable.filter(F.col("landed_at") < cutoff), root, buckets)
-        merge_new_records(spark, usable.filter(F.col("landed_at") >= cutoff), root, buckets)
-        rejects = broken.select(
-            F.lit("broken_file").alias("reason"), "dump_file", F.lit(None).cast("string").alias("app_key")
-        ).unionByName(merge_rejects(spark, root))
-        materialize(spark, rejects, table_path(root, "merge_rejects"))
-    finally:
-        remove_own_scratch(spark, scratch)
-    return raw_layer(spark, root)
-
-
-def start_layer(spark: SparkSession, records: DataFrame, root: str, buckets: int = MERGE_BUCKETS) -> None:
-    """Replace the key state and raw layer under ``root`` from ``records``."""
-    state = key_states(records).withColumn("bucket", _bucket("_id", buckets))
-    replace_table(spark, state, table_path(root, "raw_key_state"), partition_by=["bucket"])
-    _write_layer(spark, root, spark.read.parquet(table_path(root, "raw_key_state")), None)
-
-
-def merge_new_records(spark: SparkSession, new_records: DataFrame, root: str, buckets: int = MERGE_BUCKETS) -> DataFrame:
-    """Merge newly landed records into the key state under ``root``, in place.
-
-    Only the key buckets that the new records touch are read, merged and
-    rewritten (dynamic partition overwrite), in the key state and in the raw
-    layer. The touched-bucket list has at most ``buckets`` entries. Broken
-    files among the new records are skipped whole. Returns the raw layer.
-    """
-    state_path = table_path(root, "raw_key_state")
-    if not path_exists(spark, state_path):
-        start_layer(spark, new_records, root, buckets)
-        return raw_layer(spark, root)
-    scratch = new_scratch_dir(spark, "merge-batch")
-    try:
-        incoming = materialize(
-            spark, key_states(new_records).withColumn("bucket", _bucket("_id", buckets)), f"{scratch}/incoming"
-        )
-        touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
-        if touched:
-            current = spark.read.parquet(state_path).filter(F.col("bucket").isin(touched))
-            merged = merge_states(current, incoming).withColumn("bucket", _bucket("_id", buckets))
-            merged = materialize(spark, merged, f"{scratch}/merged")
-            merged.write.mode("overwrite").options(**DYNAMIC).partitionBy("bucket").parquet(state_path)
-            _write_layer(spark, root, merged, touched)
-    finally:
-        remove_own_scratch(spark, scratch)
-    return raw_layer(spark, root)
-
-
-def _write_layer(spark: SparkSession, root: str, state: DataFrame, touched: list[int] | None) -> None:
-    """Write the raw layer's buckets from key-state rows.
-
-    Each rewritten bucket carries one marker row with a NULL key, so a bucket
-    whose keys were all rejected is still replaced; readers drop it.
-    """
-    docs = state.filter(F.col("doc").isNotNull()).select("_id", "doc", "bucket")
-    buckets = touched if touched is not None else [r.bucket for r in state.select("bucket").distinct().collect()]
-    markers = spark.createDataFrame([(None, None, b) for b in buckets], "_id string, doc string, bucket int")
-    writer = docs.unionByName(markers).write.mode("overwrite").partitionBy("bucket")
-    if touched is not None:
-        writer = writer.options(**DYNAMIC)
-    writer.parquet(table_path(root, "raw_documents"))
-
-
-def raw_layer(spark: SparkSession, root: str) -> DataFrame:
-    """The stored raw layer (_id, doc) of a merged root."""
-    return spark.read.parquet(table_path(root, "raw_documents")).filter(F.col("_id").isNotNull()).select("_id", "doc")
-
-
-def merge_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Keys whose newest record is not an object, with their source position."""
-    return (
-        spark.read.parquet(table_path(root, "raw_key_state"))
-        .filter(F.col("doc").isNull())
-        .select(F.lit("not_object").alias("reason"), "dump_file", F.col("_id").alias("app_key"))
-    )
+        early = F.col("landed_at") < F.lit(cutoff).cast("timestamp")
+    record_store.add_load(records.where(early), root, "first", games=False)
+    record_store.add_load(records.where(~early), root, "later", games=False)
+    return record_store.documents(spark, root)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions import columns as C
 from ludex.operators.keys import dense_key
-from ludex.plans.staging import genre_pairs
+from ludex.plans.staging import genre_listings, genre_pairs
 from ludex.plans.star import dim_owners_tier
 
 TREND_LO = 2000
@@ -62,10 +62,10 @@ def catalog_kpis(stg: DataFrame) -> DataFrame:
 
 def genre_trend(stg: DataFrame, lo: int = TREND_LO, hi: int = TREND_HI) -> DataFrame:
     """Distinct staged games per genre and release year within [lo, hi]."""
-    pairs = genre_pairs(stg.filter(F.col("release_year").between(lo, hi)), "release_year")
+    pairs = genre_listings(stg.filter(F.col("release_year").between(lo, hi)), "release_year")
     return (
         pairs.groupBy("genre_name", "release_year")
-        .agg(F.count_distinct("game_id").cast("long").alias("game_count"))
+        .agg(F.count_if("first_listing").alias("game_count"))
         .orderBy("genre_name", "release_year")
     )
 
@@ -141,12 +141,12 @@ def price_bands(stg: DataFrame, min_reviews: int = 10) -> DataFrame:
 
 def genre_demand(stg: DataFrame) -> DataFrame:
     """Summed and mean owner midpoints and distinct games per genre."""
-    pairs = genre_pairs(stg.withColumn("midpoint", C.owners_midpoint("estimated_owners")), "midpoint")
+    pairs = genre_listings(stg.withColumn("midpoint", C.owners_midpoint("estimated_owners")), "midpoint")
     return (
         pairs.groupBy("genre_name")
         .agg(
             F.sum("midpoint").cast("long").alias("total_estimated_owners"),
-            F.count_distinct("game_id").cast("long").alias("game_count"),
+            F.count_if("first_listing").alias("game_count"),
             C.round_half_away(F.avg("midpoint"), 0).alias("avg_owners_per_game"),
         )
         .orderBy(F.desc("total_estimated_owners"), F.asc("genre_name"))
@@ -162,11 +162,11 @@ def top_genre_demand(demand: DataFrame, n: int | None = 15) -> DataFrame:
 
 def supply_demand(stg: DataFrame, min_games: int = 50) -> DataFrame:
     """Distinct games against summed midpoints for genres with enough games."""
-    pairs = genre_pairs(stg.withColumn("midpoint", C.owners_midpoint("estimated_owners")), "midpoint")
+    pairs = genre_listings(stg.withColumn("midpoint", C.owners_midpoint("estimated_owners")), "midpoint")
     return (
         pairs.groupBy("genre_name")
         .agg(
-            F.count_distinct("game_id").cast("long").alias("total_games"),
+            F.count_if("first_listing").alias("total_games"),
             F.sum("midpoint").cast("long").alias("total_owners"),
         )
         .filter(F.col("total_games") >= min_games)
@@ -193,9 +193,9 @@ def price_by_tier(stg: DataFrame) -> DataFrame:
 
 def genre_by_tier(stg: DataFrame) -> DataFrame:
     """Distinct games and summed tier bounds per genre and owner tier."""
-    pairs = genre_pairs(_with_tier(stg), "tier_label", "range_min", "range_max")
+    pairs = genre_listings(_with_tier(stg), "tier_label", "range_min", "range_max")
     return pairs.groupBy("genre_name", "tier_label").agg(
-        F.count_distinct("game_id").cast("long").alias("game_count"),
+        F.count_if("first_listing").alias("game_count"),
         F.sum("range_min").cast("long").alias("owners_min"),
         F.sum("range_max").cast("long").alias("owners_max"),
     )
@@ -216,20 +216,20 @@ def genre_price_bands(stg: DataFrame) -> DataFrame:
         "share",
     )
     return rows.groupBy("genre_name", "price_bucket").agg(
-        F.count_distinct("game_id").cast("long").alias("game_count"),
+        F.count("*").alias("game_count"),
         C.round_half_away(F.avg("share") * 100, 1).alias("positive_rate_pct"),
     )
 
 
 def genre_year_demand(stg: DataFrame, lo: int = TREND_LO, hi: int = TREND_HI) -> DataFrame:
     """Distinct games and summed midpoints per genre and release year."""
-    pairs = genre_pairs(
+    pairs = genre_listings(
         stg.filter(F.col("release_year").between(lo, hi)).withColumn("midpoint", C.owners_midpoint("estimated_owners")),
         "release_year",
         "midpoint",
     )
     return pairs.groupBy("genre_name", "release_year").agg(
-        F.count_distinct("game_id").cast("long").alias("game_count"),
+        F.count_if("first_listing").alias("game_count"),
         F.sum("midpoint").cast("long").alias("total_owners"),
     )
 
@@ -276,7 +276,7 @@ def genre_review_quality(stg: DataFrame, min_reviews: int = 10) -> DataFrame:
         _reviewed_at_least(stg, min_reviews).withColumn("share", C.positive_share("positive", "negative")), "share"
     )
     return rows.groupBy("genre_name").agg(
-        F.count_distinct("game_id").cast("long").alias("game_count"),
+        F.count("*").alias("game_count"),
         C.round_half_away(F.avg("share") * 100, 1).alias("positive_rate_pct"),
     )
 
@@ -297,9 +297,9 @@ def genre_growth_rates(stg: DataFrame, lo: int = TREND_LO, hi: int = TREND_HI) -
         .cast("long")
     )
     year_games = (
-        genre_pairs(stg.filter(F.col("release_year").between(lo, hi)), "release_year")
+        stg.filter(F.col("release_year").between(lo, hi) & (F.size(C.usable_labels("genres")) > 0))
         .groupBy("release_year")
-        .agg(F.count_distinct("game_id").cast("long").alias("year_games"))
+        .agg(F.count("*").alias("year_games"))
     )
     return (
         trend.withColumn("prev_count", prev_count)
@@ -357,12 +357,12 @@ def genre_cooccurrence(stg: DataFrame) -> DataFrame:
         ).alias("pair"),
     )
     shared = pair_arrays.groupBy(F.col("pair.genre_a").alias("genre_a"), F.col("pair.genre_b").alias("genre_b")).agg(
-        F.count_distinct("game_id").cast("long").alias("shared_games")
+        F.count("*").alias("shared_games")
     )
     per_label = (
         labels.select("game_id", F.explode("labels").alias("genre"))
         .groupBy("genre")
-        .agg(F.count_distinct("game_id").cast("long").alias("games"))
+        .agg(F.count("*").alias("games"))
     )
     a = per_label.select(F.col("genre").alias("genre_a"), F.col("games").alias("games_a"))
     b = per_label.select(F.col("genre").alias("genre_b"), F.col("games").alias("games_b"))

@@ -57,9 +57,21 @@ def genre_pairs(stg: DataFrame, *extra: str) -> DataFrame:
     Labels that are NULL or '' are skipped; case and blanks count; a label
     listed twice gives two rows. ``extra`` columns of the game are carried.
     """
-    return stg.select(
-        "game_id", *extra, F.explode(C.usable_labels("genres")).alias("genre_name")
+    return genre_listings(stg, *extra).drop("first_listing")
+
+
+def genre_listings(stg: DataFrame, *extra: str) -> DataFrame:
+    """``genre_pairs`` with ``first_listing``, false where a game repeats a label.
+
+    As staging has one row per game, counting first listings counts a genre's
+    games without a shuffle of their ids.
+    """
+    labels = C.usable_labels("genres")
+    listings = F.transform(
+        labels,
+        lambda label, i: F.struct(label.alias("genre_name"), (F.array_position(labels, label) == i + 1).alias("first_listing")),
     )
+    return stg.select("game_id", *extra, F.inline(listings))
 
 
 def genre_labels_text(stg: DataFrame) -> DataFrame:

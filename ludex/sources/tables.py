@@ -1,10 +1,9 @@
 """Table locations, reads and whole-table replacement.
 
 Layers are stored as unpartitioned Parquet directories under a root folder,
-one directory per table. A job's output replaces the table whole. To keep a
-failed run from destroying the previous table, results are first written to a
-private staging folder under the session's checkpoint directory and only then
-copied over the target, so the copy never reads the path it overwrites.
+one directory per table. A job's output replaces the table whole. Tables that
+must survive a failed run have two versions in their folder: a new one is
+written over the older, and readers take the one that was completed last.
 """
 
 from __future__ import annotations
@@ -12,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -92,28 +92,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df``; each task writes its own files."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+VERSIONS = ("a", "b")
+
+
+def _completed(spark: SparkSession, path: str) -> dict[str, int]:
+    """When each complete version of a replaceable table was finished. Spark marks a folder as its last step."""
+    times = {}
+    for version in VERSIONS:
+        fs, mark = _hadoop_fs(spark, f"{path}/{version}/_SUCCESS")
+        if fs.exists(mark):
+            times[version] = fs.getFileStatus(mark).getModificationTime()
+    return times
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that ``replace_table`` writes."""
+    completed = _completed(spark, path)
+    if not completed:
+        raise FileNotFoundError(f"no complete version of a table in {path}")
+    return spark.read.parquet(f"{path}/{max(completed, key=completed.get)}")
+
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows.
 
-    The result is computed completely into a run-private staging folder first;
-    a failure there leaves the old table untouched. The staging copy is then
-    written over the target and removed.
+    The rows are written once, over the version before the current one. The
+    current one stays as it is, so readers keep it until the new one is
+    complete, and for good if the run fails.
     """
-    staging = new_scratch_dir(spark, "replace")
-    write_table(df, staging, partition_by)
-    try:
-        write_table(spark.read.parquet(staging), path, partition_by)
-    finally:
-        remove_own_scratch(spark, staging)
-    return spark.read.parquet(path)
+    completed = _completed(spark, path)
+    target = f"{path}/{min(VERSIONS, key=lambda version: completed.get(version, 0))}"
+    write_table(df, target)
+    return spark.read.parquet(target)
 
 
 def replace_table_counted(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, int]:
@@ -122,9 +137,6 @@ def replace_table_counted(spark: SparkSession, df: DataFrame, path: str) -> tupl
     The count is an ``Observation`` gathered while the rows are written, so
     the data is not scanned a second time to count it.
     """
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     observed = Observation("rows_written")
     stored = replace_table(spark, df.observe(observed, F.count(F.lit(1)).alias("rows")), path)
     return stored, int(observed.get["rows"])

@@ -1,37 +1,9 @@
 """Continuous ingest of landed dump records.
 
-Files of landed records (the ``catalog_records`` schema) arrive in a landing
-folder. A Structured Streaming query reads them in micro-batches and a
-``foreachBatch`` step keeps these stores current under a root folder:
-
-* ``record_log``     every landed row with its JSON validity, partitioned by
-                     key bucket and batch id (history, for rare recomputes);
-* ``file_status``    per batch, the files seen and whether a body was broken;
-* ``key_state``      per app key the newest countable record's position and
-                     its document (or rejected body), by key bucket;
-* ``raw_documents``  the raw layer (_id, doc), by key bucket;
-* ``raw_rejects``    keys whose newest record is not an object, by bucket;
-* ``game_flat``      the flat layer, by key bucket;
-* ``genre_counts``   listed games per genre, partial per key bucket;
-* ``position_log``   positions per file (no bodies), by file bucket;
-* ``dump_audit``     running per-file landing audit, by file bucket;
-* ``batch_audit``    row counts per micro-batch.
-
-Each batch merges its own newest record per key into the key state by
-(dump_file, file_pos), so a late file of an older dump never wins, and
-rewrites only the key buckets it touches (dynamic partition overwrite). The
-cost of a batch is its own rows plus the state of those buckets, however long
-a key's history grows. Whether a file is broken is only known once all of its
-rows have arrived and batch boundaries may cut a file, so a key whose current
-record came from a file that a later batch shows to be broken is recomputed
-from the record log without that file.
-
-All writes of a batch are idempotent (the log is overwritten by bucket and
-batch id, the other stores are rewritten per touched bucket from stored
-inputs), so a batch re-run after a failure gives the same result, and the
-checkpoint makes sure no batch is skipped or applied twice. Buckets whose
-every key disappears still get rewritten, because each rewritten bucket
-carries one marker row with a NULL key; readers drop it.
+Files of landed records (the ``catalog_records`` schema) arrive in a landing folder. A Structured Streaming
+query reads them in micro-batches and adds each as a load to a record store (``ludex.plans.record_store``),
+named by its batch id. A batch that runs again after a failure replaces itself, and the checkpoint makes sure
+that none is skipped.
 """
 
 from __future__ import annotations
@@ -40,24 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ludex.functions import json_values as J
-from ludex.plans import flatten, market
+from ludex.plans import market, record_store
 from ludex.plans.staging import stage_games
 from ludex.sources.records import RECORD_COLUMNS, RECORD_SCHEMA
 
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
-OUTPUTS = ("raw", "flat", "genres", "audit")
-
-
-def key_bucket(c, buckets: int):
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
-
 
 class LandingStream:
-    """Keeps the raw layer and its derived stores current from a landing folder.
+    """Keeps a record store under ``root`` current from a landing folder.
 
-    ``outputs`` chooses what is maintained: 'raw' (raw documents and
-    rejects), 'flat', 'genres' (needs flat) and 'audit' (per-file audit).
+    ``documents`` and ``games`` say which layers are kept besides the landing audit.
     """
 
     def __init__(
@@ -66,39 +29,28 @@ class LandingStream:
         landing_dir: str,
         root: str,
         checkpoint_dir: str,
-        buckets: int = 64,
-        outputs: tuple[str, ...] = OUTPUTS,
+        documents: bool = True,
+        games: bool = True,
         max_files_per_trigger: int | None = None,
     ):
         self.spark = spark
         self.landing_dir = landing_dir
-        self.root = root.rstrip("/")
+        self.root = root
         self.checkpoint_dir = checkpoint_dir
-        self.buckets = buckets
-        self.outputs = set(outputs)
-        if "genres" in self.outputs:
-            self.outputs |= {"flat"}
-        if "flat" in self.outputs:
-            self.outputs |= {"raw"}
+        self.layers = {"documents": documents, "games": games}
         self.max_files_per_trigger = max_files_per_trigger
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    # Streaming query ---------------------------------------------------------
-
     def source(self) -> DataFrame:
         reader = self.spark.readStream.schema(RECORD_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(self.landing_dir).select(*RECORD_COLUMNS)
 
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        record_store.add_load(batch, self.root, f"batch-{batch_id}", **self.layers)
+
     def start(self, available_now: bool = True) -> StreamingQuery:
-        writer = (
-            self.source()
-            .writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", self.checkpoint_dir)
-        )
+        writer = self.source().writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
@@ -109,288 +61,32 @@ class LandingStream:
         if query.exception() is not None:
             raise query.exception()
 
-    # One micro-batch ---------------------------------------------------------
-
-    def _write(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        df.write.mode("overwrite").options(**DYNAMIC).partitionBy(*partition_by).parquet(self.path(name))
-
-    def _exists(self, name: str) -> bool:
-        from ludex.sources.tables import path_exists
-
-        return path_exists(self.spark, self.path(name))
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(
-            *RECORD_COLUMNS,
-            J.is_valid_json("body").alias("valid"),
-            key_bucket("app_key", self.buckets).alias("bucket"),
-            key_bucket("dump_file", self.buckets).alias("file_bucket"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        self._write(rows.drop("file_bucket"), "record_log", ["bucket", "batch_id"])
-        logged = spark.read.parquet(self.path("record_log")).filter(F.col("batch_id") == batch_id)
-        status = logged.groupBy("dump_file").agg((~F.min("valid")).alias("broken"))
-        self._write(status.withColumn("batch_id", F.lit(batch_id).cast("long")), "file_status", ["batch_id"])
-
-        touched: list[int] = []
-        if "raw" in self.outputs:
-            touched = self._rebuild_buckets(spark, batch_id)
-        if "audit" in self.outputs:
-            positions = rows.select(
-                "dump_file", "file_pos", "app_key", "landed_at", F.col("valid"), "file_bucket", "batch_id"
-            )
-            self._write(positions, "position_log", ["file_bucket", "batch_id"])
-            self._rebuild_audit(spark, batch_id)
-        audit = logged.agg(
-            F.count(F.lit(1)).cast("long").alias("rows"),
-            F.count_distinct("app_key").cast("long").alias("keys"),
-            F.count_if(~F.col("valid")).cast("long").alias("broken_rows"),
-        ).select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            "rows",
-            "keys",
-            "broken_rows",
-            F.lit(len(touched)).cast("long").alias("buckets_rebuilt"),
-        )
-        self._write(audit, "batch_audit", ["batch_id"])
-
-    def _broken_files(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("file_status")).filter("broken").select("dump_file").distinct()
-
-    def _markers(self, spark: SparkSession, buckets: list[int], columns: list[tuple[str, str]]) -> DataFrame:
-        rows = [tuple([None] * len(columns) + [b]) for b in buckets]
-        schema = ", ".join(f"{name} {dtype}" for name, dtype in columns) + ", bucket int"
-        return spark.createDataFrame(rows, schema)
-
-    def _rebuild_buckets(self, spark: SparkSession, batch_id: int) -> list[int]:
-        """Merge this batch's newest records into the per-key state and
-        rewrite the touched buckets of the state, raw layer and rejects.
-
-        The state holds one row per key (its newest countable record's
-        position, document or rejected body), so a batch costs its own rows
-        plus the state of the buckets it touches, however long a key's
-        history is. Only keys whose current record came from a file that this
-        batch showed to be broken are recomputed from the record log.
-        Returns the touched buckets.
-        """
-        from ludex.sources.tables import materialize, new_scratch_dir, remove_own_scratch
-
-        log = spark.read.parquet(self.path("record_log"))
-        broken = self._broken_files(spark)
-        new_broken = (
-            spark.read.parquet(self.path("file_status"))
-            .filter((F.col("batch_id") == batch_id) & F.col("broken"))
-            .select("dump_file")
-        )
-        batch_rows = log.filter(F.col("batch_id") == batch_id).join(broken, "dump_file", "left_anti")
-        state_path = self.path("key_state")
-        has_state = self._exists("key_state")
-        scratch = new_scratch_dir(spark, "stream-batch")
-        try:
-            incoming = self._newest_states(batch_rows)
-            if has_state:
-                state = spark.read.parquet(state_path).filter(F.col("app_key").isNotNull())
-                # from the log, which a batch that is run again finds as the first attempt did
-                fallback_keys = materialize(
-                    spark, log.join(new_broken, "dump_file", "left_semi").select("app_key", "bucket").distinct(),
-                    f"{scratch}/fallback_keys",
-                )
-                history = log.join(fallback_keys.select("app_key"), "app_key", "left_semi").join(
-                    broken, "dump_file", "left_anti"
-                )
-                incoming = incoming.unionByName(self._newest_states(history))
-            incoming = materialize(spark, incoming, f"{scratch}/incoming")
-            touched_df = incoming.select("bucket")
-            if has_state:
-                touched_df = touched_df.unionByName(fallback_keys.select("bucket"))
-            touched = sorted(r.bucket for r in touched_df.distinct().collect())
-            if not touched:
-                return []
-            candidates = incoming
-            if has_state:
-                kept = (
-                    state.filter(F.col("bucket").isin(touched))
-                    .join(fallback_keys.select("app_key"), "app_key", "left_anti")
-                )
-                candidates = kept.unionByName(incoming)
-            merged = (
-                candidates.groupBy("bucket", "app_key")
-                .agg(F.max(F.struct("dump_file", "file_pos", "doc", "body")).alias("s"))
-                .select("app_key", "s.dump_file", "s.file_pos", "s.doc", "s.body", "bucket")
-            )
-            merged = materialize(spark, merged, f"{scratch}/merged")
-            state_markers = self._markers(
-                spark, touched,
-                [("app_key", "string"), ("dump_file", "string"), ("file_pos", "bigint"), ("doc", "string"), ("body", "string")],
-            )
-            self._write(merged.unionByName(state_markers), "key_state", ["bucket"])
-            docs = merged.filter(F.col("doc").isNotNull()).select(F.col("app_key").alias("_id"), "doc", "bucket")
-            docs = docs.unionByName(self._markers(spark, touched, [("_id", "string"), ("doc", "string")]))
-            self._write(docs, "raw_documents", ["bucket"])
-            rejects = merged.filter(F.col("doc").isNull()).select(
-                F.lit("not_object").alias("reason"), "dump_file", "app_key", "body", "bucket"
-            )
-            rejects = rejects.unionByName(
-                self._markers(
-                    spark, touched,
-                    [("reason", "string"), ("dump_file", "string"), ("app_key", "string"), ("body", "string")],
-                )
-            )
-            self._write(rejects, "raw_rejects", ["bucket"])
-        finally:
-            remove_own_scratch(spark, scratch)
-        self._rebuild_derived(spark, touched)
-        return touched
-
-    def _newest_states(self, rows: DataFrame) -> DataFrame:
-        """Newest record per key of ``rows`` as a state row: position plus the
-        document (objects) or the rejected body (other kinds)."""
-        newest = (
-            rows.groupBy("bucket", "app_key")
-            .agg(F.max(F.struct("dump_file", "file_pos", "body")).alias("n"))
-            .select("bucket", "app_key", "n.dump_file", "n.file_pos", "n.body")
-        )
-        is_object = J.kind_of_valid("body") == "object"
-        return newest.select(
-            "app_key",
-            "dump_file",
-            "file_pos",
-            F.when(is_object, J.document_json("body", "app_key")).alias("doc"),
-            F.when(~is_object, F.col("body")).alias("body"),
-            "bucket",
-        )
-
-    def _rebuild_derived(self, spark: SparkSession, buckets: list[int]) -> None:
-        """Rewrite the flat layer and genre counts of the touched buckets."""
-        if "flat" not in self.outputs:
-            return
-        stored = spark.read.parquet(self.path("raw_documents")).filter(
-            F.col("bucket").isin(buckets) & F.col("_id").isNotNull()
-        )
-        flat = flatten.flatten_documents(stored.select("_id", "doc", "bucket"))
-        flat_with_bucket = flat.withColumn("bucket", key_bucket("game_id", self.buckets))
-        marker_cols = [
-            ("game_id", "string"), ("name", "string"), ("genres", "array<string>"), ("price", "float"),
-            ("positive", "int"), ("negative", "int"), ("estimated_owners", "string"), ("release_date", "date"),
-        ]
-        self._write(flat_with_bucket.unionByName(self._markers(spark, buckets, marker_cols)), "game_flat", ["bucket"])
-        if "genres" not in self.outputs:
-            return
-        stored_flat = spark.read.parquet(self.path("game_flat")).filter(
-            F.col("bucket").isin(buckets) & F.col("game_id").isNotNull()
-        )
-        counts = (
-            market.distinct_label_pairs(
-                stage_games(stored_flat).withColumn("bucket", key_bucket("game_id", self.buckets)), "bucket"
-            )
-            .groupBy("bucket", "genre_name")
-            .agg(F.count_distinct("game_id").cast("long").alias("game_count"))
-        )
-        counts = counts.unionByName(self._markers(spark, buckets, [("genre_name", "string"), ("game_count", "bigint")]))
-        self._write(counts, "genre_counts", ["bucket"])
-
-    def _rebuild_audit(self, spark: SparkSession, batch_id: int) -> None:
-        """Recompute the audit rows of the files seen in this batch and merge
-        them into the stored audit rows of their file buckets.
-
-        Only the positions of those files are read (bucket pruning plus a
-        semi join on the batch's file list), so the cost follows the files
-        that changed, not the whole landing history.
-        """
-        from ludex.sources.tables import materialize, new_scratch_dir, remove_own_scratch
-
-        log = spark.read.parquet(self.path("position_log"))
-        batch_files = log.filter(F.col("batch_id") == batch_id).select("file_bucket", "dump_file").distinct()
-        touched = sorted({r.file_bucket for r in batch_files.select("file_bucket").distinct().collect()})
-        if not touched:
-            return
-        positions = log.filter(F.col("file_bucket").isin(touched)).join(
-            batch_files, ["file_bucket", "dump_file"], "left_semi"
-        )
-        fresh = positions.groupBy("file_bucket", "dump_file").agg(
-            F.count(F.lit(1)).cast("long").alias("row_total"),
-            F.count_distinct("file_pos").cast("long").alias("records"),
-            F.count_distinct("app_key").cast("long").alias("key_count"),
-            F.count_distinct(F.when(~F.col("valid"), F.col("file_pos"))).cast("long").alias("broken"),
-            F.min("landed_at").alias("first_landed"),
-            F.max("landed_at").alias("last_landed"),
-        )
-        merged = fresh
-        if self._exists("dump_audit"):
-            kept = (
-                spark.read.parquet(self.path("dump_audit"))
-                .filter(F.col("file_bucket").isin(touched))
-                .join(batch_files, ["file_bucket", "dump_file"], "left_anti")
-            )
-            merged = kept.unionByName(fresh)
-        scratch = new_scratch_dir(spark, "stream-audit")
-        try:
-            self._write(materialize(spark, merged, f"{scratch}/audit"), "dump_audit", ["file_bucket"])
-        finally:
-            remove_own_scratch(spark, scratch)
-
-    # Current results ---------------------------------------------------------
-
-    def raw_documents(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("raw_documents")).filter(F.col("_id").isNotNull()).select("_id", "doc")
-
-    def raw_rejects(self) -> DataFrame:
-        keys = (
-            self.spark.read.parquet(self.path("raw_rejects"))
-            .filter(F.col("app_key").isNotNull())
-            .select("reason", "dump_file", "app_key", "body")
-        )
-        files = self._broken_files(self.spark).select(
-            F.lit("broken_file").alias("reason"),
-            "dump_file",
-            F.lit(None).cast("string").alias("app_key"),
-            F.lit(None).cast("string").alias("body"),
-        )
-        return files.unionByName(keys)
-
-    def flat(self) -> DataFrame:
-        from ludex.plans.staging import FLAT_COLUMNS
-
-        return self.spark.read.parquet(self.path("game_flat")).filter(F.col("game_id").isNotNull()).select(*FLAT_COLUMNS)
-
-    def genre_counts(self) -> DataFrame:
-        return (
-            self.spark.read.parquet(self.path("genre_counts"))
-            .filter(F.col("genre_name").isNotNull())
-            .groupBy("genre_name")
-            .agg(F.sum("game_count").cast("long").alias("game_count"))
-        )
-
-    def dump_audit(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("dump_audit")).select(
-            "dump_file", "row_total", "records", "key_count", "broken", "first_landed", "last_landed"
-        )
 
-    def batch_audit(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("batch_audit"))
+def stream_ingest_records(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str, **options) -> DataFrame:
+    """Load what has landed; return the raw document layer."""
+    LandingStream(spark, landing_dir, root, checkpoint_dir, games=False, **options).run_until_caught_up()
+    return record_store.documents(spark, root)
 
 
-def stream_ingest_records(spark, landing_dir, root, checkpoint_dir, **kw) -> DataFrame:
-    """Run the ingest stream over what has landed; return the raw layer."""
-    job = LandingStream(spark, landing_dir, root, checkpoint_dir, outputs=("raw",), **kw)
-    job.run_until_caught_up()
-    return job.raw_documents()
+def stream_flat_upsert(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str, **options) -> DataFrame:
+    """Load what has landed; return the flat layer."""
+    LandingStream(spark, landing_dir, root, checkpoint_dir, **options).run_until_caught_up()
+    return record_store.games(spark, root)
 
 
-def stream_flat_upsert(spark, landing_dir, root, checkpoint_dir, **kw) -> DataFrame:
-    job = LandingStream(spark, landing_dir, root, checkpoint_dir, outputs=("flat",), **kw)
-    job.run_until_caught_up()
-    return job.flat()
+def genre_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Listed games per genre in the store's flat layer."""
+    labels = market.distinct_label_pairs(stage_games(record_store.games(spark, root)))
+    return labels.groupBy("genre_name").agg(F.count("*").alias("game_count"))
 
 
-def stream_genre_counts(spark, landing_dir, root, checkpoint_dir, **kw) -> DataFrame:
-    job = LandingStream(spark, landing_dir, root, checkpoint_dir, outputs=("genres",), **kw)
-    job.run_until_caught_up()
-    return job.genre_counts()
+def stream_genre_counts(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str, **options) -> DataFrame:
+    """Load what has landed; return the listed games per genre."""
+    LandingStream(spark, landing_dir, root, checkpoint_dir, **options).run_until_caught_up()
+    return genre_counts(spark, root)
 
 
-def stream_dump_audit(spark, landing_dir, root, checkpoint_dir, **kw) -> DataFrame:
-    job = LandingStream(spark, landing_dir, root, checkpoint_dir, outputs=("audit",), **kw)
-    job.run_until_caught_up()
-    return job.dump_audit()
+def stream_dump_audit(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str, **options) -> DataFrame:
+    """Load the positions of what has landed; return the audit of each dump file."""
+    LandingStream(spark, landing_dir, root, checkpoint_dir, documents=False, games=False, **options).run_until_caught_up()
+    return record_store.file_audit(spark, root)

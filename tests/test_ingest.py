@@ -8,7 +8,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from ludex.plans import history, ingest
+from ludex.plans import history, ingest, record_store
+from ludex.sources.tables import read_replaced, table_path
 from tests import records_fixture as R
 
 
@@ -81,15 +82,14 @@ def test_merge_equals_full_ingest_for_any_cutoff(spark, out_dir):
     expected = R.expected_documents()
     for i, cutoff in enumerate(["2026-01-01 12:00:00", "2026-01-03 12:00:00", "2026-01-05 12:00:00", None]):
         root = f"{out_dir}/merge{i}"
-        got = {r._id: json.loads(r.doc) for r in history.merge_new_dumps(spark, records, root, cutoff, 4).collect()}
+        got = {r._id: json.loads(r.doc) for r in history.merge_new_dumps(spark, records, root, cutoff).collect()}
         assert got == expected, cutoff
-        again = {r._id: json.loads(r.doc) for r in history.merge_new_records(spark, records, root, 4).collect()}
+        record_store.add_load(records, root, "again", games=False)
+        again = {r._id: json.loads(r.doc) for r in record_store.documents(spark, root).collect()}
         assert again == expected
 
 
 def test_ingest_writes_layer_and_audit(spark, out_dir):
-    from ludex.sources.tables import table_path
-
     raw = ingest.ingest_catalog_dump(spark, R.records_df(spark), out_dir)
     assert raw.count() == len(R.expected_documents())
     audit = {r.stage: r.row_count for r in spark.read.parquet(table_path(out_dir, "ingest_audit")).collect()}
@@ -101,7 +101,7 @@ def test_ingest_writes_layer_and_audit(spark, out_dir):
         ingest.ingest_catalog_dump(spark, bad.withColumn("file_pos", F.raise_error("stop")), out_dir)
     except Exception:
         pass
-    assert spark.read.parquet(table_path(out_dir, "raw_documents")).count() == len(R.expected_documents())
+    assert read_replaced(spark, table_path(out_dir, "raw_documents")).count() == len(R.expected_documents())
 
 
 def test_document_field_profile(spark):

@@ -6,9 +6,13 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from ludex.plans import flatten, ingest
 from ludex.sources import documents, records
-from ludex.sources.tables import materialize, replace_table, table_path
+from ludex.sources.tables import read_replaced, replace_table, table_path
 
 
 def test_keyed_json_files_to_documents(spark, out_dir):
@@ -53,13 +57,16 @@ def test_document_collections_round_trip(spark, out_dir):
 
 
 def test_replace_keeps_old_table_when_the_new_one_fails(spark, out_dir):
-    from pyspark.sql import functions as F
-
     path = table_path(out_dir, "t")
-    replace_table(spark, spark.range(5), path)
-    try:
-        replace_table(spark, spark.range(3).select(F.raise_error("boom").alias("id")), path)
-    except Exception:
-        pass
-    assert spark.read.parquet(path).count() == 5
-    assert materialize(spark, spark.range(2), path).count() == 2
+    with pytest.raises(FileNotFoundError):
+        read_replaced(spark, path)
+    for rows in (5, 7, 2):
+        assert replace_table(spark, spark.range(rows), path).count() == rows
+        # some tasks finish, one fails: nothing of the new version may show
+        late = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("boom")))
+        for _ in range(2):
+            with pytest.raises(PySparkException, match="boom"):
+                replace_table(spark, spark.range(0, 100, 1, 8).select(late.alias("id")), path)
+            assert read_replaced(spark, path).count() == rows
+    grown = read_replaced(spark, path).union(spark.range(1))
+    assert replace_table(spark, grown, path).count() == read_replaced(spark, path).count() == 3
