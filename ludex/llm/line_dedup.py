@@ -1,9 +1,9 @@
 """Removing lines that many documents share, with DataFrame operations only.
 
 Lines are compared by hash. The hashes are range-partitioned together with their document, so that a line
-found in a third of all documents is spread over many tasks, and sorted by document and position. A line's
-first occurrence in each document is counted; what travels back to the documents is a bitmap of their lines,
-not text.
+found in a third of all documents is spread over many tasks, and sorted by document and position. In that
+order they are written once, for the two steps that read them. A line's first occurrence in each document is
+counted; what travels back to the documents is a bitmap of their lines, not text.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ludex.sources.tables import materialize, new_scratch_dir
+
 WHITE = " \t\n\x0b\f\r"
 WORD_BITS = 64
 
@@ -46,10 +48,11 @@ def keep_bitmaps(docs: DataFrame, min_docs: int, min_chars: int = 1, id_col: str
     by_line = keyed.select(F.xxhash64("key").alias("line"), "id", "version", "position").repartitionByRange("line", "id", "version")
 
     in_document = Window.partitionBy("line", "id", "version").orderBy("position")
-    firsts = by_line.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
-    common = firsts.groupBy("line").count().where(F.col("count") >= min_docs).select("line")
+    numbered = by_line.withColumn("first", F.row_number().over(in_document) == 1)
+    stored = materialize(docs.sparkSession, numbered, new_scratch_dir(docs.sparkSession, "lines"))
+    common = stored.where("first").groupBy("line").count().where(F.col("count") >= min_docs).select("line")
 
-    dropped = by_line.join(common, "line", "left_semi")
+    dropped = stored.join(common, "line", "left_semi")
     word = F.floor(F.col("position") / WORD_BITS).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % WORD_BITS)
     words = dropped.groupBy("id", "version", word.alias("word")).agg(F.bitwise_not(F.bit_or(bit)).alias("bits"))
