@@ -9,6 +9,8 @@ not text.
 from __future__ import annotations
 
 import string
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,15 @@ WHITE = " \t\n\x0b\f\r"
 WORD_BITS = 64
 
 
+def stripped(line: Column) -> Column:
+    """A line without white space at its ends. Few lines have any, and trimming is slow, so that is checked first."""
+    at_ends = reduce(or_, [line.startswith(c) | line.endswith(c) for c in WHITE])
+    return F.when(at_ends, F.btrim(line, F.lit(WHITE))).otherwise(line)
+
+
 def line_key(line: Column) -> Column:
     """A line without white space at its ends and with A-Z lower-cased; other letters keep their case."""
-    bare = F.btrim(line, F.lit(WHITE))
+    bare = stripped(line)
     ascii_only = F.octet_length(bare) == F.char_length(bare)
     return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
 
@@ -42,8 +50,8 @@ def keep_bitmaps(docs: DataFrame, min_docs: int, min_chars: int = 1, id_col: str
     one bit per line, without the words in which every line stays.
     """
     lines = docs.select(F.col(id_col).alias("id"), text_version(F.col(text_col)).alias("version"), F.posexplode(text_lines(F.col(text_col))).alias("position", "line"))
-    keyed = lines.withColumn("key", line_key(F.col("line"))).where(F.char_length("key") >= min_chars)
-    by_line = keyed.select(F.xxhash64("key").alias("line"), "id", "version", "position").repartitionByRange("line", "id", "version")
+    long_enough = lines.where(F.char_length(stripped(F.col("line"))) >= min_chars)
+    by_line = long_enough.select(F.xxhash64(line_key(F.col("line"))).alias("line"), "id", "version", "position").repartitionByRange("line", "id", "version")
 
     in_document = Window.partitionBy("line", "id", "version").orderBy("position")
     firsts = by_line.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
