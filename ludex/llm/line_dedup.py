@@ -57,7 +57,8 @@ def keep_bitmaps(docs: DataFrame, min_docs: int, min_chars: int = 1, id_col: str
     firsts = by_line.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
     common = firsts.groupBy("line").count().where(F.col("count") >= min_docs).select("line")
 
-    dropped = by_line.join(common, "line", "left_semi")
+    # each common line is there once; unlike a semi join, this one reads the partitioned hashes again
+    dropped = by_line.join(common, "line")
     word = F.floor(F.col("position") / WORD_BITS).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % WORD_BITS)
     words = dropped.groupBy("id", "version", word.alias("word")).agg(F.bitwise_not(F.bit_or(bit)).alias("bits"))
