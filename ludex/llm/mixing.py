@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RATE = 20.0
-"""Largest mean number of copies of a document: rarer sources stay below their target weight."""
+DRAW_RATE = 20.0
+"""Largest mean of a single draw; a document of a rarer source gets the sum of several draws."""
 
 
 def uniform(*columns: str | Column) -> Column:
@@ -17,8 +17,8 @@ def uniform(*columns: str | Column) -> Column:
 
 
 def poisson(rate: Column, u: Column) -> Column:
-    """The Poisson distribution with mean ``rate``, inverted at ``u``: the least n whose cumulative probability exceeds u."""
-    most = math.ceil(MAX_RATE + 12 * math.sqrt(MAX_RATE))
+    """The Poisson distribution with mean ``rate``, at most ``DRAW_RATE``, inverted at ``u``: the least n whose cumulative probability exceeds u."""
+    most = math.ceil(DRAW_RATE + 12 * math.sqrt(DRAW_RATE))
     start = F.struct(F.lit(0).alias("n"), F.exp(-rate).alias("p"), F.exp(-rate).alias("total"))
 
     def step(s: Column, i: Column) -> Column:
@@ -39,7 +39,7 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, alpha
         weighted = sizes.withColumn("weight", F.coalesce(F.try_element_at(given, F.col("source")), F.lit(0.0)))
     totals = weighted.agg(F.sum("size").alias("total_size"), F.sum("weight").alias("total_weight")).first()
     scale = (totals["total_size"] or 0) / (totals["total_weight"] or math.inf)
-    return weighted.select("source", F.least(F.col("weight") * scale / F.col("size"), F.lit(MAX_RATE)).alias("rate"))
+    return weighted.select("source", (F.col("weight") * scale / F.col("size")).alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, alpha: float = 0.5, seed: int = 0, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
@@ -53,7 +53,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, alpha:
     """
     rates = source_rates(docs, weights, alpha, source_col, text_col)
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("of"), uniform(F.lit(seed), F.col(id_col), F.col(text_col)).alias("u"))
-    counted = rows.join(rates, F.col("of").eqNullSafe(F.col("source"))).withColumn("copies", poisson(F.col("rate"), F.col("u")))
+    rated = rows.join(rates, F.col("of").eqNullSafe(F.col("source"))).where("rate > 0").withColumn("draws", F.ceil(F.col("rate") / DRAW_RATE))
+    # sums of Poisson draws are Poisson draws
+    draws = rated.select("row", "u", (F.col("rate") / F.col("draws")).alias("rate"), F.explode(F.sequence(F.lit(1).cast("long"), F.col("draws"))).alias("draw"))
+    counted = draws.select("row", "rate", uniform("u", "draw").alias("u")).withColumn("copies", poisson(F.col("rate"), F.col("u")))
     copies = counted.where("copies > 0").select("row", "u", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     placed = copies.select("row", F.xxhash64("u", "copy").alias("place"))
     return placed.repartition("place").sortWithinPartitions("place").select("row.*")

@@ -144,6 +144,17 @@ def test_sources_meet_their_weights(spark):
     assert all(math.isfinite(r.rate) for r in source_rates(docs).collect())
 
 
+def test_rare_sources_meet_high_weights(spark):
+    rows = [(i, f"text {i:05}", "rare" if i % 100 == 0 else "big") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for weight in (0.5, 0.9):
+        counts = {r.source: r["count"] for r in mix_sources(docs, {"rare": weight, "big": 1 - weight}).groupBy("source").count().collect()}
+        assert counts["rare"] == pytest.approx(20_000 * weight, rel=0.05) and counts["big"] == pytest.approx(20_000 * (1 - weight), rel=0.08)
+    copies = [r["count"] for r in mix_sources(docs, {"rare": 1.0}).groupBy("doc_id").count().collect()]
+    mean = sum(copies) / 200
+    assert sum((n - mean) ** 2 for n in copies) / 200 == pytest.approx(100, rel=0.35)  # draws of their own, not one draw repeated
+
+
 def test_odd_documents_can_be_mixed(docs):
     assert mix_sources(docs).columns == docs.columns
     assert mix_sources(docs).count() > 0
