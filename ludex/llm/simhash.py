@@ -186,12 +186,13 @@ def _stored(prints: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near-duplicates: of each component the row with the smallest id stays, whole.
+    """The documents without near-duplicates: of each component exactly one row stays, whole.
 
-    Rows that share that id count as one. Documents without an id stay if their component has no id at all,
-    one of them.
+    It is the one with the smallest id, and among equal ids the one whose text has the smallest hash. A row
+    without an id stays only if its component has no id at all. Null or repeated ids do not link documents.
     """
-    found = near_duplicates(docs, shingle_words, max_distance, id_col, text_col)
-    first = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
-    return rows.join(first, F.col("id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["id"]).select("row.*")
+    key = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256).alias("digest"))
+    found = near_duplicates(docs.select(key.alias("key"), F.col(text_col).alias("text")), shingle_words, max_distance, "key", "text")
+    first = found.where("key = component_id").select("key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

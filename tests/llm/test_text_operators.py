@@ -103,7 +103,16 @@ def test_near_duplicates_equal_all_pairs(docs, odd_rows):
     assert Counter(map(tuple, near_duplicates(docs).collect())) == expected
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted({v for v in least.values() if v is not None})
+    order = lambda r: (r[0] is None, r[0] or 0, hashlib.sha256((r[1] or "").encode()).hexdigest())
+    firsts = [min((r for r, g in zip(odd_rows, group) if g == one), key=order) for one in set(group)]
+    assert Counter((r.doc_id, r.text or "") for r in kept.collect()) == Counter((r[0], r[1] or "") for r in firsts)
+
+
+def test_null_and_repeated_ids_do_not_merge_documents(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(8)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:]] + [(None, texts[0]), (None, texts[5]), (8, texts[6])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(map(tuple, kept)) == Counter(rows[:8])
 
 
 def simple_measures(text: str) -> tuple:
