@@ -1,14 +1,15 @@
 """Toxicity of whole texts, scored window by window with a recurrent network trained on labelled documents.
 
-Each word enters the network as evidence numbers: for the word itself and for its first characters, the log
-ratio of how many toxic and how many clean training documents hold them. The character inputs recognise
-inflected and compound forms that training never saw. The network reads overlapping windows over the whole
+Each word enters the network as evidence numbers: for the word itself and for the runs of characters in it, the
+log ratio of how many toxic and how many clean training documents hold them; of the runs of one length the most
+toxic counts. The character inputs recognise inflected and compound forms that training never saw. The network reads overlapping windows over the whole
 text; a logistic layer turns the windows' scores into the document's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +22,10 @@ from ludex.llm.word_features import BUCKETS, KINDS, windows, word_hashes
 
 WINDOW, STRIDE = 32, 24
 HIDDEN = 6
-PART = 512
-"""Training texts that are hashed and counted at once."""
-
 SLICE_BYTES = 1_000_000
-"""Text that is scored at once; a longer text is scored alone and whole."""
+"""Text that is hashed at once, and scored at once; a longer text is scored alone and whole."""
+
+SPACE = re.compile(rb"\s")
 
 
 @dataclass
@@ -38,16 +38,38 @@ class Toxicity:
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Probability that each text is toxic; a text without words has the score of one without evidence."""
-        hashes, counts = word_hashes(texts)
-        return sigmoid(summaries(window_scores(self.network, inputs(self.evidence, hashes), counts), counts) @ self.weights)
-
-
-def inputs(evidence: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Evidence of each word (words by KINDS), and a last row without any."""
-    x = np.zeros((hashes.shape[1] + 1, KINDS), np.float32)
-    for k in range(KINDS):
-        x[:-1, k] = evidence[k][hashes[k]]
-    return x
+        x, counts = inputs(self.evidence, texts)
+        return sigmoid(summaries(window_scores(self.network, x, counts), counts) @ self.weights)
+
+
+def slices(texts: Sequence[bytes] | pa.ChunkedArray) -> Iterator[tuple[list[int], list[bytes]]]:
+    """All texts in their order, about SLICE_BYTES at once to keep memory small, with their numbers. Longer texts
+    are cut at white space, which cuts no word."""
+    owners, parts, size = [], [], 0
+    for i, text in enumerate(texts):
+        text, start = text.as_py() if isinstance(text, pa.Scalar) else text, 0
+        while start < len(text):
+            space = SPACE.search(text, start + SLICE_BYTES)
+            end = space.end() if space else len(text)
+            owners.append(i)
+            parts.append(text[start:end])
+            start, size = end, size + end - start
+            if size >= SLICE_BYTES:
+                yield owners, parts
+                owners, parts, size = [], [], 0
+    if parts:
+        yield owners, parts
+
+
+def inputs(evidence: np.ndarray, texts: Sequence[bytes] | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Evidence of each word (words by KINDS) and a last row without any; and the number of words of each text."""
+    found, counts = [], np.zeros(len(texts), np.int64)
+    for owners, parts in slices(texts):
+        kinds, words = word_hashes(parts)
+        np.add.at(counts, owners, words)
+        if words.any():
+            found.append(np.stack([np.maximum.reduceat(evidence[k][hashes], starts) for k, (hashes, starts) in enumerate(kinds)], axis=1))
+    return np.concatenate([*found, np.zeros((1, KINDS), np.float32)]), counts
 
 
 def places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,19 +98,26 @@ def summaries(scored: tuple[np.ndarray, np.ndarray], counts: np.ndarray) -> np.n
     return np.stack([np.ones(len(counts)), np.clip(np.maximum.reduceat(logits, starts), -8, 8), np.log(share / (1 - share))], axis=1)
 
 
-def evidence_of(hashes: np.ndarray, counts: np.ndarray, labels: np.ndarray, smoothing: float = 0.5) -> np.ndarray:
+def holders(texts: Sequence[bytes] | pa.ChunkedArray, labels: np.ndarray) -> np.ndarray:
+    """How many clean and how many toxic texts hold each hash (2 by KINDS by BUCKETS)."""
+    held, last = np.zeros((2, KINDS, BUCKETS)), np.full((KINDS, BUCKETS), -1)
+    for owners, parts in slices(texts):
+        kinds, words = word_hashes(parts)
+        of_word = np.repeat(owners, words)
+        for k, (hashes, starts) in enumerate(kinds):
+            owner = np.repeat(of_word, np.diff(starts, append=len(hashes)))
+            hashes, owner = np.divmod(np.unique(hashes.astype(np.int64) * len(texts) + owner), len(texts))
+            new = last[k][hashes] != owner  # a long text comes in several slices
+            last[k][hashes] = owner
+            for label in (0, 1):
+                held[label, k] += np.bincount(hashes[new & (labels[owner] == label)], minlength=BUCKETS)
+    return held
+
+
+def evidence_of(held: np.ndarray, labels: np.ndarray, smoothing: float = 0.5) -> np.ndarray:
     """Log ratio of the shares of toxic and clean texts that hold each hash, drawn towards 0 where few do."""
-    holders, ends = np.zeros((2, KINDS, BUCKETS)), np.cumsum(counts)
-    for at in range(0, len(counts), PART):  # by part, to keep memory small
-        part = counts[at : at + PART]
-        words, owner = slice(ends[at] - counts[at], ends[at] + part[1:].sum()), np.repeat(np.arange(len(part)), part)
-        for k in range(KINDS):
-            pairs = np.unique(hashes[k, words].astype(np.int64) * PART + owner)
-            toxic = labels[at + pairs % PART] == 1
-            for label, of_label in ((0, ~toxic), (1, toxic)):
-                holders[label, k] += np.bincount(pairs[of_label] // PART, minlength=BUCKETS)
     odds = max(labels.sum(), 1) / max((1 - labels).sum(), 1)
-    return np.clip(np.log((holders[1] + smoothing * odds) / (holders[0] * odds + smoothing * odds)), -4, 6).astype(np.float32)
+    return np.clip(np.log((held[1] + smoothing * odds) / (held[0] * odds + smoothing * odds)), -4, 6).astype(np.float32)
 
 
 def logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -102,22 +131,15 @@ def logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) ->
     return weights
 
 
-def all_word_hashes(texts: Sequence[bytes] | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """``word_hashes`` of many texts, part by part."""
-    parts = [texts[i : i + PART] for i in range(0, len(texts), PART)]
-    found = [word_hashes(part.to_pylist() if isinstance(part, pa.ChunkedArray) else part) for part in parts]
-    return np.concatenate([h for h, _ in found], axis=1), np.concatenate([c for _, c in found])
-
-
 def fit(texts: Sequence[bytes] | pa.ChunkedArray, labels: np.ndarray, steps: int = 250) -> Toxicity:
     """Train on labelled texts in random order. Each half of them is read with evidence from the other half, so
     that the network learns how far evidence holds on texts it was not counted on."""
-    hashes, counts = all_word_hashes(texts)
     labels = np.asarray(labels, np.float64)
-    half, middle = len(counts) // 2, counts[: len(counts) // 2].sum()
-    x = np.zeros((hashes.shape[1] + 1, KINDS), np.float32)
-    x[:middle] = inputs(evidence_of(hashes[:, middle:], counts[half:], labels[half:]), hashes[:, :middle])[:-1]
-    x[middle:] = inputs(evidence_of(hashes[:, :middle], counts[:half], labels[:half]), hashes[:, middle:])
+    halves = slice(0, len(labels) // 2), slice(len(labels) // 2, len(labels))
+    held = [holders(texts[half], labels[half]) for half in halves]
+    read = [inputs(evidence_of(other, labels[counted]), texts[half]) for half, other, counted in zip(halves, held[::-1], halves[::-1])]
+    x, counts = np.concatenate([read[0][0][:-1], read[1][0]]), np.concatenate([n for _, n in read])
+    del read
     at, there, owner = places(counts)
     # a toxic text is toxic somewhere: its window with the strongest evidence is the example
     strength = x.max(axis=1)[at].max(axis=0)
@@ -129,7 +151,7 @@ def fit(texts: Sequence[bytes] | pa.ChunkedArray, labels: np.ndarray, steps: int
     network = train(x[at[:, rows]], there[:, rows], labels[owner[rows]], HIDDEN, steps)
     del at, there, strength, order
     weights = logistic(summaries(window_scores(network, x, counts), counts), labels)
-    return Toxicity(evidence_of(hashes, counts, labels), network, weights)
+    return Toxicity(evidence_of(held[0] + held[1], labels), network, weights)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, per_class: int, id_col: str, text_col: str, label_col: str) -> DataFrame:

@@ -1,51 +1,81 @@
-"""Words of texts as numbers: hashes of each word and of its first characters, by whole arrays of bytes."""
+"""Words of texts as numbers: hashes of each word and of the character runs in it, by whole arrays of characters.
+
+In scripts that are written without spaces every character counts as a word, and its runs go on into the
+characters after it.
+"""
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 import numpy as np
 
-PREFIXES = (4, 6, 7)
-"""Lengths in bytes of the leading characters that are hashed besides the word."""
+GRAMS = ((4, 2), (6, 3), (7, 4))
+"""Lengths in characters of the runs that are hashed besides the word: within words, and in unspaced scripts."""
 
-WORD_BYTES = 24
-"""Bytes that tell words apart; longer words that agree so far and in length are taken for one."""
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA9E0, 0xA9FF), (0xAA60, 0xAA7F), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF))
+"""First and last characters of Thai, Lao, Burmese, Khmer, Tai scripts, kana and Chinese characters."""
 
 BUCKETS = 1 << 18
 """Hash values per kind of input."""
 
-KINDS = 1 + len(PREFIXES)
+KINDS = 1 + len(GRAMS)
 
 
-def lowered(data: np.ndarray) -> np.ndarray:
-    """UTF-8 bytes with A-Z and the accented capitals of Latin-1 in lower case, and 0 for all that is no letter."""
-    table = np.arange(256, dtype=np.uint8)
-    table[:128] = 0
-    for first in b"Aa":
-        table[first : first + 26] = np.arange(ord("a"), ord("a") + 26)
-    out = table[data]
-    accented = np.flatnonzero((data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3) & (data[1:] != 0x97)) + 1
-    out[accented] += 0x20
-    return out
+@cache
+def letter_tables() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: the lower-case letter, or 0 for what parts words; and whether its script is unspaced.
+
+    Of ASCII only letters belong to words, of the rest all but punctuation, spaces and control characters.
+    """
+    lower = np.arange(0x110000, dtype=np.uint32)
+    for code in range(0x20000):  # no character beyond has a case or parts words
+        char = chr(code)
+        if unicodedata.category(char)[0] in "PZ" or unicodedata.category(char) == "Cc" or code < 128 and not char.isalpha():
+            lower[code] = 0
+        elif len(small := char.lower()) == 1:
+            lower[code] = ord(small)
+    unspaced = np.zeros(0x110000, bool)
+    for first, last in UNSPACED:
+        unspaced[first : last + 1] = True
+    return lower, unspaced & (lower > 0)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (KINDS by words) of all words, and the number of words of each text. Words are runs of letters."""
-    data = np.frombuffer(b"\n".join([*texts, b""]) + bytes(WORD_BYTES), np.uint8)
-    letters = lowered(data)
+def word_hashes(texts: list[bytes]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """For each kind of input the hashes of all words, one after the other, and where each word's begin; and the
+    number of words of each text. Bytes that are no UTF-8 count as letters."""
+    lower, unspaced = letter_tables()
+    decoded = [t.decode("utf-8", "surrogateescape") for t in texts]
+    codes = np.frombuffer("\n".join([*decoded, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    letters, dense = lower[codes], unspaced[codes]
     inside = letters > 0
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    edges = np.r_[0, edges] if inside[0] else edges
-    starts, ends = edges[::2], edges[1::2]
-    text_ends = np.cumsum([len(t) + 1 for t in texts])
-    counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
-    hashes, h = np.empty((KINDS, len(starts)), np.int32), np.zeros(len(starts), np.uint32)
-    lengths = ends - starts
-    for i in range(WORD_BYTES):
-        h = (h ^ np.where(i < lengths, letters[starts + i], 0)) * np.uint32(16777619) + np.uint32(i)
-        if i + 1 in PREFIXES:
-            hashes[1 + PREFIXES.index(i + 1)] = (h * np.uint32(2654435761)) >> np.uint32(14)
-    hashes[0] = ((h + lengths.astype(np.uint32)) * np.uint32(2654435761)) >> np.uint32(14)
-    return hashes, counts
+    breaks = np.r_[True, (inside[1:] != inside[:-1]) | (dense[1:] != dense[:-1])] if len(codes) else inside
+    at = np.flatnonzero(inside)
+    text_ends = np.cumsum([len(t) + 1 for t in decoded])
+    letters, dense, run_starts = letters[at], dense[at], np.flatnonzero(breaks[at])
+    first = breaks[at] | dense
+    starts = np.flatnonzero(first)
+    counts = np.diff(np.searchsorted(at[starts], text_ends), prepend=0)
+    runs = np.diff(run_starts, append=len(at))
+    left = np.repeat((run_starts + runs).astype(np.int32), runs) - np.arange(len(at), dtype=np.int32)
+    lengths = np.diff(starts, append=len(at))
+    place = np.arange(len(at), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)
+    powers = np.multiply.accumulate(np.full(lengths.max(initial=0) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    whole = np.add.reduceat(letters * powers[place], starts) if len(starts) else np.zeros(0, np.uint64)
+    kinds = [(((whole ^ whole >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(46)).astype(np.int32), np.arange(len(starts)))]
+    mixed, h = np.r_[letters, np.zeros(GRAMS[-1][0], np.uint32)], np.zeros(len(at), np.uint32)
+    grams = np.empty((len(GRAMS), len(at)), np.int32)
+    for i in range(GRAMS[-1][0]):
+        h = (h ^ mixed[i : i + len(at)] * (left > i)) * np.uint32(16777619) + np.uint32(i)
+        for k, sizes in enumerate(GRAMS):
+            for size, where in zip(sizes, (~dense, dense)):
+                if i + 1 == size:
+                    np.copyto(grams[k], (h * np.uint32(2654435761) >> np.uint32(14)).astype(np.int32), where=where)
+    for k, (size, _) in enumerate(GRAMS):
+        held = first | (left >= size)  # a shorter word is one run
+        kinds.append((grams[k][held], np.flatnonzero(first[held])))
+    return kinds, counts
 
 
 def windows(counts: np.ndarray, length: int, stride: int) -> tuple[np.ndarray, np.ndarray]:

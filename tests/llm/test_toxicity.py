@@ -7,9 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from ludex.llm import toxicity
 from ludex.llm.recurrent import forward, gradients, initial
-from ludex.llm.toxicity import drop_toxic, fit, score_toxicity, train_toxicity
-from ludex.llm.word_features import WORD_BYTES, windows, word_hashes
+from ludex.llm.toxicity import drop_toxic, fit, holders, score_toxicity, train_toxicity
+from ludex.llm.word_features import windows, word_hashes
 
 
 def test_gradients_equal_differences():
@@ -29,14 +30,52 @@ def test_gradients_equal_differences():
 
 
 def test_words_and_windows():
-    hashes, counts = word_hashes([x.encode() for x in ("Élan vital!", "", "élan, VITAL", "..", "a" * WORD_BYTES + "b", "a" * WORD_BYTES + "bc")])
-    assert counts.tolist() == [2, 0, 2, 0, 1, 1]
-    assert (hashes[:, :2] == hashes[:, 2:4]).all() and hashes[0, 4] != hashes[0, 5]
+    long = "a" * 24
+    kinds, counts = word_hashes([x.encode() for x in ("Élan vital!", "", "élan, VITAL", "..", long + "b", long + "bc", long + "cb")])
+    assert counts.tolist() == [2, 0, 2, 0, 1, 1, 1]
+    for hashes, starts in kinds:
+        words = [x.tolist() for x in np.split(hashes, starts[1:])]
+        assert words[:2] == words[2:4] and words[4] != words[5] != words[6]
     first, owner = windows(np.array([0, 5, 32, 33, 100]), 32, 24)
     assert owner.tolist() == [0, 1, 2, 3, 3, 4, 4, 4, 4]
     assert (first - np.array([0, 0, 5, 37, 37, 70, 70, 70, 70])).tolist() == [0, 0, 0, 0, 24, 0, 24, 48, 72]
 
 
+def test_unicode_punctuation_parts_words_and_unspaced_scripts_are_read_by_character():
+    kinds, counts = word_hashes(["élan“vital”—élan\u3000vital".encode(), "你好，世界".encode(), "สวัสดี".encode(), b"caf\xe9 \xff"])
+    assert counts.tolist() == [4, 4, 6, 2]
+    words = kinds[0][0]
+    assert (words[:2] == words[2:4]).all() and len(set(words[4:8].tolist())) == 4
+
+
+def test_insults_count_wherever_they_stand():
+    rng = random.Random(7)
+    latin, han = [x + y for x in ("ba", "ke", "li", "mo", "nu") for y in ("ra", "so", "ti")], [chr(c) for c in range(0x4E00, 0x4E50)]
+    texts, labels = [], []
+    for i in range(600):
+        bad, spaced = i % 3 == 0, i % 2 == 0
+        words = ["".join(rng.choices(latin, k=3)) for _ in range(30)] if spaced else rng.choices(han, k=60)
+        if bad:
+            words[rng.randrange(len(words))] = "schnork" if spaced else "龘靐"  # made-up insults
+        texts.append((" " if spaced else "").join(words).encode())
+        labels.append(int(bad))
+    model = fit(texts, np.array(labels))
+    compound, passage = " ".join(["barakesolira"] * 20), "".join(rng.choices(han, k=300))
+    low = model.scores([compound.encode(), passage.encode()])
+    high = model.scores([f"{compound} nutimosobaraschnork".encode(), f"{passage}龘靐{han[0]}".encode()])
+    assert (low < 0.5).all() and (high > 0.5).all()
+
+
+def test_long_texts_are_hashed_in_slices_with_the_same_result(monkeypatch):
+    rng = random.Random(3)
+    texts = [made_up(rng, i % 2 == 0, 200).encode() for i in range(20)] + [b"", b" "]
+    labels = np.arange(22) % 2
+    whole, model = holders(texts, labels), fit(texts, labels)
+    scores = model.scores(texts)
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 100)
+    assert (holders(texts, labels) == whole).all() and (model.scores(texts) == scores).all()
+
+
 def made_up(rng: random.Random, toxic: bool, words: int) -> str:
     """Nonsense prose; toxic texts hold made-up insults, some with endings seen nowhere else."""
     syllables = ["ba", "ke", "li", "mo", "nu", "ra", "so", "ti"]
