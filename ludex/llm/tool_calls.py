@@ -39,14 +39,16 @@ def canonical(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def message(name: str | None, call_id: str | None, arguments: str | None, result: str | None, schemas: dict[str, dict]) -> tuple[str | None, str | None]:
+def message(name: str | None, call_id: str | None, arguments: str | None, results: list[str], schemas: dict[str, dict]) -> tuple[str | None, str | None]:
     """The linked call as canonical JSON, or what is wrong with its arguments."""
     if name not in schemas:
         return None, "unknown tool"
     try:
         value = json.loads(arguments or "")
-        problem = mismatch(value, schemas[name])
-        return (None, problem) if problem else (canonical({"call": {"id": call_id, "name": name, "arguments": value}, "result": result}), None)
+        if problem := mismatch(value, schemas[name]):
+            return None, problem
+        linked = {"call": {"id": call_id, "name": name, "arguments": value}, "result": results[0] if results else None}
+        return canonical(linked | ({"other_results": results[1:]} if results[1:] else {})), None
     except (ValueError, RecursionError):
         return None, "arguments are not JSON"
 
@@ -79,24 +81,25 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     JSON; where it is null, ``problem`` says why: no id, a repeated id, a circle, no result, an unknown tool,
     or arguments that are not JSON or break the tool's schema.
 
-    Equal rows count once. Calls that share an id give one row, a problem. Of several results the first in text
-    order counts. An ``after`` that names no call of the conversation is ignored. A null conversation is one of
-    its own. Other columns are not read.
+    Equal rows count once. Calls that share an id give one row, a problem. Of several different results
+    the first in text order is the message's ``result``, and ``other_results`` lists the rest in that order; a
+    null one is written only if there is no other. An ``after`` that names no call of the conversation is
+    ignored. A null conversation is one of its own. Other columns are not read.
     """
     conv, call = F.coalesce(F.to_json(F.struct("conv_id")), F.lit("")).alias("conv"), F.col("call_id").cast("string").alias("call")
     body = F.struct("name", "arguments", F.col("after").cast("string").alias("after"))
     all_calls = calls.select("conv_id", conv, call, body.alias("body"))
     distinct = all_calls.where("call is not null").groupBy("conv", "call").agg(F.first("conv_id").alias("conv_id"), F.min("body").alias("body"), (F.min("body") != F.max("body")).alias("repeated"))
-    answers = results.where("call_id is not null").groupBy(conv, call).agg(F.min("content").alias("result"), F.lit(True).alias("answered"))
+    answers = results.where("call_id is not null").groupBy(conv, call).agg(F.array_sort(F.collect_set("content")).alias("results"))
     depths = call_depths(distinct.select("conv", "call", "body.after"))
     linked = distinct.join(answers.hint("shuffle_hash"), ["conv", "call"], "left").join(depths, ["conv", "call"])
-    fault = F.when(F.col("repeated"), "repeated id").when(F.col("depth").isNull(), "calls depend on each other").when(F.col("answered").isNull(), "no result")
-    rows = linked.select("conv_id", "call", "depth", "body.name", "body.arguments", "result", fault.alias("fault"))
-    nameless = all_calls.where("call is null").distinct().select("conv_id", "call", F.lit(0).alias("depth"), "body.name", "body.arguments", F.lit(None).cast("string").alias("result"), F.lit("no id").alias("fault"))
+    fault = F.when(F.col("repeated"), "repeated id").when(F.col("depth").isNull(), "calls depend on each other").when(F.col("results").isNull(), "no result")
+    rows = linked.select("conv_id", "call", "depth", "body.name", "body.arguments", "results", fault.alias("fault"))
+    nameless = all_calls.where("call is null").distinct().select("conv_id", "call", F.lit(0).alias("depth"), "body.name", "body.arguments", F.lit(None).cast("array<string>").alias("results"), F.lit("no id").alias("fault"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch[c].to_pylist() for c in ("name", "call", "arguments", "result", "fault")]
+            columns = [batch[c].to_pylist() for c in ("name", "call", "arguments", "results", "fault")]
             found = [(None, fault) if fault else message(*row, schemas) for *row, fault in zip(*columns)]
             texts = [pa.array([x[i] for x in found], "string") for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch["conv_id"], batch["call"], batch["depth"], *texts], ["conv_id", "call_id", "depth", "message", "problem"])

@@ -36,6 +36,15 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert json.loads(found[2, "z"].message)["result"] == "later"
 
 
+def test_all_results_of_a_call_are_written(spark):
+    calls = spark.createDataFrame([(1, c, "add", '{"a":1}', None, 0) for c in ("many", "same", "none")], CALLS)
+    results = [(1, "many", x, 0) for x in ("b", "c", "a", "b", None)] + [(1, "same", "b", 0)] * 2 + [(1, "none", None, 0)]
+    found = {r.call_id: json.loads(r.message) for r in link_tool_calls(calls, spark.createDataFrame(results, RESULTS), SCHEMAS).collect()}
+    assert found["many"]["result"] == "a" and found["many"]["other_results"] == ["b", "c"]
+    assert found["same"]["result"] == "b" and found["none"]["result"] is None
+    assert "other_results" not in found["same"] and "other_results" not in found["none"]
+
+
 def test_schema_rules():
     assert mismatch({"a": 1, "c": 2}, SCHEMAS["add"]) == "arguments.c is unknown"
     assert mismatch({"b": []}, SCHEMAS["add"]) == "arguments.a is missing"
