@@ -11,6 +11,7 @@ from ludex.llm.line_dedup import drop_common_lines
 from ludex.llm.mixing import mix_sources
 from ludex.llm.neighbours import nearest_neighbours
 from ludex.llm.packing import pack
+from ludex.llm.passages import drop_repeated_passages
 from ludex.llm.quality_rules import apply_rules
 from ludex.llm.simhash import near_duplicates
 from ludex.llm.token_counts import count_tokens
@@ -87,3 +88,9 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality measures of each document and whether it passes the rules."""
     return apply_rules(read_table(spark, tables, "documents"))
+
+
+def passage_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of each document, how many go because they lie in 35 words found elsewhere, and a digest of the rest."""
+    kept = drop_repeated_passages(read_table(spark, tables, "documents").select("doc_id", "text"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
