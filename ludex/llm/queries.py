@@ -12,6 +12,7 @@ from ludex.llm.mixing import mix_sources
 from ludex.llm.neighbours import nearest_neighbours
 from ludex.llm.packing import pack
 from ludex.llm.passages import drop_repeated_passages
+from ludex.llm.phrases import collocations
 from ludex.llm.quality_rules import apply_rules
 from ludex.llm.simhash import near_duplicates
 from ludex.llm.token_counts import count_tokens
@@ -94,3 +95,8 @@ def passage_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Words of each document, how many go because they lie in 35 words found elsewhere, and a digest of the rest."""
     kept = drop_repeated_passages(read_table(spark, tables, "documents").select("doc_id", "text"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_mining(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, of up to five words that occur 100 times or more."""
+    return collocations(read_table(spark, tables, "documents"), min_count=100, max_words=5, top=2000)
