@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.sources.tables import checkpoint_root
@@ -62,20 +62,34 @@ def word_counts(docs: DataFrame, min_chars: int = 5, min_count: int = 3, text_co
 
 def close_words(words: DataFrame) -> DataFrame:
     """Every two words of ``word``, ``n`` that are one inserted, deleted or replaced character apart, once:
-    ``a``, ``a_n``, ``b``, ``b_n``."""
+    ``a``, ``a_n``, ``b``, ``b_n``.
+
+    A half such as a common ending belongs to very many words. What remains of them besides it differs by one edit
+    and so begins or ends alike; words are joined by that letter too, which keeps such groups small.
+    """
     size, half = F.char_length("word"), F.floor(F.col("size") / 2).cast("int")
-    first, second = F.substring("word", F.lit(1), half), F.substring("word", half + 1, F.col("size"))
-    chunk = lambda text, part: F.struct(text.alias("chunk"), F.lit(part).alias("part"))
-    longer = words.select("word", "n", size.alias("size")).select(
-        F.col("word").alias("a"), F.col("n").alias("a_n"), "size", first.alias("head"), F.inline(F.array(chunk(first, 1), chunk(second, 2)))
-    )
+    letter = lambda rest, at: F.when(F.col("size") > 3, F.substring(rest, at, 1)).otherwise("")
+
+    def chunks(split: Column) -> list[Column]:
+        """The first ``split`` characters and the others as chunks, each with the first and the last letter besides it."""
+        halves = F.substring("word", F.lit(1), split), F.substring("word", split + 1, F.col("size"))
+        return [
+            F.struct(halves[part].alias("chunk"), F.lit(part).alias("part"), F.lit(at).alias("end"), letter(halves[1 - part], at).alias("letter"), letter(halves[1 - part], 1).alias("first"))
+            for part in (0, 1) for at in (1, -1)
+        ]
+
+    head = F.substring("word", F.lit(1), half).alias("head")
+    longer = words.select("word", "n", size.alias("size")).select(F.col("word").alias("a"), F.col("n").alias("a_n"), "size", head, F.inline(F.array(*chunks(half))))
+    longer = longer.withColumnRenamed("first", "a_first")
     # grams of a word as halves of one that is as long or has one character more
     sizes = words.select("word", "n", size.alias("own"), F.explode(F.array(size, size + 1)).alias("size"))
-    shifted = F.substring("word", half + 1 + F.col("own") - F.col("size"), F.col("size"))
-    shorter = sizes.select(F.col("word").alias("b"), F.col("n").alias("b_n"), "own", "size", F.inline(F.array(chunk(first, 1), chunk(shifted, 2))))
-    one_edit = F.levenshtein("a", "b", 1) == 1
-    once = ((F.col("own") < F.col("size")) | (F.col("a") < F.col("b"))) & ((F.col("part") == 1) | ~F.col("b").startswith(F.col("head")))
-    return longer.join(shorter, ["chunk", "part", "size"]).where(once & one_edit).select("a", "a_n", "b", "b_n")
+    shifted = half + F.col("own") - F.col("size")
+    grams = chunks(half)[:2] + chunks(shifted)[2:]
+    shorter = sizes.select(F.col("word").alias("b"), F.col("n").alias("b_n"), "own", "size", F.inline(F.array(*grams)))
+
+    found_once = ((F.col("own") < F.col("size")) | (F.col("a") < F.col("b"))) & ((F.col("part") == 0) | ~F.col("b").startswith(F.col("head"))) & ((F.col("end") == 1) | (F.col("a_first") != F.col("first")))
+    joined = longer.join(shorter, ["chunk", "part", "size", "end", "letter"])
+    return joined.where(found_once & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def test_same_as_comparing_all_words(spark):
     rng = random.Random(3)
     words = {"".join(rng.choices("abé", k=rng.randint(5, 8))) for _ in range(500)}
     words |= {"inter" + "".join(rng.choices("xyz", k=rng.randint(3, 5))) for _ in range(100)} | {"aaaaa", "aaaaaa", "日本日本日", "日本日本"}
+    words |= {"".join(rng.choices("ab", k=rng.randint(2, 4))) for _ in range(30)}
     counts = {w: rng.choice([1, 2, 3, 5, 10, 20, 40, 80, 300]) for w in words}
     rows = spark.createDataFrame([*counts.items(), (None, 7)], "word string, n long").repartition(4)
     found = {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in spelling_variants(rows).collect()}
