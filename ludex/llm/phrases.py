@@ -11,7 +11,7 @@ list many times more than occur, and ever more as a corpus grows.
 
 from __future__ import annotations
 
-import re
+import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -28,9 +28,12 @@ from ludex.llm.double_array import ROOT, DoubleArray
 from ludex.sources.tables import materialize, new_scratch_dir
 
 BREAK = b"."
-"""Stands for a run of the characters that end a piece of text; no word holds them."""
+"""Stands for a character that ends a piece of text; no word holds one."""
 
-BREAKS = re.compile(rb"[.,;:!?\n\x0b\x0c\r]+")
+BREAKS = b".,;:!?\n\x0b\x0c\r"
+
+PLAIN = bytes.maketrans(BREAKS + string.ascii_uppercase.encode(), b"\n" * len(BREAKS) + string.ascii_lowercase.encode())
+"""Lower-cases A-Z and makes all breaks line ends."""
 
 BLOCK = 400_000
 """Phrases in one trie. If there are more, the texts are read once for each block of them."""
@@ -44,9 +47,9 @@ CHUNK, HELD = 1 << 19, 1 << 22
 COUNTS = "lang string, phrase string, n long"
 
 
-def tokens(text: str | None) -> list[bytes]:
+def tokens(text: bytes | None) -> list[bytes]:
     """Words, with A-Z in lower case, and breaks."""
-    return BREAKS.sub(b" . ", (text or "").encode().lower()).split()
+    return (text or b"").translate(PLAIN).replace(b"\n", b" . ").split()
 
 
 def count_rows(langs: pa.Array, phrases: pa.Array, counts: pa.Array) -> pa.RecordBatch:
@@ -201,7 +204,7 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
     """
     spark = docs.sparkSession
     folder = new_scratch_dir(spark, "phrases")
-    texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
+    texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
     words = materialize(spark, count_words(texts), f"{folder}/words")
     levels = [words.where(F.col("n") >= min_count)]
     for length in range(2, max_words + 1):

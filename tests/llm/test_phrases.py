@@ -60,9 +60,9 @@ def test_small_limits_change_nothing(spark, monkeypatch):
     for name, value in (("HELD", 50), ("CHUNK", 20), ("MAX_WORDS", 5)):
         monkeypatch.setattr(phrases, name, value)
     rows = make_rows()[:40]
-    texts = spark.createDataFrame([("und" if x is None else x, t) for x, t in rows], "lang string, text string").coalesce(1)
+    texts = spark.createDataFrame([("und" if x is None else x, t) for x, t in rows], "lang string, text string").withColumn("text", F.col("text").cast("binary")).coalesce(1)
     words = phrases.count_words(texts)
-    assert {r.phrase: r.n for r in words.where("lang = 'fr'").collect()} == Counter(w.decode() for x, t in rows if x == "fr" for w in phrases.tokens(t) if w != b".")
+    assert {r.phrase: r.n for r in words.where("lang = 'fr'").collect()} == Counter(w.decode() for x, t in rows if x == "fr" for w in phrases.tokens(t and t.encode()) if w != b".")
     trie = phrases.PhraseTrie(*zip(*[(r.lang, r.phrase) for r in words.where("n > 3").collect()]), complete=True)
     counts = Counter()
     for batch in trie.count(texts.toArrow().to_batches(max_chunksize=7)):
