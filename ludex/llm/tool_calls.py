@@ -15,11 +15,19 @@ from ludex.sources.tables import checkpoint_root
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
+def is_kind(value: Any, kind: str) -> bool:
+    """Whether a JSON value has a schema's type. Whole numbers may be written with a fraction of zero."""
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES.get(kind, ())) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
 def mismatch(value: Any, schema: dict, path: str = "arguments") -> str | None:
     """The first way in which a value breaks a schema (type, enum, required, properties, additionalProperties, items)."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-        return f"{path} is no {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(is_kind(value, kind) for kind in kinds):
+        return f"{path} is no {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{path} is none of the allowed values"
     if isinstance(value, dict):
@@ -45,10 +53,13 @@ def message(name: str | None, call_id: str | None, arguments: str | None, result
         return None, "unknown tool"
     try:
         value = json.loads(arguments or "")
+        canonical(value).encode()  # half a surrogate pair is no text
         if problem := mismatch(value, schemas[name]):
             return None, problem
         linked = {"call": {"id": call_id, "name": name, "arguments": value}, "result": results[0] if results else None}
         return canonical(linked | ({"other_results": results[1:]} if results[1:] else {})), None
+    except UnicodeEncodeError:
+        return None, "arguments hold a character that is no text"
     except (ValueError, RecursionError):
         return None, "arguments are not JSON"
 

@@ -19,6 +19,7 @@ from ludex.llm.packing import pack
 from ludex.llm.quality_rules import apply_rules, standard_rules
 from ludex.llm.queries import tokenizer_json
 from ludex.llm.simhash import drop_near_duplicates, near_duplicates
+from ludex.llm.token_cache import TokenCache
 from ludex.llm.token_counts import count_tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -60,6 +61,14 @@ def test_token_counts_equal_the_tokenizers(docs, odd_rows, tokenizer_dir):
     assert Counter(map(tuple, count_tokens(docs, content).collect())) == expected
 
 
+def test_every_character_has_the_tokenizers_ids(tokenizer_dir):
+    content = tokenizer_json("word_bpe_49k.json", tokenizer_dir)
+    tokenizer, cache = Tokenizer.from_str(content), TokenCache(content)
+    texts = [f"a{chr(c)}b {chr(c)} x" for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, e in zip(texts, expected) if cache.encode(t) != array("I", e.ids).tobytes()] == []
+
+
 @pytest.mark.parametrize("size", [2048, 64])
 def test_packed_sequences_hold_every_id_once(docs, odd_rows, tokenizer_dir, size):
     content = tokenizer_json("word_bpe_49k.json", tokenizer_dir)

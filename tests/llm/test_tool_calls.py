@@ -6,7 +6,7 @@ import json
 
 from ludex.llm.tool_calls import link_tool_calls, mismatch
 
-SCHEMAS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}, "b": {"type": "array", "items": {"type": "number"}}}, "additionalProperties": False}}
+SCHEMAS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}, "b": {"type": "array", "items": {"type": "number"}}}, "additionalProperties": False}, "note": {"properties": {"text": {"type": ["string", "null"]}}}}
 CALLS = "conv_id long, call_id string, name string, arguments string, after string, result int"
 RESULTS = "conv_id long, call_id string, content string, depth int"
 
@@ -18,6 +18,7 @@ def test_calls_are_linked_ordered_and_checked(spark):
         (2, "lost", "add", '{"a":1}', None, 0), (2, "twice", "add", '{"a":1}', None, 0), (2, "twice", "add", '{"a":2}', None, 0),
         (2, "broken", "add", '{"a":', None, 0), (2, "kind", "add", '{"a":true}', None, 0), (2, "tool", "sub", "{}", None, 0),
         (2, None, "add", '{"a":1}', None, 0), (None, "n", "add", '{"a":1}', None, 0), (2, "nan", "add", '{"a":1,"b":[NaN]}', None, 0), (2, "null", None, None, None, 0),
+        (2, "half", "note", '{"text":"\\ud800"}', None, 0), (2, "list", "note", '{"text":null}', None, 0), (2, "whole", "add", '{"a":1.0}', None, 0), (2, "part", "add", '{"a":1.5}', None, 0),
     ]
     results = [(c[0], c[1], f"é{c[1]}", 1) for c in chain + odd if c[1] != "lost"] + [(2, "z", "later", 1), (3, "c1", "elsewhere", 1)]
     calls = spark.createDataFrame(chain + odd + chain[:3], CALLS).repartition(4)
@@ -32,6 +33,7 @@ def test_calls_are_linked_ordered_and_checked(spark):
         "x": "calls depend on each other", "y": "calls depend on each other", "z": None, "lost": "no result", "twice": "repeated id",
         "broken": "arguments are not JSON", "kind": "arguments.a is no integer", "tool": "unknown tool", None: "no id", "n": None,
         "nan": "arguments are not JSON", "null": "unknown tool",
+        "half": "arguments hold a character that is no text", "list": None, "whole": None, "part": "arguments.a is no integer",
     }
     assert json.loads(found[2, "z"].message)["result"] == "later"
 
@@ -49,6 +51,7 @@ def test_schema_rules():
     assert mismatch({"a": 1, "c": 2}, SCHEMAS["add"]) == "arguments.c is unknown"
     assert mismatch({"b": []}, SCHEMAS["add"]) == "arguments.a is missing"
     assert mismatch({"a": 1, "b": [1, "x"]}, SCHEMAS["add"]) == "arguments.b[1] is no number"
+    assert mismatch(1, {"type": ["string", "null"]}) == "arguments is no string or null"
     assert mismatch("x", {"enum": ["y"]}) == "arguments is none of the allowed values"
 
 
