@@ -151,31 +151,20 @@ def document_json(body: str | Column, key: str | Column) -> Column:
     return F.to_json(F.map_concat(F.create_map(F.lit("_id"), col_of(key).cast("variant")), others))
 
 
-def _even(value: Column) -> Column:
-    """The value, a number as a double, so that 10 and 1e1 come out alike."""
-    return F.when(variant_kind(value) == "number", F.try_variant_get(value, "$", "double").cast("variant")).otherwise(value)
-
-
-def _last_wins(fields: Column) -> Column:
-    """Entries of a field map in key order, each key with its last value."""
-    empty = F.array().cast("array<struct<key:string,value:variant>>")
-    last = F.aggregate(F.map_entries(fields), empty, lambda kept, e: F.concat(F.filter(kept, lambda k: k["key"] != e["key"]), F.array(e)))
-    return F.array_sort(last, lambda a, b: F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0))
+UNEVEN = r"(^|[\[:,])[ \t\n\r]*-?[0-9]+(\.[0-9]*0[ \t\n\r]*([,\]}]|$)|(\.[0-9]+)?[eE]|[0-9]{30})"
+"""Finds numbers that can be written in a shorter way, such as 10.0 and 1e1, at any depth."""
 
 
 def canonical_json(body: str | Column) -> Column:
-    """Text that is equal for equal JSON values: fields in key order, no
-    spacing, one escaping, repeated fields resolved to their last value, equal
-    numbers alike. 9.99 and "9.99" differ.
+    """Text that is equal for equal JSON values: fields in key order, no spacing, one escaping, repeated fields
+    resolved to their last value, equal numbers alike, at every depth. 9.99 and "9.99" differ.
 
-    It stays on the JVM, at two prices: numbers inside lists and inner objects
-    keep the way they are written, and an object in which an inner field
-    repeats is compared as text.
+    Numbers are exact up to 38 digits. Only texts with a number that could be shorter or with a repeated field
+    leave the JVM.
     """
     body = col_of(body)
-    value = _whole_value(body)
-    fields = F.coalesce(F.try_variant_get(value, "$", FIELDS_TYPE), F.map_from_entries(_last_wins(F.from_json(body, FIELDS_TYPE, STRICT))))
-    return F.coalesce(F.to_json(F.transform_values(fields, lambda _, v: _even(v))), F.to_json(_even(value)), body)
+    value = F.when(~body.rlike(UNEVEN), _whole_value(body))
+    return F.coalesce(F.to_json(F.coalesce(value, F.try_parse_json(_plain(F.when(value.isNull(), body))))), body)
 
 
 def file_entries(text: str | None) -> list[dict[str, str]] | None:

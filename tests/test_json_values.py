@@ -30,7 +30,9 @@ def test_repeated_fields_keep_their_last_value(spark):
 
 @pytest.mark.parametrize(
     ("a", "b", "same"),
-    [("10", "1e1", True), ('{"p":9.90}', '{"p":9.9}', True), ('{"a":1,"b":0.0}', '{"b":0,"a":1.0}', True), ("9.99", '"9.99"', False), ("0.0001", "1e-4", True), ("[1,2]", "[2,1]", False), ('{"a":1,"a":2}', '{"a":2}', True)],
+    [("10", "1e1", True), ('{"p":9.90}', '{"p":9.9}', True), ('{"a":1,"b":0.0}', '{"b":0,"a":1.0}', True), ("9.99", '"9.99"', False), ("0.0001", "1e-4", True), ("[1,2]", "[2,1]", False), ('{"a":1,"a":2}', '{"a":2}', True),
+     ('{"id":76561197960287930}', '{"id":76561197960287931}', False), ("[10]", "[1e1]", True), ('{"a":[{"p":1.50}]}', '{"a":[{"p":1.5}]}', True), ("[0.1]", "[0.10000000000000001]", False),
+     ('{"t":{"x":1,"x":2}}', '{ "t" : {"x":2} }', True), ('{"t":{"x":1,"x":2}}', '{"t":{"x":1}}', False), ('{"t":{"b":1.0,"a":"é"}}', '{"t":{"a":"\\u00e9","b":1}}', True)],
 )
 def test_canonical_text_is_equal_for_equal_values(spark, a, b, same):
     row = spark.createDataFrame([(a, b)], "a string, b string").select(J.canonical_json("a").alias("a"), J.canonical_json("b").alias("b")).first()
