@@ -426,6 +426,47 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.dashboard_datasets(spark, _flat(spark, data_dir), _out(spark, "dashboard_datasets"))
 
 
+# Timelines ---------------------------------------------------------------------
+
+
+def _daily_states(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    from ludex.plans import timeline
+
+    return timeline.write_daily_states(spark, _records(spark, data_dir), _out(spark, job))
+
+
+def build_game_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the game dimension's history: a row per period with the same name, price and release year."""
+    from ludex.plans import timeline
+    from ludex.sources.tables import materialize
+
+    states = _daily_states(spark, data_dir, "build_game_history")
+    return materialize(spark, timeline.game_history(states), table_path(_out(spark, "build_game_history"), "game_history"))
+
+
+def build_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each month's fact rows: tier, review counts and reviews gained per game."""
+    from ludex.plans import timeline
+
+    states = _daily_states(spark, data_dir, "build_monthly_snapshots")
+    snapshots = timeline.monthly_snapshots(states, timeline.last_dump_month(_records(spark, data_dir)))
+    return timeline.write_monthly_snapshots(snapshots, table_path(_out(spark, "build_monthly_snapshots"), "monthly_snapshots"))
+
+
+def price_cut_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price cuts with the reviews gained per day during each and before it."""
+    from ludex.plans import timeline
+
+    return timeline.price_cut_effects(_daily_states(spark, data_dir, "price_cut_effects"))
+
+
+def launch_price_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast reviews grew and how good they were, per band of prices at launch."""
+    from ludex.plans import timeline
+
+    return timeline.launch_price_outcomes(_daily_states(spark, data_dir, "launch_price_outcomes"))
+
+
 # Document-collection reports ---------------------------------------------------
 
 

@@ -29,7 +29,11 @@ TYPED_FIELDS = ("price", "positive", "negative", "release_date")
 
 def listed_games(df: DataFrame) -> DataFrame:
     """The flat layer's rows: games that have a name without the exact delisted marker."""
-    return df.select(*FLAT_COLUMNS).filter(F.col("name").isNotNull() & ~F.col("name").contains(REMOVED_MARKER))
+    return df.select(*FLAT_COLUMNS).filter(has_listed_name())
+
+
+def has_listed_name() -> Column:
+    return F.col("name").isNotNull() & ~F.col("name").contains(REMOVED_MARKER)
 
 
 def _typed(price: Column, positive: Column, negative: Column, release: Column) -> list[Column]:
@@ -88,30 +92,33 @@ def json_string(value: Column) -> Column:
     return F.when(J.variant_kind(value) == "string", F.try_variant_get(value, "$", "string"))
 
 
-def type_json_documents(raw: DataFrame, *extra: str) -> DataFrame:
-    """The flat columns of raw JSON documents (_id, doc) and ``extra`` ones as they are; nothing is dropped.
+def typed_fields(fields: Column) -> list[Column]:
+    """The flat columns after ``game_id`` of a document given as a map of its JSON fields.
 
     name and estimated_owners must be JSON strings; genres a JSON array
     (non-string elements become NULL); price and counts a JSON number or a
     numeric string; release_date a string. A missing field is NULL.
     """
+    return [
+        json_string(fields["name"]).alias("name"),
+        json_strings(fields["genres"]).alias("genres"),
+        json_number(fields["price"], "float", C.decimal_text_to_float).alias("price"),
+        json_number(fields["positive"], "int", C.decimal_text_to_int).alias("positive"),
+        json_number(fields["negative"], "int", C.decimal_text_to_int).alias("negative"),
+        json_string(fields["estimated_owners"]).alias("estimated_owners"),
+        C.parse_release_date(json_string(fields["release_date"])).alias("release_date"),
+    ]
+
+
+def json_strings(value: Column) -> Column:
+    """A JSON array's elements, those that are no strings as NULL; NULL for other kinds."""
+    return F.transform(F.try_variant_get(value, "$", "array<variant>"), json_string)
+
+
+def type_json_documents(raw: DataFrame, *extra: str) -> DataFrame:
+    """The flat columns of raw JSON documents (_id, doc) and ``extra`` ones as they are; nothing is dropped."""
     fields = raw.select("_id", *extra, F.from_json("doc", J.FIELDS_TYPE).alias("f"))
-    g = F.col("f")["genres"]
-    genres = F.transform(
-        F.try_variant_get(g, "$", "array<variant>"),
-        lambda e: F.when(J.variant_kind(e) == "string", F.try_variant_get(e, "$", "string")),
-    )
-    return fields.select(
-        *extra,
-        F.col("_id").alias("game_id"),
-        json_string(F.col("f")["name"]).alias("name"),
-        genres.alias("genres"),
-        json_number(F.col("f")["price"], "float", C.decimal_text_to_float).alias("price"),
-        json_number(F.col("f")["positive"], "int", C.decimal_text_to_int).alias("positive"),
-        json_number(F.col("f")["negative"], "int", C.decimal_text_to_int).alias("negative"),
-        C.parse_release_date(json_string(F.col("f")["release_date"])).alias("release_date"),
-        json_string(F.col("f")["estimated_owners"]).alias("estimated_owners"),
-    )
+    return fields.select(*extra, F.col("_id").alias("game_id"), *typed_fields(F.col("f")))
 
 
 def flatten_documents(raw: DataFrame) -> DataFrame:
