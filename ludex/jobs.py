@@ -467,6 +467,20 @@ def launch_price_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.launch_price_outcomes(_daily_states(spark, data_dir, "launch_price_outcomes"))
 
 
+def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse from the first half of the dump days, then bring it up to date with the others.
+
+    Games and genres keep their keys; returns the updated fact with each game's genre keys."""
+    from ludex.plans import update
+    from ludex.sources.tables import new_scratch_dir
+
+    # a warehouse of its own, as keys given in earlier runs would go on
+    records, root = _records(spark, data_dir), new_scratch_dir(spark, "updated-warehouse")
+    early = update.dumped_until(update.middle_dump_day(records))
+    update.update_warehouse(spark, records.where(early), root, "first", fail_on_error=False)
+    return update.update_warehouse(spark, records.where(~early), root, "later", fail_on_error=False)
+
+
 # Document-collection reports ---------------------------------------------------
 
 

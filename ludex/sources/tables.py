@@ -110,6 +110,11 @@ def _completed(spark: SparkSession, path: str) -> dict[str, int]:
     return times
 
 
+def was_replaced(spark: SparkSession, path: str) -> bool:
+    """Whether ``replace_table`` has ever completed a version of the table."""
+    return bool(_completed(spark, path))
+
+
 def read_replaced(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that ``replace_table`` writes."""
     completed = _completed(spark, path)
