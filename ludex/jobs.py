@@ -481,6 +481,23 @@ def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return update.update_warehouse(spark, records.where(~early), root, "later", fail_on_error=False)
 
 
+# Games against each other --------------------------------------------------------
+
+
+def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games that are listed under more than one app key, in groups."""
+    from ludex.plans import ingest, matching
+
+    return matching.duplicate_listings(ingest.ingest_catalog_dump(spark, _records(spark, data_dir), _out(spark, "duplicate_listings")))
+
+
+def similar_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten closest competitors of every listed game by user tags."""
+    from ludex.plans import matching
+
+    return matching.similar_games(_docs(spark, data_dir))
+
+
 # Document-collection reports ---------------------------------------------------
 
 
