@@ -498,6 +498,53 @@ def similar_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.similar_games(_docs(spark, data_dir))
 
 
+# Decisions ------------------------------------------------------------------------
+
+
+def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write games, reviews and owners for every combination of genre, year, tier and price band."""
+    from ludex.sources.tables import materialize
+
+    return materialize(spark, market.market_cube(_staged(spark, data_dir)), table_path(_out(spark, "market_cube"), "market_cube"))
+
+
+def genre_decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: growth, owners per game, the best launch price and a verdict."""
+    return market.genre_decision_report(_staged(spark, data_dir))
+
+
+def genre_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each genre's players are in the hands of few publishers."""
+    from ludex.plans import catalogue
+
+    return catalogue.genre_concentration(_docs(spark, data_dir))
+
+
+def trace_landed_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each landed key got towards the warehouse, and why it went no further."""
+    from ludex.plans import lineage
+
+    return lineage.trace_landed_games(_records(spark, data_dir))
+
+
+def launch_audience_model(spark: SparkSession, data_dir: str, split_year: int = 2024) -> DataFrame:
+    """Learn owner tiers from games released before ``split_year``, predict the later ones and report how often it is right.
+
+    The model and the report are stored beside each other."""
+    from ludex.functions.columns import owners_tier
+    from ludex.plans import audience
+    from ludex.sources.tables import materialize
+
+    root = _out(spark, "launch_audience_model")
+    learnt, later = audience.split_by_release(_staged(spark, data_dir), split_year)
+    model = audience.train_audience_model(learnt)
+    model.write().overwrite().save(f"{root}/model")
+    truth = later.select("game_id", owners_tier("estimated_owners").alias("tier_id"))
+    predicted = materialize(spark, truth.join(audience.predict_audience(model, later), "game_id"), table_path(root, "predictions"))
+    materialize(spark, audience.prediction_report(predicted, learnt), table_path(root, "prediction_report"))
+    return predicted
+
+
 # Document-collection reports ---------------------------------------------------
 
 

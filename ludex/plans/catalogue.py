@@ -239,3 +239,33 @@ def self_publishing(docs: DataFrame) -> DataFrame:
         C.round_half_away(F.avg(F.when(F.col("own"), F.col("share"))) * 100, 1).alias("self_published_positive_pct"),
         C.round_half_away(F.avg(F.when(~F.col("own"), F.col("share"))) * 100, 1).alias("other_positive_pct"),
     )
+
+
+def genre_concentration(docs: DataFrame) -> DataFrame:
+    """How far each genre's players are in the hands of few publishers.
+
+    A game counts once for each pair of its distinct genres and publishers, with its full owner midpoint. Per genre:
+    publishers, summed owners, the publisher with the largest share (of equals the first in byte order), that share,
+    and the sum of all squared shares, which is 1 for a single publisher. Without any owners there are no shares.
+    """
+    games = listed_documents(docs, "genres", "publishers").select(
+        C.owners_midpoint("estimated_owners").alias("owners"),
+        F.array_distinct(C.usable_labels("publishers")).alias("publishers"),
+        F.explode(F.array_distinct(C.usable_labels("genres"))).alias("genre_name"),
+    )
+    pairs = games.select("genre_name", "owners", F.explode("publishers").alias("publisher"))
+    held = pairs.groupBy("genre_name", "publisher").agg(F.sum("owners").alias("owners"))
+    owners = F.col("owners").cast("double")
+    genres = held.groupBy("genre_name").agg(
+        F.count("*").alias("publisher_count"),
+        F.sum("owners").alias("total_owners"),
+        F.min(F.struct((-F.col("owners")).alias("minus"), "publisher")).alias("top"),
+        F.sum(owners * owners).alias("squares"),
+    )
+    total = F.when(F.col("total_owners") > 0, F.col("total_owners").cast("double"))
+    return genres.select(
+        "genre_name", "publisher_count", "total_owners",
+        F.when(total.isNotNull(), F.col("top.publisher")).alias("top_publisher"),
+        (-F.col("top.minus") / total).alias("top_share"),
+        (F.col("squares") / (total * total)).alias("concentration"),
+    )

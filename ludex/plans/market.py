@@ -419,3 +419,62 @@ def approx_catalog_kpis(stg: DataFrame) -> DataFrame:
             F.avg(F.when(first & (F.col("price") > 0), F.col("price").cast("double"))), 2
         ).alias("avg_price"),
     )
+
+
+CUBE_DIMENSIONS = ("genre_name", "release_year", "tier_label", "price_bucket")
+
+
+def market_cube(stg: DataFrame) -> DataFrame:
+    """Games, reviews and owners for every combination of genre, release year, owner tier and price band.
+
+    There is one group of rows for each of the 16 subsets of the dimensions, named in ``dims``; dimensions outside
+    the subset are NULL, and an unknown release year is a NULL value within it. A game counts once in each row.
+    Subsets with the genre read one row per game and distinct label, the others one row per game.
+    """
+    games = _with_tier(stg).select(
+        "genres", "release_year", "tier_label", C.price_bucket("price").alias("price_bucket"),
+        F.coalesce(C.review_total("positive", "negative"), F.lit(0)).alias("reviews"), C.owners_midpoint("estimated_owners").alias("owners"),
+    )
+    labelled = games.withColumn("genre_name", F.explode(F.array_distinct(C.usable_labels("genres"))))
+
+    def cube(rows: DataFrame, always: tuple[str, ...]) -> DataFrame:
+        free = [F.col(d) for d in CUBE_DIMENSIONS if d not in ("genre_name", *always)]
+        sets = [[*map(F.col, always), *(c for i, c in enumerate(free) if subset >> i & 1)] for subset in range(1 << len(free))]
+        used = [d for d in CUBE_DIMENSIONS if d != "genre_name" or always]
+        named = F.concat_ws(",", *(F.when(F.grouping(d) == 0, F.lit(d)) for d in used))
+        return rows.groupingSets(sets, *map(F.col, used)).agg(
+            named.alias("dims"), F.count("*").alias("game_count"),
+            F.coalesce(F.sum("reviews"), F.lit(0)).alias("total_reviews"), F.coalesce(F.sum("owners"), F.lit(0)).alias("total_owners"),
+        )
+
+    both = cube(labelled, ("genre_name",)).unionByName(cube(games, ()).withColumn("genre_name", F.lit(None).cast("string")))
+    return both.select("dims", *CUBE_DIMENSIONS, "game_count", "total_reviews", "total_owners")
+
+
+def best_launch_prices(stg: DataFrame, min_reviews: int = 10, min_games: int = 3) -> DataFrame:
+    """Each genre's price band with the highest mean share of positive reviews; of equal ones the cheapest.
+
+    Only games with ``min_reviews`` reviews count, and only bands with ``min_games`` such games."""
+    rated = _reviewed_at_least(stg, min_reviews).select("game_id", "genres", C.price_bucket("price").alias("price_bucket"), C.positive_share("positive", "negative").alias("share"))
+    bands = distinct_label_pairs(rated, "price_bucket", "share").groupBy("genre_name", "price_bucket").agg(F.avg("share").alias("mean"), F.count("*").alias("games"))
+    ranked = bands.where(F.col("games") >= min_games).groupBy("genre_name").agg(F.collect_list(F.struct("price_bucket", "mean")).alias("bands"), F.max("mean").alias("best"))
+    # bands sort by price, and there are seven at most
+    equal = F.filter("bands", lambda band: band["mean"] >= F.col("best") - 1e-9)
+    return ranked.select("genre_name", F.array_min(F.transform(equal, lambda band: band["price_bucket"])).alias("best_price_bucket"))
+
+
+def genre_decision_report(stg: DataFrame, min_games: int = 50) -> DataFrame:
+    """Per genre with enough games: is it growing, has it players, and which launch price suits it.
+
+    ``verdict`` compares a genre with the medians over the report: 'opportunity' if it has more owners per game and
+    fewer games, 'saturated' if it has fewer owners per game and more games, else 'neither'."""
+    supply = supply_demand(stg, min_games).withColumn("owners_per_game", F.col("total_owners") / F.col("total_games"))
+    usual = lambda measure: supply.agg(F.median(measure)).scalar()
+    richer = F.signum(F.col("owners_per_game") - usual("owners_per_game"))
+    rarer = F.signum(usual("total_games") - F.col("total_games"))
+    verdict = F.when((richer > 0) & (rarer > 0), "opportunity").when((richer < 0) & (rarer < 0), "saturated").otherwise("neither")
+    return (
+        supply.join(genre_trend_slope(stg).select("genre_name", "slope"), "genre_name", "left")
+        .join(best_launch_prices(stg), "genre_name", "left")
+        .select("genre_name", "total_games", "total_owners", "owners_per_game", "slope", "best_price_bucket", verdict.alias("verdict"))
+    )

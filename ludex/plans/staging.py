@@ -8,7 +8,7 @@ the quality checks report them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.functions import columns as C
@@ -33,15 +33,19 @@ def stage_games(flat: DataFrame) -> DataFrame:
     ).withColumn("release_year", C.release_year("release_date"))
 
 
-def staging_rejects(flat: DataFrame) -> DataFrame:
-    """Flat games that staging leaves out, with the first reason that applies."""
-    reason = (
+def reject_reason() -> Column:
+    """Why staging leaves out a flat game: the first reason that applies, NULL if none does."""
+    return (
         F.when(F.col("name").isNull(), F.lit("null_name"))
         .when(F.lower("name").contains(REMOVED_MARKER.lower()), F.lit("removed_marker"))
         .when(F.col("estimated_owners").isNull(), F.lit("no_owner_range"))
         .when(F.col("estimated_owners") == NO_DATA_RANGE, F.lit("no_data_range"))
     )
-    return flat.select("game_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def staging_rejects(flat: DataFrame) -> DataFrame:
+    """Flat games that staging leaves out, with the first reason that applies."""
+    return flat.select("game_id", reject_reason().alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def reviewed_games(stg: DataFrame) -> DataFrame:
