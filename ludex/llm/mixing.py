@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludex.sources.tables import materialize, new_scratch_dir
+
 DRAW_RATE = 20.0
 """Largest mean of a single draw; a document of a rarer source gets the sum of several draws."""
 
@@ -51,7 +53,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, alpha:
     the id and the text only, so a rerun or a lost executor gives the same rows. Null sources are one source;
     null texts count as empty; repeated rows are drawn alike. The columns are those of ``docs``.
     """
-    rates = source_rates(docs, weights, alpha, source_col, text_col)
+    # a row per source, written so that Spark knows its size and sends it to the documents if it is small
+    spark = docs.sparkSession
+    rates = materialize(spark, source_rates(docs, weights, alpha, source_col, text_col), new_scratch_dir(spark, "source-rates"))
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("of"), uniform(F.lit(seed), F.col(id_col), F.col(text_col)).alias("u"))
     rated = rows.join(rates, F.col("of").eqNullSafe(F.col("source"))).where("rate > 0").withColumn("draws", F.ceil(F.col("rate") / DRAW_RATE))
     # sums of Poisson draws are Poisson draws
