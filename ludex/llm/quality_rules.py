@@ -73,25 +73,42 @@ def base_failure() -> Column:
 
 
 def standard_rules() -> list[Rule]:
-    """Rules that prose passes: few symbols, few repeated lines, words of usual length, mostly letters."""
+    """Rules that prose passes. The first three compare measures; the others search the text, each at its own cost."""
+    n_lines = F.regexp_count("text", F.lit("\n")) + 1
+    found = lambda pattern: F.regexp_count("text", F.lit(pattern))
+    most_lines = lambda pattern, tenths: (found(pattern) >= 5) & (10 * found(pattern) > tenths * n_lines)
     letters = F.char_length("text") - F.char_length(F.regexp_replace("text", r"\p{L}+", ""))
     return [
         Rule("many_symbols", 10 * F.col("n_symbols") > F.col("n_words")),
-        Rule("repeated_lines", 2 * F.col("n_dup_lines") > F.size(F.split("text", "\n"))),
+        Rule("repeated_lines", 2 * F.col("n_dup_lines") > n_lines),
         Rule("odd_word_length", ~F.col("word_chars").between(2 * F.col("n_words"), 25 * F.col("n_words"))),
         Rule("few_letters", 2 * letters < F.col("word_chars")),
+        Rule("mostly_capitals", 2 * found(r"\p{Lu}") > F.col("word_chars")),
+        Rule("mostly_bullets", most_lines(r"(?m)^[ \t]*[-*•‣]", 9)),
+        Rule("cut_off_lines", most_lines(r"(?m)(?:\.\.\.|…)[ \t]*$", 3)),
+        Rule("mostly_markup", 4 * found(r"</?[a-zA-Z][^<>]{0,200}>") > F.col("n_words")),
     ]
 
 
-def order_by_benefit(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """The rules by share of the sample rejected per second of work, highest first."""
+def verdict(rules: list[Rule]) -> Column:
+    """The name of the first rule that rejects a document, NULL if none does. Later rules are not worked out."""
+    rejected = F.when(base_failure(), F.lit("base"))
+    for rule in rules:
+        rejected = rejected.when(rule.rejects, F.lit(rule.name))
+    return rejected
+
+
+def order_by_benefit(sample: DataFrame, rules: list[Rule], runs: int = 3) -> list[Rule]:
+    """The rules by share of the sample rejected per second of work, highest first. The shortest of some runs counts."""
 
     def seconds(column: Column) -> tuple[float, int]:
-        began = time.perf_counter()
-        found = sample.agg(F.count_if(column)).first()[0]
-        return time.perf_counter() - began, found
+        times = []
+        for _ in range(runs):
+            began = time.perf_counter()
+            found = sample.agg(F.count_if(column)).first()[0]
+            times.append(time.perf_counter() - began)
+        return min(times), found
 
-    seconds(F.lit(True))  # the first run also compiles
     idle, _ = seconds(F.lit(True))
     benefit = {}
     for rule in rules:
@@ -100,20 +117,18 @@ def order_by_benefit(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
     return sorted(rules, key=lambda rule: -benefit[rule.name])
 
 
-def apply_rules(docs: DataFrame, rules: list[Rule] | None = None, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 500) -> DataFrame:
+def apply_rules(docs: DataFrame, rules: list[Rule] | None = None, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 1000) -> DataFrame:
     """One row per document: its id, its measures, ``base_failed`` and ``kept``.
 
-    Documents that pass the base check go through the rules, ordered by what each rejects per cost on a
-    sample of ``sample_rows`` documents. The order changes the work, never the verdict: a document is kept if
-    no rule rejects it. Null and empty texts have no words and fail the base check; repeated rows and null
-    ids are judged like any other; other columns of ``docs`` are not read.
+    Documents that pass the base check go through the rules, ordered by what each rejects per cost on a sample of
+    about ``sample_rows`` documents from all over the table. The order changes the work, never the verdict: a
+    document is kept if no rule rejects it. Null and empty texts have no words and fail the base check; repeated
+    rows and null ids are judged like any other; other columns of ``docs`` are not read.
     """
     rules = standard_rules() if rules is None else rules
+    chosen = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=7)
+    sample = measure(chosen, id_col, text_col).where(~base_failure()).collect()
     measured = measure(docs, id_col, text_col)
-    sample = measured.sample(0.1, seed=7).take(sample_rows)
     if sample:
-        rules = order_by_benefit(docs.sparkSession.createDataFrame(sample, measured.schema), rules)
-    rejected = F.when(base_failure(), F.lit("base"))
-    for rule in rules:
-        rejected = rejected.when(rule.rejects, F.lit(rule.name))
-    return measured.select(F.col("id").alias(id_col), *MEASURES, base_failure().alias("base_failed"), rejected.isNull().alias("kept"))
+        rules = order_by_benefit(docs.sparkSession.createDataFrame(sample, measured.schema).coalesce(1), rules)
+    return measured.select(F.col("id").alias(id_col), *MEASURES, base_failure().alias("base_failed"), verdict(rules).isNull().alias("kept"))
