@@ -17,13 +17,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.components import connected_components, least_members
+from ludex.llm.components import least_members
+from ludex.operators.components import connected_components
 from ludex.sources.tables import materialize, new_scratch_dir
 
 SEED = 42
 SMALL = 64
 """Fingerprints at an anchor that are compared pair by pair; more are compared through their one-bit neighbours."""
 
+CROWDED = 1 << 16
+"""Fingerprints at one anchor that a task compares."""
+
 
 def shingles(text: bytes, n: int) -> Iterator[bytes]:
     """Runs of n lower-cased words joined by spaces; a shorter text is one run."""
@@ -126,8 +130,10 @@ def close_pairs(anchors: np.ndarray, prints: np.ndarray, distance: int) -> tuple
     return np.concatenate([*left, np.zeros(0, np.int64)]).astype(np.int64), np.concatenate([*right, np.zeros(0, np.int64)]).astype(np.int64)
 
 
-def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Edges ``a``, ``b`` that connect all distinct ``fingerprint`` values within ``max_distance`` bits of each other."""
+def near_links(prints: DataFrame, max_distance: int, crowded: int = CROWDED) -> DataFrame:
+    """Edges ``a``, ``b`` that connect all distinct ``fingerprint`` values within ``max_distance`` bits of each other.
+
+    Where more than ``crowded`` values meet at one anchor, they are dealt out to many tasks instead."""
     changes = flips(-(-max_distance // 2))
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,13 +146,19 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(anchors[new].view(np.int64)), pa.array(copies.view(np.int64))], ["anchor", "fingerprint"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((2, 0), np.int64)
+        rest, left_out = np.zeros((2, 0), np.int64), []
         for batch in chain(batches, [None]):
             if batch is not None:
                 rest = np.c_[rest, np.stack([batch[c].to_numpy(zero_copy_only=False) for c in ("anchor", "fingerprint")])]
                 whole = int(np.searchsorted(rest[0], rest[0, -1])) if rest.shape[1] else 0  # the last anchor may go on
+                if rest.shape[1] - whole > crowded:
+                    left_out.append(rest[0, -1])
             else:
                 whole = rest.shape[1]
+            if left_out:
+                here = np.isin(rest[0], left_out)
+                yield pa.RecordBatch.from_arrays([pa.array(rest[1, here]), pa.nulls(here.sum(), "int64")], ["a", "b"])
+                rest, whole = rest[:, ~here], int((~here[:whole]).sum())
             if whole:
                 anchors, values = rest[:, :whole]
                 left, right = close_pairs(anchors, values.view(np.uint64), max_distance)
@@ -157,7 +169,31 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
                 rest = rest[:, whole:]
 
     copies = prints.mapInArrow(replicate, "anchor long, fingerprint long")
-    return copies.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "a long, b long").distinct()
+    compared = copies.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "a long, b long").distinct()
+    found = materialize(prints.sparkSession, compared, new_scratch_dir(prints.sparkSession, "fingerprint-links"))
+    return found.where("b is not null").union(links_by_neighbours(found.where("b is null").select(F.col("a").alias("fingerprint")), max_distance))
+
+
+def links_by_neighbours(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``near_links`` for fingerprints of crowded anchors, dealt out by the values near them.
+
+    Two fingerprints are within the distance if some value is within half of it (rounded down) from one and half of
+    it (rounded up) from the other. Few fingerprints are that near to one value, so no task gets many at once.
+    """
+    near = max_distance // 2
+    changes = [(k <= near, sum(1 << i for i in places)) for k in range(max_distance - near + 1) for places in combinations(range(64), k)]
+    inner, flipped = np.array([c[0] for c in changes]), np.array([c[1] for c in changes], np.uint64).view(np.int64)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["fingerprint"].to_numpy()
+            for part in np.array_split(values, len(values) * len(changes) // 1_000_000 + 1):
+                columns = (part[:, None] ^ flipped).ravel(), np.repeat(part, len(changes)), np.tile(inner, len(part))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["value", "fingerprint", "inner"])
+
+    around = prints.mapInArrow(spread, "value long, fingerprint long, inner boolean").groupBy("value")
+    meetings = around.agg(F.min(F.when(F.col("inner"), F.col("fingerprint"))).alias("b"), F.collect_list("fingerprint").alias("all"))
+    return meetings.where("b is not null and size(all) > 1").select(F.explode("all").alias("a"), "b").where("a <> b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from array import array
 from collections import Counter, defaultdict
 
 import pytest
+import regex
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,11 +18,12 @@ from tokenizers import Tokenizer
 from ludex.llm.line_dedup import drop_common_lines
 from ludex.llm.mixing import mix_sources, poisson, source_rates
 from ludex.llm.packing import pack
-from ludex.llm.quality_rules import apply_rules, standard_rules
+from ludex.llm.quality_rules import Rule, apply_rules, measure, standard_rules, verdict
 from ludex.llm.queries import tokenizer_json
-from ludex.llm.simhash import drop_near_duplicates, near_duplicates
+from ludex.llm.simhash import drop_near_duplicates, near_duplicates, near_links
 from ludex.llm.token_cache import TokenCache
 from ludex.llm.token_counts import count_tokens
+from ludex.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -117,6 +120,23 @@ def test_near_duplicates_equal_all_pairs(docs, odd_rows):
     assert Counter((r.doc_id, r.text or "") for r in kept.collect()) == Counter((r[0], r[1] or "") for r in firsts)
 
 
+@pytest.mark.parametrize(("distance", "crowded"), [(2, 1 << 16), (2, 90), (1, 20), (3, 90)])
+def test_many_fingerprints_near_one_anchor(spark, distance, crowded):
+    rng = random.Random(distance)
+    flip = lambda value, n: value ^ sum(1 << i for i in rng.sample(range(64), n))
+    values = {flip(base, rng.choice([1, 2, 3, 4])) - (1 << 63) for base in (rng.getrandbits(64) for _ in range(3)) for _ in range(250)} | {rng.getrandbits(63) for _ in range(50)}
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long").repartition(4)
+    found = {r.node: r.root for r in connected_components(near_links(prints, distance, crowded)).collect()}
+    group = {v: v for v in values}
+    while True:
+        links = [(a, b) for a in values for b in values if group[a] > group[b] and ((a ^ b) & (1 << 64) - 1).bit_count() <= distance]
+        if not links:
+            break
+        for a, b in links:
+            group[a] = min(group[a], group[b])
+    assert {v: found.get(v, v) for v in values} == group and len(set(group.values())) < len(values) - 100
+
+
 def test_null_and_repeated_ids_do_not_merge_documents(spark):
     texts = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(8)]
     rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:]] + [(None, texts[0]), (None, texts[5]), (8, texts[6])]
@@ -143,6 +163,35 @@ def test_quality_measures_equal_a_plain_count(docs, odd_rows):
     assert Counter(map(tuple, found)) == Counter(map(tuple, backwards))
 
 
+def is_kept(text: str) -> bool:
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat = simple_measures(text)
+    lines = text.count("\n") + 1
+    bullets, cut = len(regex.findall(r"(?m)^[ \t]*[-*•‣]", text)), len(regex.findall(r"(?m)(?:\.\.\.|…)[ \t]*$", text))
+    return not (
+        n_words < 50 or 100 * n_repeat > 50 * n_words or 10 * n_symbols > n_words or 2 * n_dup_lines > lines or not 2 * n_words <= word_chars <= 25 * n_words
+        or 2 * len(regex.findall(r"\p{L}", text)) < word_chars or 2 * len(regex.findall(r"\p{Lu}", text)) > word_chars
+        or bullets >= 5 and 10 * bullets > 9 * lines or cut >= 5 and 10 * cut > 3 * lines or 4 * len(regex.findall(r"</?[a-zA-Z][^<>]{0,200}>", text)) > n_words
+    )
+
+
+def test_each_rule_rejects_what_it_says(spark):
+    prose = lambda n, shape="{}": "\n".join(shape.format(" ".join(f"tree{i}leaf{'abcdefgh'[i % 8]}x" for i in range(k * 10, k * 10 + 10))) for k in range(n))
+    texts = [prose(8), prose(8).upper(), prose(8, "- {}"), prose(8, "{}..."), prose(8, "<b> <i> <u> {}"), prose(8, "# $ {}"), prose(8).replace("e", "7").replace("x", "8").replace("l", "9").replace("a", "1").replace("r", "2"), "a b c d e f g " * 9, prose(6) + "\nsame" * 30, prose(4), prose(8).replace("leaf", "leaf" * 9)]
+    found = {r.doc_id: r.kept for r in apply_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    assert found == {i: is_kept(t) for i, t in enumerate(texts)}
+    assert found[0] and sum(found.values()) == 1
+
+
+def test_rules_after_a_rejection_are_not_worked_out(spark):
+    many, *_ = standard_rules()
+    costly = Rule("costly", F.when(many.rejects, F.raise_error(F.lit("worked out")).cast("boolean")).otherwise(F.lit(False)))
+    words = " ".join(f"w{i}" for i in range(60))
+    measured = measure(spark.createDataFrame([(1, words), (2, words + " #" * 30)], "doc_id int, text string"))
+    assert {r.id: r.why for r in measured.select("id", verdict([many, costly]).alias("why")).collect()} == {1: None, 2: "many_symbols"}
+    with pytest.raises(Exception, match="worked out"):
+        measured.select(verdict([costly, many])).collect()
+
+
 def test_poisson_draws_have_their_mean_and_reruns_agree(spark):
     draws = spark.range(40_000).select(((F.col("id") + 0.5) / 40_000).alias("u"))
     for rate in (0.3, 1.0, 7.5, 20.0):
