@@ -19,23 +19,14 @@ which may start a contraction), other characters, white space; a space before a
 UNEVEN = re.compile(rf"[{WHITE}][{WHITE}]|\0")
 """Texts without runs of white space can be cut at every space."""
 
-
-
-def unassigned() -> str:
-    """The characters that Python's Unicode tables do not know, as ranges of a pattern. Newer tables may call them letters."""
-    unknown = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"]
-    starts = [c for before, c in zip(["", *unknown], unknown) if not before or ord(c) - ord(before) > 1]
-    ends = [c for c, after in zip(unknown, [*unknown[1:], ""]) if not after or ord(after) - ord(c) > 1]
-    return "".join(f"{re.escape(a)}-{re.escape(b)}" for a, b in zip(starts, ends))
-
-
-WHOLE = re.compile(f"[İ{unassigned()}]")
-"""Characters that may change how their neighbours are split: texts with one are encoded whole."""
-
 MAX_WORDS = 300_000
 """Words in each of the two generations that are remembered. Results do not depend on it."""
 
 
+class UnknownCharacter(Exception):
+    """A word holds a character that may belong to its neighbours, so its text has to be encoded whole."""
+
+
 class TokenCache(dict):
     """Maps a word to its ids as unsigned 32-bit integers, filled in as words turn up."""
 
@@ -62,6 +53,9 @@ class TokenCache(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
+            # newer Unicode tables than Python's may call unassigned characters letters
+            if not word.isascii() and "Cn" in map(unicodedata.category, word):
+                raise UnknownCharacter
             parts = WORDS.findall(word)
             if len(parts) > 1:
                 ids = b"".join(map(self.__getitem__, parts))
@@ -76,13 +70,20 @@ class TokenCache(dict):
         """The text's ids without added special tokens; null is empty."""
         if not text:
             return b""
-        if "<|" in text or not text.isascii() and (WHOLE.search(text) or not unicodedata.is_normalized("NFC", text)):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if "<|" in text or "İ" in text or not unicodedata.is_normalized("NFC", text):
+            # special tokens and characters that change their neighbours need the whole text
+            return self.encode_whole(text)
         if len(self) > MAX_WORDS:
             self.older = dict(self)
             self.clear()
         words = WORDS.findall(text) if UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
-        return b"".join(map(self.__getitem__, words))
+        try:
+            return b"".join(map(self.__getitem__, words))
+        except UnknownCharacter:
+            return self.encode_whole(text)
+
+    def encode_whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @lru_cache(maxsize=2)
