@@ -481,6 +481,34 @@ def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return update.update_warehouse(spark, records.where(~early), root, "later", fail_on_error=False)
 
 
+def explain_genre_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each genre's figures moved between the middle dump day and the latest."""
+    from pyspark.sql import functions as F
+
+    from ludex.functions.columns import dump_day
+    from ludex.plans import changes, update
+
+    records = _records(spark, data_dir)
+    latest = records.agg(F.max(dump_day("dump_file"))).first()[0]
+    return changes.explain_genre_changes(records, update.middle_dump_day(records), latest)
+
+
+def dump_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dump day and field: the share of records that lack it, and whether that is far above the usual."""
+    from ludex.plans import gaps
+
+    return gaps.dump_drift_report(_records(spark, data_dir))
+
+
+def fill_missing_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the flat layer with fields that a game's newest record lacks taken from older ones."""
+    from ludex.plans import gaps
+    from ludex.sources.tables import materialize
+
+    filled = gaps.fill_missing_from_history(_records(spark, data_dir))
+    return materialize(spark, filled, table_path(_out(spark, "fill_missing_from_history"), "game_flat"))
+
+
 # Games against each other --------------------------------------------------------
 
 
@@ -520,6 +548,13 @@ def genre_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.genre_concentration(_docs(spark, data_dir))
 
 
+def market_niches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of up to three user tags, and whether they draw more players per game than their parts."""
+    from ludex.plans import catalogue
+
+    return catalogue.market_niches(_docs(spark, data_dir))
+
+
 def trace_landed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each landed key got towards the warehouse, and why it went no further."""
     from ludex.plans import lineage

@@ -11,11 +11,14 @@ their ids are not shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions import columns as C
 from ludex.functions.lookups import REMOVED_MARKER
+from ludex.sources.tables import materialize, new_scratch_dir
 
 
 def listed_documents(docs: DataFrame, *extra: str) -> DataFrame:
@@ -269,3 +272,41 @@ def genre_concentration(docs: DataFrame) -> DataFrame:
         (-F.col("top.minus") / total).alias("top_share"),
         (F.col("squares") / (total * total)).alias("concentration"),
     )
+
+
+def market_niches(docs: DataFrame, min_games: int = 50) -> DataFrame:
+    """Sets of one to three user tags that at least ``min_games`` staged games carry together, and the players they draw.
+
+    ``tag_a``, ``tag_b`` and ``tag_c`` are in byte order, NULL in smaller sets. ``beats_parts`` says whether a set has
+    more owners per game than every smaller set of its tags, NULL for single tags.
+
+    A set can only be frequent if its parts are, so games bring to each size only pairs of frequent sets that differ in
+    their last tag. What is shuffled grows with the games, not with the number of possible sets.
+    """
+    spark = docs.sparkSession
+    tags = F.array_distinct(C.usable_labels("tags.tag"))
+    games = listed_documents(docs, "tags").select("game_id", C.owners_midpoint("estimated_owners").alias("owners"), F.explode(tags).alias("tag"))
+    carried = games.select("game_id", "owners", F.array("tag").alias("niche"))
+    figures = []
+    for size in (1, 2, 3):
+        carried = materialize(spark, carried, new_scratch_dir(spark, f"niches-{size}"))
+        counted = carried.groupBy("niche").agg(F.count("*").alias("game_count"), F.sum("owners").alias("total_owners"))
+        frequent = materialize(spark, counted.where(F.col("game_count") >= min_games), new_scratch_dir(spark, f"frequent-{size}"))
+        figures.append(frequent)
+        start, last = F.slice("niche", 1, size - 1), F.element_at("niche", size)
+        alike = carried.join(frequent.select("niche"), "niche").groupBy("game_id", "owners", start.alias("start"))
+        ends = alike.agg(F.sort_array(F.collect_list(last)).alias("ends")).select("game_id", "owners", "start", "ends", F.posexplode("ends").alias("i", "end"))
+        later = F.explode(F.slice("ends", F.col("i") + 2, F.size("ends")))
+        carried = ends.select("game_id", "owners", "start", "end", later.alias("next")).select(
+            "game_id", "owners", F.concat("start", F.array("end", "next")).alias("niche")
+        )
+    niches = reduce(DataFrame.unionByName, figures).withColumn("owners_per_game", F.col("total_owners") / F.col("game_count"))
+
+    without_one = F.transform("niche", lambda tag: F.array_remove("niche", tag))
+    parts = F.array_union(without_one, F.transform("niche", lambda tag: F.array(tag)))
+    wholes = niches.where(F.size("niche") > 1).select("niche", F.explode(parts).alias("part"))
+    best = wholes.join(niches.select(F.col("niche").alias("part"), "owners_per_game"), "part").groupBy("niche").agg(F.max("owners_per_game").alias("best_part"))
+    return niches.join(best, "niche", "left").select(
+        *(F.get("niche", F.lit(i)).alias(f"tag_{letter}") for i, letter in enumerate("abc")),
+        "game_count", "total_owners", "owners_per_game", (F.col("owners_per_game") > F.col("best_part")).alias("beats_parts"),
+    )
