@@ -526,6 +526,22 @@ def similar_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.similar_games(_docs(spark, data_dir))
 
 
+def search_games(spark: SparkSession, data_dir: str, pitch: str | None = None, k: int = 20) -> DataFrame:
+    """Store a searchable form of all descriptions and answer a pitch from it, by default the first game's description."""
+    from ludex.plans import search
+
+    docs, root = _docs(spark, data_dir), _out(spark, "search_games")
+    search.build_search_index(spark, docs, root)
+    return search.search_games(spark, root, search.first_description(docs) if pitch is None else pitch, k)
+
+
+def launch_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many games of its genres came out around each game's launch, and how many of them drew more players."""
+    from ludex.plans import rivals
+
+    return rivals.launch_rivals(_staged(spark, data_dir))
+
+
 # Decisions ------------------------------------------------------------------------
 
 
