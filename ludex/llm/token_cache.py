@@ -16,11 +16,14 @@ WORDS = re.compile(rf" ?'*[^\W_]+(?:'[^\W_]+)*| ?(?:[^\w{WHITE}]|_)+|[{WHITE}]+(
 """Runs that the tokenizers' split patterns never join with what follows: letters and digits (with apostrophes,
 which may start a contraction), other characters, white space; a space before a run goes with it."""
 
-UNEVEN = re.compile(rf"[{WHITE}][{WHITE}]|\0")
-"""Texts without runs of white space can be cut at every space."""
+SPACE_RUN = re.compile(rf" [{WHITE}]")
+"""Texts in which no space stands before other white space can be cut at every space."""
 
-MAX_WORDS = 300_000
-"""Words in each of the two generations that are remembered. Results do not depend on it."""
+ENDINGS = frozenset(".,;:!?")
+"""Characters that often end a word and never join it."""
+
+MAX_WORDS = 700_000
+"""Words in each of the two generations that are remembered, about 300 bytes each. Results do not depend on it."""
 
 
 class UnknownCharacter(Exception):
@@ -53,19 +56,31 @@ class TokenCache(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            # newer Unicode tables than Python's may call unassigned characters letters
-            if not word.isascii() and "Cn" in map(unicodedata.category, word):
-                raise UnknownCharacter
-            parts = WORDS.findall(word)
-            if len(parts) > 1:
-                ids = b"".join(map(self.__getitem__, parts))
-            else:
-                simple = self.fold and word.lstrip(" ").isalpha() and "Σ" not in word
-                pieces = [self.shown(self.fold(word))] if simple else self.pieces(word)
-                ids = array("I", [t.id for piece in pieces for t in self.tokenize(piece)]).tobytes()
+            ids = self.word_ids(word)
         self[word] = ids
         return ids
 
+    def word_ids(self, word: str) -> bytes:
+        """The ids of a word that is new, by those of its parts if it has several."""
+        if word.isascii():
+            if self.fold and word.lstrip(" ").isalpha():
+                # a space is the only one of these characters that the vocabulary writes as another
+                return self.model_ids(self.fold(word).replace(" ", self.letters[32]))
+            if word[-1:] in ENDINGS and word[:-1].lstrip(" ").isalpha():
+                return self[word[:-1]] + self[word[-1]]
+        elif "Cn" in map(unicodedata.category, word):
+            # newer Unicode tables than Python's may call unassigned characters letters
+            raise UnknownCharacter
+        parts = WORDS.findall(word)
+        if len(parts) > 1:
+            return b"".join(map(self.__getitem__, parts))
+        if self.fold and word.lstrip(" ").isalpha() and "Σ" not in word:
+            return self.model_ids(self.shown(self.fold(word)))
+        return b"".join(map(self.model_ids, self.pieces(word)))
+
+    def model_ids(self, piece: str) -> bytes:
+        return array("I", [token.id for token in self.tokenize(piece)]).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The text's ids without added special tokens; null is empty."""
         if not text:
@@ -76,7 +91,8 @@ class TokenCache(dict):
         if len(self) > MAX_WORDS:
             self.older = dict(self)
             self.clear()
-        words = WORDS.findall(text) if UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
+        uneven = "\0" in text or SPACE_RUN.search(text)
+        words = WORDS.findall(text) if uneven else text.replace(" ", "\0 ").split("\0")
         try:
             return b"".join(map(self.__getitem__, words))
         except UnknownCharacter:
