@@ -63,8 +63,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, id_c
 
     Nearest first, ties to the smaller id; all candidates if there are fewer than ``k``. Vectors that are null,
     zero or hold null or non-finite components take no part, nor do rows without an id; vectors of different
-    lengths are never compared. Equal rows count once; rows that share an id but not a vector are separate, and
-    none is its own id's neighbour. Other columns are not read.
+    lengths are never compared. Equal rows count once. Rows that share an id but not a vector are candidates of
+    their own and share one ranking as queries; none is its own id's neighbour. Other columns are not read.
     """
     spark = embeddings.sparkSession
     rows = embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>").alias("vector"), is_query.alias("is_query"))
@@ -76,17 +76,24 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, id_c
     blocked = queries.join(F.broadcast(blocks), "dims").withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.col("blocks")))
     gathered = blocked.groupBy("dims", "block").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
     shards = index.groupBy("dims").agg(F.collect_list("shard").alias("shards"))
-    visits = gathered.join(F.broadcast(shards), "dims").select("dims", F.explode("shards").alias("shard"), "queries")
+    visits = gathered.join(F.broadcast(shards), "dims").withColumn("shard", F.explode("shards")).drop("shards")
+    # a shard's index comes first and all blocks of queries follow it, so that it is sent and read once
+    visited = index.withColumn("block", F.lit(-1).cast("long")).unionByName(visits, allowMissingColumns=True)
+    ordered = visited.repartition("dims", "shard").sortWithinPartitions("dims", "shard", "block")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                dims, asked = batch["dims"][row].as_py(), batch["queries"][row].values
-                read = lambda column, kind: np.frombuffer(batch[column][row].as_buffer(), kind)
-                ids, vectors, order = read("ids", np.int64), read("vectors", np.float32).reshape(-1, dims), read("placing", np.int32)
+                dims = batch["dims"][row].as_py()
+                if batch["block"][row].as_py() < 0:
+                    read = lambda column, kind: np.frombuffer(batch[column][row].as_buffer(), kind)
+                    ids, vectors, order = read("ids", np.int64), read("vectors", np.float32).reshape(-1, dims), read("placing", np.int32)
+                    points, links = unit(vectors[order]), read("links", np.int32).reshape(-1, LINKS)
+                    continue
+                asked = batch["queries"][row].values
                 asked_ids = asked.field("id").to_numpy()
                 asked_vectors = asked.field("vector").flatten().to_numpy().reshape(-1, dims)
-                found = search(unit(vectors[order]), read("links", np.int32).reshape(-1, LINKS), unit(asked_vectors))
+                found = search(points, links, unit(asked_vectors))
                 out = []
                 for query, vector, near in zip(asked_ids.tolist(), asked_vectors, found):
                     near = order[near[near >= 0]]
@@ -96,6 +103,6 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, id_c
                     out.append((np.full(len(best), query), ids[near][best], scores[best]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["query_id", "id", "score"])
 
-    found = visits.join(index, ["dims", "shard"]).mapInArrow(find, "query_id long, id long, score double")
+    found = ordered.mapInArrow(find, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
