@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.token_cache import token_cache
+from ludex.llm.token_cache import MAX_WORDS, token_cache
 
 BLOCK = 4096
 """Documents' ends that a task holds before it packs them."""
@@ -97,7 +97,7 @@ class Packer:
             self.sequence += 1
 
 
-def pack(docs: DataFrame, tokenizer_json: str, end_id: int, size: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack(docs: DataFrame, tokenizer_json: str, end_id: int, size: int = 2048, id_col: str = "doc_id", text_col: str = "text", max_words: int = MAX_WORDS) -> DataFrame:
     """Token sequences of at most ``size`` ids, as one row per piece of a document.
 
     Each document is its text's ids without added special tokens, then ``end_id``. Rows: the document's id,
@@ -105,7 +105,8 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int, size: int = 2048, id
     its ids), ``sequence_id`` and ``offset`` (place of the piece there). Every id lies in exactly one piece and
     every sequence holds ``size`` ids or a smaller power of two. ``size`` must itself be a power of two.
     A null text is empty and gives its end id alone. Repeated rows and null ids are packed like any other, each
-    row as its own document; other columns of ``docs`` are not read.
+    row as its own document; other columns of ``docs`` are not read. ``max_words`` trades memory for time: each
+    Python worker remembers the ids of up to twice as many words.
     """
     if size < 1 or size & size - 1:
         raise ValueError(f"size must be a power of two, not {size}")
@@ -114,7 +115,7 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int, size: int = 2048, id
     names = ["id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, packer = token_cache(tokenizer_json), Packer(size)
+        cache, packer = token_cache(tokenizer_json, max_words), Packer(size)
         first, end = TaskContext.get().partitionId() << 40, array("I", [end_id]).tobytes()
         held: list[tuple[object, int, bytes, int]] = []  # id, start of the rest, its ids, all ids of the document
         out: list[tuple] = []

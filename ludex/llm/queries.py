@@ -41,7 +41,7 @@ def token_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def packing(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    pieces = pack(read_table(spark, tables, "documents"), tokenizer_json("word_bpe_49k.json"), end_id=1, size=2048)
+    pieces = pack(read_table(spark, tables, "documents"), tokenizer_json("word_bpe_49k.json"), end_id=1, size=2048, max_words=700_000)
     length = F.floor(F.octet_length("ids") / 4).cast("long").alias("length")
     return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 

@@ -22,8 +22,9 @@ SPACE_RUN = re.compile(rf" [{WHITE}]")
 ENDINGS = frozenset(".,;:!?")
 """Characters that often end a word and never join it."""
 
-MAX_WORDS = 700_000
-"""Words in each of the two generations that are remembered, about 300 bytes each. Results do not depend on it."""
+MAX_WORDS = 300_000
+"""Words in each of the two generations that are remembered, about 300 bytes each, unless a caller asks for more.
+Results do not depend on it."""
 
 
 class UnknownCharacter(Exception):
@@ -33,8 +34,9 @@ class UnknownCharacter(Exception):
 class TokenCache(dict):
     """Maps a word to its ids as unsigned 32-bit integers, filled in as words turn up."""
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, max_words: int = MAX_WORDS) -> None:
         super().__init__()
+        self.max_words = max_words
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -88,7 +90,7 @@ class TokenCache(dict):
         if "<|" in text or "İ" in text or not unicodedata.is_normalized("NFC", text):
             # special tokens and characters that change their neighbours need the whole text
             return self.encode_whole(text)
-        if len(self) > MAX_WORDS:
+        if len(self) > self.max_words:
             self.older = dict(self)
             self.clear()
         uneven = "\0" in text or SPACE_RUN.search(text)
@@ -103,6 +105,6 @@ class TokenCache(dict):
 
 
 @lru_cache(maxsize=2)
-def token_cache(tokenizer_json: str) -> TokenCache:
+def token_cache(tokenizer_json: str, max_words: int = MAX_WORDS) -> TokenCache:
     """One memory per Python worker and tokenizer, kept from task to task."""
-    return TokenCache(tokenizer_json)
+    return TokenCache(tokenizer_json, max_words)
