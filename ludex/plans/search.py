@@ -14,6 +14,9 @@ from ludex.sources.tables import materialize, read_table, table_path
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
+TASK_WORDS = 1_000_000
+"""Words that one task counts and sorts, in about 500 MB of memory."""
+
 
 def words_of(text: str | Column) -> Column:
     """A text's runs of letters, marks and numbers, lower-cased, in order."""
@@ -34,12 +37,14 @@ def first_description(docs: DataFrame) -> str | None:
 def build_search_index(spark: SparkSession, docs: DataFrame, root: str) -> None:
     """Write the searchable form of all descriptions under ``root``, replacing what is there.
 
-    Postings are dealt out by word and game, so a word that every game uses is spread over many files.
+    Postings are dealt out by word and game, so a word that every game uses is spread over many files. There are as many
+    parts as the descriptions' length asks for, so the memory of a task does not grow with the catalogue.
     """
     games = described_games(docs).withColumn("length", F.size("words"))
     stored = materialize(spark, games.select("game_id", "name", "length"), table_path(root, "games"))
-    materialize(spark, stored.agg(F.count("*").alias("games"), F.avg("length").alias("mean_length")), table_path(root, "totals"))
-    used = games.select("game_id", "length", F.explode("words").alias("word")).repartitionByRange("word", "game_id")
+    total = materialize(spark, stored.agg(F.count("*").alias("games"), F.avg("length").alias("mean_length")), table_path(root, "totals")).first()
+    parts = 1 + int(total.games * (total.mean_length or 0)) // TASK_WORDS
+    used = games.select("game_id", "length", F.explode("words").alias("word")).repartitionByRange(parts, "word", "game_id")
     postings = used.groupBy("word", "game_id", "length").agg(F.count("*").alias("uses")).sortWithinPartitions("word", "game_id")
     postings = materialize(spark, postings, table_path(root, "postings"))
     materialize(spark, postings.groupBy("word").agg(F.count("*").alias("games")), table_path(root, "words"))

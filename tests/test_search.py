@@ -7,7 +7,9 @@ import random
 import re
 from collections import Counter
 
+from ludex.plans import search
 from ludex.plans.search import build_search_index, first_description, search_games
+from ludex.sources.tables import read_table
 
 DOCS = "_id string, name string, about_the_game string"
 
@@ -51,3 +53,11 @@ def test_no_descriptions(spark, out_dir):
     docs = spark.createDataFrame([("1", "A", None)], DOCS)
     build_search_index(spark, docs, out_dir)
     assert first_description(docs) is None and search_games(spark, out_dir, "farm").count() == 0
+
+
+def test_no_task_sorts_more_words_when_there_are_more_games(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(search, "TASK_WORDS", 1_000, raising=False)
+    docs = [(str(i), f"Game {i}", f"the w{i % 50} w{i % 7}x deep sea") for i in range(8_000)]
+    build_search_index(spark, spark.createDataFrame(docs, DOCS), out_dir)
+    files = read_table(spark, out_dir, "postings").groupBy("_metadata.file_path").count().collect()
+    assert sum(r["count"] for r in files) == 40_000 and max(r["count"] for r in files) < 3_000
