@@ -19,6 +19,9 @@ which may start a contraction), other characters, white space; a space before a
 SPACE_RUN = re.compile(rf" [{WHITE}]")
 """Texts in which no space stands before other white space can be cut at every space."""
 
+LINE_RUN = re.compile(rf"\n(?:[{WHITE}]|\Z)")
+"""If every line starts with a character that is not white, the line ends before them stand alone."""
+
 ENDINGS = frozenset(".,;:!?")
 """Characters that often end a word and never join it."""
 
@@ -64,20 +67,18 @@ class TokenCache(dict):
 
     def word_ids(self, word: str) -> bytes:
         """The ids of a word that is new, by those of its parts if it has several."""
-        if word.isascii():
-            if self.fold and word.lstrip(" ").isalpha():
-                # a space is the only one of these characters that the vocabulary writes as another
-                return self.model_ids(self.fold(word).replace(" ", self.letters[32]))
-            if word[-1:] in ENDINGS and word[:-1].lstrip(" ").isalpha():
-                return self[word[:-1]] + self[word[-1]]
-        elif "Cn" in map(unicodedata.category, word):
+        if self.fold and word.lstrip(" ").isalpha() and "Σ" not in word:
+            word = self.fold(word)
+            # in ASCII, a space is the only one of these characters that the vocabulary writes as another
+            return self.model_ids(word.replace(" ", self.letters[32]) if word.isascii() else self.shown(word))
+        if word[-1:] in ENDINGS and word[:-1].lstrip(" ").isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        if not word.isascii() and "Cn" in map(unicodedata.category, word):
             # newer Unicode tables than Python's may call unassigned characters letters
             raise UnknownCharacter
         parts = WORDS.findall(word)
         if len(parts) > 1:
             return b"".join(map(self.__getitem__, parts))
-        if self.fold and word.lstrip(" ").isalpha() and "Σ" not in word:
-            return self.model_ids(self.shown(self.fold(word)))
         return b"".join(map(self.model_ids, self.pieces(word)))
 
     def model_ids(self, piece: str) -> bytes:
@@ -94,7 +95,10 @@ class TokenCache(dict):
             self.older = dict(self)
             self.clear()
         uneven = "\0" in text or SPACE_RUN.search(text)
-        words = WORDS.findall(text) if uneven else text.replace(" ", "\0 ").split("\0")
+        if not uneven and "\n" in text and not LINE_RUN.search(text):
+            words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        else:
+            words = WORDS.findall(text) if uneven else text.replace(" ", "\0 ").split("\0")
         try:
             return b"".join(map(self.__getitem__, words))
         except UnknownCharacter:
