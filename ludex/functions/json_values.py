@@ -74,18 +74,23 @@ def _plain(body: Column) -> Column:
     return F.arrow_udf(lambda texts: pa.array([plain_text(t) for t in texts.to_pylist()], "string"), "string")(body)
 
 
-def _whole_value(body: Column) -> Column:
+def whole_value(body: str | Column) -> Column:
     """VARIANT of a text that is one valid value without repeated fields, else NULL."""
+    body = col_of(body)
     marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]')))
     whole = lambda v: (F.try_variant_get(v, "$[1]", "string") == END) & F.try_variant_get(v, "$[2]", "variant").isNull()
     return F.get(F.transform(F.array(marked), lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant"))), F.lit(0))
 
 
-def parse_value(body: str | Column) -> Column:
+def parse_value(body: str | Column, whole: str | Column | None = None) -> Column:
     """VARIANT of a JSON text, a repeated field keeping its last value; NULL when
-    the text is not one valid value."""
+    the text is not one valid value.
+
+    ``whole`` names a column that holds ``whole_value`` of the text. Without it
+    each text is parsed twice: before and after those for Python are picked.
+    """
     body = col_of(body)
-    value = _whole_value(body)
+    value = whole_value(body) if whole is None else col_of(whole)
     return F.coalesce(value, F.try_parse_json(_plain(F.when(value.isNull(), body))))
 
 
@@ -123,31 +128,31 @@ def variant_kind(value: str | Column) -> Column:
     """Kind of a VARIANT value: 'null', 'array', 'object', 'string',
     'boolean' or 'number'; NULL for a missing value."""
     v = col_of(value)
-    scalar = F.schema_of_variant(v)
+    kind = F.schema_of_variant(v)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(F.is_variant_null(v), F.lit("null"))
-        .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit("array"))
-        .when(F.try_variant_get(v, "$", FIELDS_TYPE).isNotNull(), F.lit("object"))
-        .when(scalar == "STRING", F.lit("string"))
-        .when(scalar == "BOOLEAN", F.lit("boolean"))
+        .when(kind == "STRING", F.lit("string"))
+        .when(kind == "BOOLEAN", F.lit("boolean"))
+        .when(kind.startswith("ARRAY<"), F.lit("array"))
+        .when(kind.startswith("OBJECT<"), F.lit("object"))
         .otherwise(F.lit("number"))
     )
 
 
-def resolved_fields(body: str | Column) -> Column:
+def resolved_fields(body: str | Column, whole: str | Column | None = None) -> Column:
     """Top-level fields of a JSON object as map<string,variant>, repeated
-    fields resolved to their last value; NULL for non-objects."""
-    return F.try_variant_get(parse_value(body), "$", FIELDS_TYPE)
+    fields resolved to their last value; NULL for non-objects. ``whole`` as in ``parse_value``."""
+    return F.try_variant_get(parse_value(body, whole), "$", FIELDS_TYPE)
 
 
-def document_json(body: str | Column, key: str | Column) -> Column:
+def document_json(body: str | Column, key: str | Column, whole: str | Column | None = None) -> Column:
     """The object ``body`` as JSON text with field ``_id`` set to ``key``.
 
     ``_id`` replaces any value the record carries; a repeated field keeps its
-    last value. NULL unless the body is a JSON object.
+    last value. NULL unless the body is a JSON object. ``whole`` as in ``parse_value``.
     """
-    others = F.map_filter(resolved_fields(body), lambda name, _: name != "_id")
+    others = F.map_filter(resolved_fields(body, whole), lambda name, _: name != "_id")
     return F.to_json(F.map_concat(F.create_map(F.lit("_id"), col_of(key).cast("variant")), others))
 
 
@@ -163,7 +168,7 @@ def canonical_json(body: str | Column) -> Column:
     leave the JVM.
     """
     body = col_of(body)
-    value = F.when(~body.rlike(UNEVEN), _whole_value(body))
+    value = F.when(~body.rlike(UNEVEN), whole_value(body))
     return F.coalesce(F.to_json(F.coalesce(value, F.try_parse_json(_plain(F.when(value.isNull(), body))))), body)
 
 

@@ -79,9 +79,9 @@ def documents_with_source(records: DataFrame) -> DataFrame:
     """Raw documents plus the position of the record each came from:
     _id, doc, dump_file, file_pos."""
     newest = _with_kind(newest_per_key(records)).filter(F.col("kind") == "object")
-    return newest.select(
+    return newest.withColumn("whole", J.whole_value("body")).select(
         F.col("app_key").alias("_id"),
-        J.document_json("body", "app_key").alias("doc"),
+        J.document_json("body", "app_key", "whole").alias("doc"),
         "dump_file",
         "file_pos",
     )
@@ -207,8 +207,8 @@ def ingest_catalog_dump(
         newest = materialize(
             spark, _with_kind(newest_of(without_files(records, broken))), f"{scratch}/newest"
         )
-        docs = newest.filter(F.col("kind") == "object").select(
-            F.col("app_key").alias("_id"), J.document_json("body", "app_key").alias("doc")
+        docs = newest.filter(F.col("kind") == "object").withColumn("whole", J.whole_value("body")).select(
+            F.col("app_key").alias("_id"), J.document_json("body", "app_key", "whole").alias("doc")
         )
         raw = replace_table(spark, docs, table_path(root, "raw_documents"))
         rejects = broken.select(

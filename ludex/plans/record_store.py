@@ -42,9 +42,9 @@ def add_load(records: DataFrame, root: str, load: str, documents: bool = True, g
     if not (documents or games):
         return
     newest = records.groupBy("app_key", "dump_file").agg(F.max(F.struct("file_pos", "body")).alias("newest"))
-    newest = newest.select("app_key", "dump_file", "newest.file_pos", "newest.body")
+    newest = newest.select("app_key", "dump_file", "newest.file_pos", "newest.body").withColumn("whole", J.whole_value("body"))
     rejected = F.when(J.kind_of_valid("body") != "object", F.col("body"))
-    _write(newest.select("app_key", *PLACE, J.document_json("body", "app_key").alias("doc"), rejected.alias("body")), root, "documents", load)
+    _write(newest.select("app_key", *PLACE, J.document_json("body", "app_key", "whole").alias("doc"), rejected.alias("body")), root, "documents", load)
     if games:
         stored = _read(records.sparkSession, root, "documents").where(F.col("load") == load)
         _write(flatten.type_json_documents(stored.withColumnRenamed("app_key", "_id"), *PLACE), root, "games", load)

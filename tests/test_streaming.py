@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from ludex.functions import json_values as J
 from ludex.plans import flatten, ingest, record_store
 from ludex.sources.records import RECORD_SCHEMA
 from ludex.streaming.landing import LandingStream, genre_counts
@@ -72,3 +73,15 @@ def test_a_stopped_batch_is_repaired_when_it_runs_again(spark, out_dir, monkeypa
     stream.process_batch(batch, 1)
     assert {r._id: json.loads(r.doc)["name"] for r in record_store.documents(spark, out_dir).collect()} == {"1": "old", "4": "new"}
     assert {r.game_id: r.name for r in record_store.games(spark, out_dir).collect()} == {"1": "old", "4": "new"}
+
+
+def test_a_load_parses_each_body_once_for_its_documents(spark, out_dir, monkeypatch):
+    plans, write = {}, record_store._write
+
+    def noting(df, root, name, load):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, root, name, load)
+
+    monkeypatch.setattr(record_store, "_write", noting)
+    record_store.add_load(R.records_df(spark), out_dir, "all")
+    assert plans["documents"].count(f',"{J.END}"]') == 1
