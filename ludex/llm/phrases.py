@@ -15,7 +15,7 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,10 @@ CHUNK, HELD = 1 << 19, 1 << 22
 
 COUNTS = "lang string, phrase string, n long"
 
+NUMBERED = "phrase int, last int, other string, n long"
+"""Counts of candidates: a phrase of the trie by its number, and the word after it, by its number or, if the trie lacks
+it, as text. There are far more candidates than frequent phrases, so they get their names after the rare ones are gone."""
+
 
 def tokens(text: bytes | None) -> list[bytes]:
     """Words, with A-Z in lower case, and breaks."""
@@ -120,7 +124,17 @@ class PhraseTrie:
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The candidates in a task's texts with their number of occurrences."""
-        all_langs, all_phrases = pa.array(self.langs, "string"), pa.array(self.phrases, "string")
+        return self.named(self.count_numbered(batches))
+
+    def named(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Numbered candidates as phrases of a language."""
+        langs, phrases, words = pa.array(self.langs, "string"), pa.array(self.phrases, "string"), pa.array(self.words).cast("string")
+        for batch in batches:
+            last = pc.coalesce(batch["other"], words.take(pc.subtract(batch["last"], 1)))
+            yield count_rows(langs.take(batch["phrase"]), pc.binary_join_element_wise(phrases.take(batch["phrase"]), last, " "), batch["n"])
+
+    def count_numbered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The candidates in a task's texts by number, with their number of occurrences."""
         numbers, found = Numbers(self.words, extend=not self.complete), []
         chunk: list[tuple[np.ndarray, np.ndarray]] = []
         held = 0
@@ -133,11 +147,14 @@ class PhraseTrie:
         def rows() -> pa.RecordBatch:
             nonlocal numbers
             keys, counts = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_counts=True)
-            phrase = pa.array(self.trie.phrase_at[keys >> 32])
-            last = pa.array([word.decode() for word in numbers], "string").take(pa.array((keys & 0xFFFFFFFF) - 1))
+            last = (keys & 0xFFFFFFFF).astype(np.int32)
+            known = last <= len(self.words)
+            others = pa.array([word.decode() for word in islice(numbers, len(self.words), None)], "string")
+            other = others.take(pa.array(last - len(self.words) - 1, mask=known))
             numbers = Numbers(self.words, extend=not self.complete)
             found.clear()
-            return count_rows(all_langs.take(phrase), pc.binary_join_element_wise(all_phrases.take(phrase), last, " "), pa.array(counts))
+            columns = [pa.array(self.trie.phrase_at[keys >> 32]), pa.array(last, mask=~known), other, pa.array(counts)]
+            return pa.RecordBatch.from_arrays(columns, ["phrase", "last", "other", "n"])
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
@@ -154,8 +171,8 @@ class PhraseTrie:
         yield rows()
 
 
-def count_longer(texts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Occurrences of the phrases one word longer than the ``frequent`` ones, without those that cannot be frequent."""
+def count_longer(texts: DataFrame, frequent: DataFrame, min_count: int) -> DataFrame:
+    """Occurrences of the phrases one word longer than the ``frequent`` ones that occur ``min_count`` times or more."""
     spark = texts.sparkSession
     blocks = -(-frequent.count() // BLOCK)
     counted = [spark.createDataFrame([], COUNTS)]
@@ -163,8 +180,10 @@ def count_longer(texts: DataFrame, frequent: DataFrame) -> DataFrame:
         block = frequent.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(blocks)) == i).select("lang", "phrase").toArrow()
         if len(block):
             trie = spark.sparkContext.broadcast(PhraseTrie(*(c.to_pylist() for c in block.columns), complete=blocks == 1))
-            counted.append(texts.mapInArrow(lambda batches, trie=trie: trie.value.count(batches), COUNTS))
-    return reduce(DataFrame.union, counted).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            numbered = texts.mapInArrow(lambda batches, trie=trie: trie.value.count_numbered(batches), NUMBERED)
+            found = numbered.groupBy("phrase", "last", "other").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+            counted.append(found.mapInArrow(lambda batches, trie=trie: trie.value.named(batches), COUNTS))
+    return reduce(DataFrame.union, counted)
 
 
 def with_lowest_cut(phrases: DataFrame, totals: DataFrame) -> DataFrame:
@@ -208,7 +227,7 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
     words = materialize(spark, count_words(texts), f"{folder}/words")
     levels = [words.where(F.col("n") >= min_count)]
     for length in range(2, max_words + 1):
-        levels.append(materialize(spark, count_longer(texts, levels[-1]).where(F.col("n") >= min_count), f"{folder}/{length}"))
+        levels.append(materialize(spark, count_longer(texts, levels[-1], min_count), f"{folder}/{length}"))
     phrases = reduce(DataFrame.union, (level.withColumn("length", F.lit(i)) for i, level in enumerate(levels, 1)))
 
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))

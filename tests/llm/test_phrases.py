@@ -72,6 +72,18 @@ def test_small_limits_change_nothing(spark, monkeypatch):
     assert counts == {(r["lang"], r["phrase"]): r["n"] for r in whole} and counts
 
 
+@pytest.mark.parametrize("block", [phrases.BLOCK, 2])
+def test_candidates_are_shuffled_by_number(spark, monkeypatch, block):
+    monkeypatch.setattr(phrases, "BLOCK", block)
+    texts = spark.createDataFrame([("en", b"new york city. new york"), ("en", b"york city new york"), ("fr", b"new york"), ("fr", None)], "lang string, text binary")
+    words = spark.createDataFrame([("en", w, 3) for w in ("new", "york", "city")], phrases.COUNTS)
+    longer = phrases.count_longer(texts, words, min_count=2)
+    plan = longer._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("(phrase#" in line and "last#" in line and "lang#" not in line for line in shuffles)
+    assert {tuple(r) for r in longer.collect()} == {("en", "new york", 3), ("en", "york city", 2)}
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right, total = 3 * 10**12 + 7, 4 * 10**12 + 1, 5 * 10**12 + 3, 9 * 10**14 + 11
     counted = spark.createDataFrame([("en", "a b", a, 2), ("en", "a", left, 1), ("en", "b", right, 1)], "lang string, phrase string, n long, length int")
