launch_rivals: shuffle only games and genre sets that can have rivals

Symptom: Much more data was shuffled than read, a part of it for pairs that did not exist.
Evidence: Over 450,000 games, 134 of 496 MB written to the shuffle were all games by genre, to be compared with games of more than ten genres, of which there were none. Counts of genre sets that one game alone had were sent to the join as well.
Fix: Only games released near one of more than ten genres are compared with those; the days are broadcast, one row for each at most. Genre sets without a second game around a date are dropped before the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 715 s, shuffle 4.78 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.58 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 377 -> 445 MB; at 6 GB of input CPU 3279 -> 2830 s, shuffle 26.62 -> 14.00 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.56 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 765 -> 703 s, shuffle 4.78 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.58 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 377 -> 445 MB.

@@ -23,6 +23,7 @@ def genre_sets(labels: Column) -> Column:
 
 def games_nearby(sets: DataFrame, days: int) -> DataFrame:
     """Per genre set and release date: ``above``, the games around that date that have the whole set, by least tier.
+    Dates around which only one game has the set are left out, as it has no rival there.
 
     ``above[t]`` counts those of a higher tier than t, so ``above[0]`` counts all. Games are summed up by day first, so
     a common genre takes a row for each day, however many games it has.
@@ -30,14 +31,17 @@ def games_nearby(sets: DataFrame, days: int) -> DataFrame:
     tiers = range(len(OWNER_TIERS) + 1)
     daily = sets.groupBy("genre_set", "release_date").agg(*(F.count_if(F.col("tier_id") > t).alias(f"above_{t}") for t in tiers))
     around = Window.partitionBy("genre_set").orderBy(F.unix_date("release_date")).rangeBetween(-days, days)
-    return daily.select("genre_set", "release_date", F.array(*(F.sum(f"above_{t}").over(around) for t in tiers)).alias("above"))
+    above = F.array(*(F.sum(f"above_{t}").over(around) for t in tiers)).alias("above")
+    return daily.select("genre_set", "release_date", above).where(F.col("above")[0] > 1)
 
 
 def broad_game_pairs(games: DataFrame, broad: Column, days: int) -> DataFrame:
     """Both sides' counts for every two rivals of which at least one has very many genres."""
     nearby = F.explode(F.sequence(F.date_sub("release_date", days), F.date_add("release_date", days)))
     a = games.where(broad).select(F.struct("*").alias("a"), F.explode("labels").alias("label"), nearby.alias("day"))
-    b = games.select(F.struct("*").alias("b"), F.explode("labels").alias("label"), F.col("release_date").alias("day"))
+    # one row for each day of the calendar at most, so it can always be sent to all tasks
+    near = F.broadcast(games.where(broad).select(nearby.alias("release_date")).distinct())
+    b = games.join(near, "release_date", "left_semi").select(F.struct("*").alias("b"), F.explode("labels").alias("label"), F.col("release_date").alias("day"))
     shared_first = F.array_intersect("a.labels", "b.labels")[0] == F.col("label")
     pairs = a.join(b, ["label", "day"]).where(shared_first & (F.col("a.game_id") != F.col("b.game_id")))
 
@@ -65,9 +69,9 @@ def launch_rivals(stg: DataFrame, days: int = 14) -> DataFrame:
     sets = games.where(~broad).select("game_id", "release_date", "tier_id", F.explode(genre_sets(F.col("labels"))).alias("genre_set"))
     sign = F.when(F.size("genre_set") % 2 == 1, 1).otherwise(-1)
     shares = sets.join(games_nearby(sets, days), ["genre_set", "release_date"]).select(
-        "game_id", "release_date", (sign * F.col("above")[0]).alias("rivals"), (sign * F.get("above", F.col("tier_id"))).alias("bigger_rivals")
+        "game_id", "release_date", (sign * (F.col("above")[0] - 1)).alias("rivals"), (sign * F.get("above", F.col("tier_id"))).alias("bigger_rivals")
     )
-    # the sets count every game among its own rivals
-    itself = games.select("game_id", "release_date", F.when(broad, 0).otherwise(-1).cast("long").alias("rivals"), F.lit(0).cast("long").alias("bigger_rivals"))
-    counts = reduce(DataFrame.unionByName, [itself, shares, broad_game_pairs(games, broad, days)])
+    # games without rivals count too
+    none = games.select("game_id", "release_date", F.lit(0).cast("long").alias("rivals"), F.lit(0).cast("long").alias("bigger_rivals"))
+    counts = reduce(DataFrame.unionByName, [none, shares, broad_game_pairs(games, broad, days)])
     return counts.groupBy("game_id", "release_date").agg(F.sum("rivals").alias("rivals"), F.sum("bigger_rivals").alias("bigger_rivals"))

@@ -35,3 +35,21 @@ def test_rivals_match_all_pairs(spark):
         assert bag(launch_rivals(stg, days).collect()) == bag(expected)
     assert ("alone", datetime.date(1999, 1, 1), 0, 0) in expected
     assert launch_rivals(stg.limit(0)).count() == 0
+
+
+def test_only_dates_near_games_of_many_genres_are_paired(spark):
+    days = [datetime.date(2025, 1, 1) + datetime.timedelta(days=d) for d in (0, 3, 40, 40)]
+    genres = [[f"g{i}" for i in range(12)], ["g3"], ["g3"], ["g3", "x"]]
+    rows = [(str(i), "Game", g, 1.0, 1, 1, "0 - 20000", d) for i, (g, d) in enumerate(zip(genres, days))]
+    rivals = launch_rivals(stage_games(spark.createDataFrame(rows, FLAT)))
+    assert bag(rivals.collect()) == bag([(str(i), d, 1, 0) for i, d in enumerate(days)])
+    plan = rivals._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "strategy=broadcast" in plan
+
+
+def test_repeated_listings_and_odd_rows(spark):
+    day = datetime.date(2025, 1, 1)
+    games = [("1", ["A", "B"]), ("1", ["A", "B"]), ("2", ["B", None, ""]), ("3", [None]), ("4", None), ("5", ["C"])]
+    stg = stage_games(spark.createDataFrame([(i, "Game", g, None, None, None, "0 - 20000", day) for i, g in games], FLAT))
+    # both rows of a repeated game count, each among the other's rivals too
+    assert bag(launch_rivals(stg).collect()) == bag([("1", day, 4, 0), ("2", day, 2, 0), ("5", day, 0, 0)])
