launch_rivals: write genre sets as short texts

Symptom: Most of the shuffled data were the sets of each game's genres, as arrays of texts.
Evidence: Over 450,000 games, 3.7 million sets took 141 of the 355 MB written, and comparing arrays took much of the time in sorts and sums.
Fix: A set is one text of its labels, each after its length, so that no two sets look alike. Whether a set counts for or against comes from its place in the list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 715 s, shuffle 4.78 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.58 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 377 -> 445 MB; at 6 GB of input CPU 3279 -> 2830 s, shuffle 26.62 -> 14.00 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.56 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 765 -> 703 s, shuffle 4.78 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.58 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 377 -> 445 MB.

@@ -15,10 +15,11 @@ MOST_GENRES = 10
 
 
 def genre_sets(labels: Column) -> Column:
-    """All non-empty subsets of a label array."""
-    none = F.array(F.array().cast("array<string>"))
-    sets = F.aggregate(labels, none, lambda found, label: F.concat(found, F.transform(found, lambda s: F.concat(s, F.array(label)))))
-    return F.filter(sets, lambda s: F.size(s) > 0)
+    """All subsets of a label array as texts. The first is empty; the bits of a subset's position tell its labels.
+
+    Each label follows its length, so different subsets never give the same text."""
+    named = F.transform(labels, lambda label: F.concat(F.length(label).cast("string"), F.lit(":"), label))
+    return F.aggregate(named, F.array(F.lit("")), lambda found, label: F.concat(found, F.transform(found, lambda s: F.concat(s, label))))
 
 
 def games_nearby(sets: DataFrame, days: int) -> DataFrame:
@@ -66,8 +67,8 @@ def launch_rivals(stg: DataFrame, days: int = 14) -> DataFrame:
     games = games.where(F.col("release_date").isNotNull() & (F.size("labels") > 0))
     broad = F.size("labels") > MOST_GENRES
 
-    sets = games.where(~broad).select("game_id", "release_date", "tier_id", F.explode(genre_sets(F.col("labels"))).alias("genre_set"))
-    sign = F.when(F.size("genre_set") % 2 == 1, 1).otherwise(-1)
+    sets = games.where(~broad).select("game_id", "release_date", "tier_id", F.posexplode(genre_sets(F.col("labels"))).alias("position", "genre_set")).where("position > 0")
+    sign = F.when(F.bit_count("position") % 2 == 1, 1).otherwise(-1)
     shares = sets.join(games_nearby(sets, days), ["genre_set", "release_date"]).select(
         "game_id", "release_date", (sign * (F.col("above")[0] - 1)).alias("rivals"), (sign * F.get("above", F.col("tier_id"))).alias("bigger_rivals")
     )

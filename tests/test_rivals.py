@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime
 import random
 
+from pyspark.sql import functions as F
+
 from ludex.functions.lookups import TIER_OF_RANGE
-from ludex.plans.rivals import launch_rivals
+from ludex.plans.rivals import genre_sets, launch_rivals
 from ludex.plans.staging import stage_games
 from tests.helpers import bag
 
@@ -53,3 +55,12 @@ def test_repeated_listings_and_odd_rows(spark):
     stg = stage_games(spark.createDataFrame([(i, "Game", g, None, None, None, "0 - 20000", day) for i, g in games], FLAT))
     # both rows of a repeated game count, each among the other's rivals too
     assert bag(launch_rivals(stg).collect()) == bag([("1", day, 4, 0), ("2", day, 2, 0), ("5", day, 0, 0)])
+
+
+def test_genre_sets_are_told_apart(spark):
+    day = datetime.date(2025, 1, 1)
+    genres = [["a", "b"], ["a1:b"], ["1:a1:b"], ["a", "1:b"], ["b"]]
+    stg = stage_games(spark.createDataFrame([(str(i), "Game", g, 1.0, 1, 1, "0 - 20000", day) for i, g in enumerate(genres)], FLAT))
+    assert bag(launch_rivals(stg).collect()) == bag([(str(i), day, n, 0) for i, n in enumerate([2, 0, 0, 1, 1])])
+    sets = spark.createDataFrame([(["a", "b1:c", "é"],)], "labels array<string>").select(genre_sets(F.col("labels"))).first()[0]
+    assert sets == ["", "1:a", "4:b1:c", "1:a4:b1:c", "1:é", "1:a1:é", "4:b1:c1:é", "1:a4:b1:c1:é"]
